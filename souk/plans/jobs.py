@@ -11,8 +11,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from souk.operators import customers as C
 from souk.operators import kpis as K
 from souk.operators import quality as Q
+from souk.operators import reports as R
 from souk.operators import silver as S
 from souk.operators.star import dim_date as build_dim_date
 from souk.operators.star import fact_preview, sales_lines
@@ -243,3 +245,138 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     schema = "table_name string, column_name string, expected_type string, found_type string, status string"
     return spark.createDataFrame(rows, schema)
 
+
+
+# ---------------------------------------------------------------- sales reports
+
+
+def _by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales(spark, source_dir, product_attrs=("product_category_name",))
+
+
+def _by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales(spark, source_dir, customer_attrs=("customer_state",))
+
+
+def revenue_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price-plus-freight revenue and lines per product category."""
+    return R.revenue_by_category_month(_by_category(spark, source_dir))
+
+
+def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and buyers per customer state."""
+    return R.revenue_by_state(_by_state(spark, source_dir))
+
+
+def category_share_of_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of all price revenue."""
+    return R.category_share_of_revenue(_by_category(spark, source_dir))
+
+
+def daily_revenue_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines for every day of the calendar, zero on days without sales."""
+    return R.daily_revenue_calendar(sales(spark, source_dir), build_dim_date(spark))
+
+
+def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines per weekday of purchase."""
+    return R.weekday_revenue(sales(spark, source_dir))
+
+
+def quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and distinct orders per purchase year and quarter."""
+    return R.quarterly_revenue(sales(spark, source_dir))
+
+
+def average_order_value_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per distinct order for each purchase month."""
+    return R.average_order_value_by_month(sales(spark, source_dir))
+
+
+def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight relative to price per product category."""
+    return R.freight_ratio_by_category(_by_category(spark, source_dir))
+
+
+def product_weight_band_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, price revenue and products per product weight band."""
+    fact = sales(spark, source_dir, product_attrs=("product_weight_g",))
+    return R.product_weight_band_revenue(fact, product_key="product_id")
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three best-selling products of each category."""
+    return R.top_products_per_category(_by_category(spark, source_dir))
+
+
+def seller_revenue_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every seller ranked by price revenue."""
+    return R.seller_revenue_ranking(sales(spark, source_dir))
+
+
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: lines, late lines, late share and mean delay."""
+    return R.seller_delivery_performance(sales(spark, source_dir))
+
+
+def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivery-delay KPI per customer state."""
+    return R.delivery_delay_by_state(_by_state(spark, source_dir))
+
+
+def delay_by_purchase_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late lines and mean delay per purchase month."""
+    return R.delay_by_purchase_month(sales(spark, source_dir))
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per number of fact lines."""
+    return R.basket_size_distribution(sales(spark, source_dir))
+
+
+def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers and orders per purchase month."""
+    return R.monthly_active_customers(sales(spark, source_dir))
+
+
+def order_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per purchase month and status."""
+    return R.order_status_by_month(sales(spark, source_dir))
+
+
+def delivery_days_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver orders per number of delivery days."""
+    return R.delivery_days_distribution(silver_orders(spark, source_dir))
+
+
+def order_funnel_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean hours between order milestones per purchase month."""
+    return R.order_funnel_timing(silver_orders(spark, source_dir))
+
+
+# ---------------------------------------------------------------- customer analytics
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, spend and first and last purchase per customer."""
+    return C.customer_lifetime_value(sales(spark, source_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer, as of 2019-01-01."""
+    return C.customer_rfm_scores(sales(spark, source_dir))
+
+
+def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers per first-purchase cohort and months since."""
+    return C.cohort_retention_matrix(sales(spark, source_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New versus returning buyers per purchase month."""
+    return C.new_vs_returning_customers(sales(spark, source_dir))
+
+
+def repeat_customers_by_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeat-buyer share counted by person rather than by account."""
+    return C.repeat_customers_by_person(sales(spark, source_dir, customer_attrs=("customer_unique_id",)))
