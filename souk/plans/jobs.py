@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from souk.operators import changes as H
 from souk.operators import customers as C
 from souk.operators import kpis as K
 from souk.operators import quality as Q
@@ -380,3 +381,50 @@ def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFram
 def repeat_customers_by_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeat-buyer share counted by person rather than by account."""
     return C.repeat_customers_by_person(sales(spark, source_dir, customer_attrs=("customer_unique_id",)))
+
+
+# ---------------------------------------------------------------- change feed
+
+
+def _changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "order_status_changes")
+
+
+def scd2_order_status_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store and return the order status history with validity intervals."""
+    path = f"{work_root(spark, root)}/order_status_history"
+    overwrite_table(H.status_history(_changes(spark, source_dir)), path)
+    return read_table(spark, path)
+
+
+def order_state_as_of(spark: SparkSession, source_dir: str, as_of: datetime = datetime(2018, 6, 30, 23, 59, 59)) -> DataFrame:
+    """Each order's latest known status as of ``as_of``."""
+    return H.state_as_of(_changes(spark, source_dir), as_of)
+
+
+def status_transition_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and mean hours of each status-to-status transition."""
+    return H.status_transitions(_changes(spark, source_dir))
+
+
+def change_feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes received per day and how many arrived over a day late."""
+    return H.feed_lateness(_changes(spark, source_dir))
+
+
+def upsert_order_changes(spark: SparkSession, orders_path: str, changes: DataFrame) -> DataFrame:
+    """Merge a batch of changes into the stored orders table at ``orders_path``.
+
+    The stored table keeps its change bookkeeping columns, so later batches apply only
+    newer changes; the overwrite stages its rows first because it reads its own table.
+    """
+    merged = H.merge_changes(read_table(spark, orders_path), changes)
+    overwrite_table(merged, orders_path)
+    return read_table(spark, orders_path).select(*H.ORDER_COLUMNS)
+
+
+def incremental_order_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store silver orders, then merge the change feed into them as one batch."""
+    path = f"{work_root(spark, root)}/silver_orders"
+    overwrite_table(H.with_tracking(silver_orders(spark, source_dir)), path)
+    return upsert_order_changes(spark, path, _changes(spark, source_dir))
