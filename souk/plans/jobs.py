@@ -10,10 +10,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from souk.operators import approx as A
 from souk.operators import changes as H
 from souk.operators import customers as C
+from souk.operators import graph as G
 from souk.operators import kpis as K
+from souk.operators import learning as L
 from souk.operators import quality as Q
 from souk.operators import reports as R
 from souk.operators import silver as S
@@ -428,3 +432,66 @@ def incremental_order_upsert(spark: SparkSession, source_dir: str, root: str | N
     path = f"{work_root(spark, root)}/silver_orders"
     overwrite_table(H.with_tracking(silver_orders(spark, source_dir)), path)
     return upsert_order_changes(spark, path, _changes(spark, source_dir))
+
+
+# ---------------------------------------------------------------- approximate, graph, models
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct buyers per purchase month."""
+    return A.approx_distinct_customers_by_month(sales(spark, source_dir))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate delivery-day percentiles per purchase month."""
+    return A.approx_delivery_days_quantiles(silver_orders(spark, source_dir))
+
+
+def approx_heavy_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers holding at least 5% of fact lines, from bounded per-task summaries."""
+    heavy = A.approx_heavy_hitters(sales(spark, source_dir), "seller_id", min_share=0.05)
+    return heavy.select("seller_id", F.col("approx_rows").alias("approx_lines"), "approx_share")
+
+
+def sampled_fact_by_month(spark: SparkSession, source_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Monthly revenue estimated from a 10% Bernoulli sample of fact lines."""
+    return A.sampled_revenue_by_month(sales(spark, source_dir), fraction)
+
+
+def product_copurchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected components of products bought in the same order."""
+    return G.copurchase_components(sales(spark, source_dir))
+
+
+def _order_features(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test orders with purchase-time features, checkpointed once."""
+    s = silver(spark, source_dir)
+    fact = sales_lines(
+        s.items, s.orders, s.customers, s.products, customer_attrs=("customer_state", "customer_zip_code_prefix")
+    )
+    base = L.order_features(s.orders, fact).checkpoint(eager=True)
+    train, _ = L.split(base)
+    encoded = L.add_region_encoding(L.add_seller_encoding(base, fact, train), train)
+    train, test = L.split(encoded.checkpoint(eager=True))
+    return train, test
+
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Chance of late arrival for each test order, from a model fitted on earlier orders."""
+    train, test = _order_features(spark, source_dir)
+    model = L.fit_late_classifier(train)
+    model.write().overwrite().save(f"{work_root(spark, root)}/models/late_delivery_classifier")
+    return L.predict_late(model, test)
+
+
+def delivery_days_regression(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Predicted delivery days for each test order, from a model fitted on earlier orders."""
+    train, test = _order_features(spark, source_dir)
+    model = L.fit_delivery_regressor(train)
+    model.write().overwrite().save(f"{work_root(spark, root)}/models/delivery_days_regression")
+    return L.predict_days(model, test)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:
+    """Revenue forecast for the months after the sales data ends."""
+    return L.monthly_revenue_forecast(sales(spark, source_dir), horizon)
