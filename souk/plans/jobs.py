@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import approx as A
@@ -23,9 +23,20 @@ from souk.operators import reports as R
 from souk.operators import silver as S
 from souk.operators.star import dim_date as build_dim_date
 from souk.operators.star import fact_preview, sales_lines
+from souk.plans import refresh
+from souk.streaming import feeds as S_
 from souk.plans.inputs import bronze, sales, silver, star, work_root
+from souk.sources.files import is_complete_table as files_exist
 from souk.sources.schemas import BUSINESS_KEYS, DECLARED, TABLE_LABELS
-from souk.sources.tables import compare_schema, overwrite_table, read_source, read_table, source_path
+from souk.sources.tables import (
+    compare_schema,
+    overwrite_table,
+    read_csv_source,
+    read_source,
+    read_table,
+    source_path,
+    stamp_load_time,
+)
 
 SOURCE_TABLES = ("customers", "products", "shop_orders", "order_items")
 
@@ -495,3 +506,117 @@ def delivery_days_regression(spark: SparkSession, source_dir: str, root: str | N
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:
     """Revenue forecast for the months after the sales data ends."""
     return L.monthly_revenue_forecast(sales(spark, source_dir), horizon)
+
+
+# ---------------------------------------------------------------- stored outputs
+
+
+def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None, ingested_at: datetime | None = None) -> DataFrame:
+    """Rebuild and store every table from raw sources to KPIs; row count per table."""
+    return refresh.full_refresh(spark, source_dir, work_root(spark, root), ingested_at)
+
+
+def store_partitioned_fact(fact: DataFrame, path: str) -> DataFrame:
+    """Store the fact partitioned by purchase year and month; rows per stored partition.
+
+    A NULL purchase time lands in the NULL partition. The counts are read back from the
+    stored table, so they describe what was written.
+    """
+    keyed = fact.withColumns(
+        {"purchase_year": F.year("order_purchase_timestamp"), "purchase_month": F.month("order_purchase_timestamp")}
+    )
+    overwrite_table(keyed, path, partition_by=["purchase_year", "purchase_month"])
+    stored = read_table(fact.sparkSession, path)
+    return stored.groupBy("purchase_year", "purchase_month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def fact_sales_partitioned_write(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the keyed fact partitioned by purchase year and month; rows per partition."""
+    return store_partitioned_fact(star(spark, source_dir).fact, f"{work_root(spark, root)}/fact_sales_by_month")
+
+
+def refresh_silver_orders(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Overwrite the stored silver orders under ``root``, widening an older stored schema.
+
+    Columns the stored table had keep their place (NULL where silver no longer has
+    them); new columns follow. The stored table is read back.
+    """
+    path = f"{root.rstrip('/')}/silver_orders"
+    overwrite_table(silver_orders(spark, source_dir), path, widen=True)
+    return read_table(spark, path)
+
+
+def ingest_csv_sources(spark: SparkSession, csv_root: str, root: str, ingested_at: datetime | None = None) -> DataFrame:
+    """Land the four raw tables from header CSV folders under ``csv_root`` as bronze tables.
+
+    Each folder ``csv_root/<table>`` is read with the table's declared schema; a record
+    that does not parse stops the job. Returns the records read per table.
+    """
+    rows = []
+    for table in SOURCE_TABLES:
+        name = {"shop_orders": "bronze_orders"}.get(table, f"bronze_{table}")
+        observation = Observation(name)
+        df = stamp_load_time(read_csv_source(spark, f"{csv_root.rstrip('/')}/{table}", table), ingested_at)
+        overwrite_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), f"{root.rstrip('/')}/{name}")
+        rows.append((TABLE_LABELS[table], int(observation.get["rows"])))
+    return spark.createDataFrame(rows, "table_name string, rows_read bigint")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _feed(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    return S_.read_feed(spark, source_path(source_dir, table), table, files_per_batch)
+
+
+def streaming_change_dedup(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Land the change feed as a stream, each change once; return the stored table."""
+    base = work_root(spark, root)
+    table = f"{base}/order_status_changes_distinct"
+    feed = _feed(spark, source_dir, "order_status_changes", files_per_batch)
+    S_.run(lambda: S_.land_distinct_changes(feed, table, f"{base}/_checkpoints/change_dedup"))
+    return spark.read.parquet(table)
+
+
+def streaming_daily_status_counts(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Count distinct changes per event day and status from the feed read as a stream."""
+    base = work_root(spark, root)
+    table = f"{base}/daily_status_counts"
+    feed = _feed(spark, source_dir, "order_status_changes", files_per_batch)
+    S_.run(lambda: S_.store_daily_status_counts(feed, table, f"{base}/_checkpoints/daily_status_counts"))
+    return read_table(spark, table)
+
+
+def streaming_order_status_upsert(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Apply the change feed as a stream to the stored silver orders; return them."""
+    base = work_root(spark, root)
+    path = f"{base}/silver_orders"
+    if not files_exist(spark, path):
+        overwrite_table(H.with_tracking(silver_orders(spark, source_dir)), path)
+    feed = _feed(spark, source_dir, "order_status_changes", files_per_batch)
+    S_.run(lambda: S_.upsert_changes_stream(feed, path, f"{base}/_checkpoints/order_status_upsert"))
+    return read_table(spark, path).select(*H.ORDER_COLUMNS)
+
+
+def streaming_revenue_trends(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Monthly revenue kept current while order lines arrive as a stream."""
+    base = work_root(spark, root)
+    s = silver(spark, source_dir)
+    order_months = s.orders.join(s.customers.select("customer_id"), "customer_id", "left_semi").select(
+        "order_id", F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month")
+    )
+    overwrite_table(order_months, f"{base}/order_months")
+    overwrite_table(s.products.select("product_id"), f"{base}/product_ids")
+    feed = _feed(spark, source_dir, "order_items", files_per_batch)
+    deltas = f"{base}/revenue_deltas"
+    S_.run(
+        lambda: S_.maintain_revenue(
+            feed,
+            f"{base}/order_months",
+            f"{base}/product_ids",
+            f"{base}/line_survivors",
+            deltas,
+            f"{base}/_checkpoints/revenue_trends",
+        )
+    )
+    return S_.revenue_from_deltas(spark, deltas)

@@ -159,8 +159,14 @@ def _path_key(spark: SparkSession, path: str) -> str:
 
 
 def _reads_path(df: DataFrame, path: str) -> bool:
+    """Whether ``df`` reads files of the table at ``path``; when Spark cannot list the
+    plan's input files (micro-batch plans), the answer is yes, so the write is staged."""
     target = _path_key(df.sparkSession, path)
-    return any(urlparse(f).path.startswith(target + "/") for f in df.inputFiles())
+    try:
+        inputs = df.inputFiles()
+    except Exception:
+        return True
+    return any(urlparse(f).path.startswith(target + "/") for f in inputs)
 
 
 def _write(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None) -> None:
