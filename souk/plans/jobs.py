@@ -22,7 +22,7 @@ from souk.operators import quality as Q
 from souk.operators import reports as R
 from souk.operators import silver as S
 from souk.operators.star import dim_date as build_dim_date
-from souk.operators.star import fact_preview, sales_lines
+from souk.operators.star import STAR_CTES_SQL, fact_preview, sales_lines
 from souk.plans import refresh
 from souk.streaming import feeds as S_
 from souk.plans.inputs import bronze, sales, silver, star, work_root
@@ -620,3 +620,20 @@ def streaming_revenue_trends(spark: SparkSession, source_dir: str, root: str | N
         )
     )
     return S_.revenue_from_deltas(spark, deltas)
+
+
+# Reference SQL (DuckDB) for the stored-output jobs over the raw tables.
+FACT_SALES_PARTITIONED_WRITE_SQL = (
+    "WITH"
+    + STAR_CTES_SQL
+    + """
+SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS purchase_year,
+       CAST(month(order_purchase_timestamp) AS INTEGER) AS purchase_month, count(*) AS rows
+FROM fact_sales GROUP BY 1, 2"""
+)
+
+BRONZE_CSV_INGEST_SQL = """
+SELECT 'customers' AS table_name, count(*) AS rows_read FROM customers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'orders', count(*) FROM shop_orders
+UNION ALL SELECT 'OrderItems', count(*) FROM order_items"""

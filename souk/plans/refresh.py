@@ -147,3 +147,30 @@ def full_refresh(
 def resume_refresh(spark: SparkSession, source_dir: str, root: str, ingested_at: datetime | None = None) -> DataFrame:
     """Finish a refresh that stopped midway; the stored tables end as after one clean run."""
     return full_refresh(spark, source_dir, root, ingested_at, resume=True)
+
+
+# Reference SQL (DuckDB): the row count each stored table of a refresh must have.
+FULL_REFRESH_SQL = (
+    "WITH"
+    + K.STAR_CTES_SQL
+    + """
+SELECT 'bronze_customers' AS table_name, (SELECT count(*) FROM customers) AS row_count
+UNION ALL SELECT 'bronze_products', (SELECT count(*) FROM products)
+UNION ALL SELECT 'bronze_orders', (SELECT count(*) FROM shop_orders)
+UNION ALL SELECT 'bronze_order_items', (SELECT count(*) FROM order_items)
+UNION ALL SELECT 'silver_customers', (SELECT count(*) FROM silver_customers)
+UNION ALL SELECT 'silver_products', (SELECT count(*) FROM silver_products)
+UNION ALL SELECT 'silver_orders', (SELECT count(*) FROM silver_orders)
+UNION ALL SELECT 'silver_order_items', (SELECT count(*) FROM silver_order_items)
+UNION ALL SELECT 'data_quality_metrics', 4
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer)
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM range(DATE '2016-01-01', DATE '2021-01-01', INTERVAL 1 DAY))
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)
+UNION ALL SELECT 'revenue_trends', (SELECT count(*) FROM (SELECT DISTINCT year(order_purchase_timestamp),
+                                      month(order_purchase_timestamp) FROM fact_sales))
+UNION ALL SELECT 'top_products', (SELECT count(DISTINCT product_key) FROM fact_sales)
+UNION ALL SELECT 'customer_retention', 1
+UNION ALL SELECT 'delivery_delays', 1
+UNION ALL SELECT 'order_status', (SELECT count(DISTINCT order_status) FROM fact_sales)"""
+)

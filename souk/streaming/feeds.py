@@ -251,3 +251,11 @@ def revenue_from_deltas(spark: SparkSession, deltas_path: str) -> DataFrame:
 def run(query_factory: Callable[[], StreamingQuery]) -> None:
     """Start a stream that processes what is available, and wait for it to finish."""
     _run(query_factory())
+
+
+# Reference SQL (DuckDB) for what the streams must hold once the whole feed is read.
+DISTINCT_CHANGES_SQL = "SELECT DISTINCT * FROM order_status_changes"
+
+DAILY_STATUS_COUNTS_SQL = """
+SELECT CAST(status_at AS DATE) AS status_date, upper(order_status) AS order_status, count(*) AS changes
+FROM (SELECT DISTINCT * FROM order_status_changes) GROUP BY 1, 2"""
