@@ -91,6 +91,16 @@ def kpi_order_status(fact: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for each KPI over the raw tables.
+def round_mean_sql(col: str) -> str:
+    """SQL for the mean of an integer column rounded half away from zero to 2 places,
+    computed exactly from the integer sum and count (NULL when there is no value)."""
+    s, n = f"sum({col})", f"count({col})"
+    return (
+        f"(CASE WHEN {n} = 0 THEN NULL ELSE "
+        f"sign({s}) * ((abs({s}) * 200 + {n}) // (2 * {n})) / 100.0 END)"
+    )
+
+
 REVENUE_TRENDS_SQL = (
     "WITH"
     + STAR_CTES_SQL
@@ -132,7 +142,9 @@ SELECT count(*) AS total_orders,
        CASE WHEN count(*) = 0 THEN NULL
             ELSE printf('%.2f', (count(*) FILTER (WHERE delivery_delay_days > 0))::DOUBLE / count(*) * 100)
        END AS late_delivery_percentage,
-       round(avg(delivery_delay_days), 2) AS avg_delay_days,
+       """
+    + round_mean_sql("delivery_delay_days")
+    + """ AS avg_delay_days,
        max(delivery_delay_days) AS max_delay_days
 FROM fact_sales"""
 )

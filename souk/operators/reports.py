@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from souk.functions import exact_sum, round_half_up, round_money_sum
 from souk.operators.keys import number_rows
+from souk.operators.kpis import round_mean_sql
 from souk.operators.star import STAR_CTES_SQL
 
 TS = "order_purchase_timestamp"
@@ -311,14 +312,14 @@ SELECT seller_id, count(*) AS lines, count(delivery_delay_days) AS delivered_lin
        avg(delivery_delay_days) AS avg_delay_days
 FROM fact_sales GROUP BY 1""")
 
-DELIVERY_DELAY_BY_STATE_SQL = _with_fact("""
+DELIVERY_DELAY_BY_STATE_SQL = _with_fact(f"""
 SELECT c.customer_state, count(*) AS lines, count(*) FILTER (WHERE f.delivery_delay_days > 0) AS late_lines,
-       round(avg(f.delivery_delay_days), 2) AS avg_delay_days, max(f.delivery_delay_days) AS max_delay_days
+       {round_mean_sql("f.delivery_delay_days")} AS avg_delay_days, max(f.delivery_delay_days) AS max_delay_days
 FROM fact_sales f JOIN dim_customer c USING (customer_key) GROUP BY 1""")
 
 DELAY_BY_PURCHASE_MONTH_SQL = _with_fact(f"""
 SELECT {_YM}, count(*) AS lines, count(*) FILTER (WHERE delivery_delay_days > 0) AS late_lines,
-       round(avg(delivery_delay_days), 2) AS avg_delay_days
+       {round_mean_sql("delivery_delay_days")} AS avg_delay_days
 FROM fact_sales GROUP BY 1, 2""")
 
 BASKET_SIZE_DISTRIBUTION_SQL = _with_fact("""
