@@ -37,6 +37,10 @@ _CSV_COMMON = {
 }
 
 
+# Private-use code point that stands for a quoted empty string while parsing CSV.
+_EMPTY_MARK = "\ue000"
+
+
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or holds it with another type."""
 
@@ -90,11 +94,22 @@ def read_csv_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     A record that does not parse raises (FAILFAST) instead of becoming NULLs, and the
     header must name the declared columns in order. Quoted fields may span lines.
     """
-    return (
-        spark.read.schema(DECLARED[table])
-        .options(**_CSV_COMMON, mode="FAILFAST", enforceSchema="false", multiLine="true", emptyValue="")
+    schema = DECLARED[table]
+    raw = (
+        spark.read.schema(schema)
+        .options(**_CSV_COMMON, mode="FAILFAST", enforceSchema="false", multiLine="true", emptyValue=_EMPTY_MARK)
         .csv(folder)
     )
+    # An unquoted empty field is NULL; a quoted one ("") arrives as the marker and is
+    # turned back into the empty string.
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_csv(df: DataFrame, folder: str) -> None:

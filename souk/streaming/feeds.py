@@ -22,7 +22,7 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int |
     reader = spark.readStream.schema(DECLARED[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    if path.endswith(".parquet"):
+    if not files.is_dir(spark, path):
         # A stream source must be a folder or a pattern; a one-item brace pattern
         # names exactly this file.
         parent, _, name = path.rstrip("/").rpartition("/")
