@@ -22,6 +22,7 @@ from souk.operators import quality as Q
 from souk.operators import reports as R
 from souk.operators import silver as S
 from souk.operators.star import dim_date as build_dim_date
+from souk.operators.star import fact_sales as build_fact
 from souk.operators.star import STAR_CTES_SQL, fact_preview, sales_lines
 from souk.plans import refresh
 from souk.streaming import feeds as S_
@@ -83,30 +84,72 @@ def bronze_order_items(spark: SparkSession, source_dir: str, root: str | None =
 
 # ---------------------------------------------------------------- silver
 
+_SILVER = {
+    "customers": ("silver_customers", S.silver_customers),
+    "products": ("silver_products", S.silver_products),
+    "shop_orders": ("silver_orders", S.silver_orders),
+    "order_items": ("silver_order_items", S.silver_order_items),
+}
+_WIDENED_SOURCES = ("shop_orders", "order_items")
+_METRICS_SCHEMA = "table_name string, total_rows bigint, clean_rows bigint, rejected_rows bigint"
 
-def silver_customers(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:
-    """Cleaned customers: one per customer_id, city trimmed and upper-cased."""
-    return S.silver_customers(bronze(spark, source_dir, "customers", ingested_at))
 
+def record_cleaning(spark: SparkSession, path: str, label: str, total: int, clean: int) -> None:
+    """Put one cleaning job's counts into the stored metrics table, keeping the other
+    tables' rows (one row per table; rerunning a job replaces its own row)."""
+    row = spark.createDataFrame([(label, total, clean, total - clean)], _METRICS_SCHEMA)
+    if files_exist(spark, path):
+        row = read_table(spark, path).where(F.col("table_name") != label).unionByName(row)
+    overwrite_table(row, path)
 
-def silver_products(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:
-    """Cleaned products: one per product_id, positive weight, category normalised."""
-    return S.silver_products(bronze(spark, source_dir, "products", ingested_at))
+
+def store_silver(
+    spark: SparkSession, source_dir: str, table: str, root: str | None = None, ingested_at: datetime | None = None
+) -> DataFrame:
+    """Clean one raw table, overwrite its stored silver table and record its counts.
+
+    Rows in and rows kept are observed while the silver table is written, so the
+    quality row costs no extra scan. Silver orders and lines widen their stored schema.
+    Returns the stored silver table.
+    """
+    base = work_root(spark, root)
+    name, clean_fn = _SILVER[table]
+    seen, kept = Observation(f"{name}_in"), Observation(f"{name}_out")
+    raw = bronze(spark, source_dir, table, ingested_at).observe(seen, F.count(F.lit(1)).alias("rows"))
+    clean = clean_fn(raw).observe(kept, F.count(F.lit(1)).alias("rows"))
+    overwrite_table(clean, f"{base}/{name}", widen=table in _WIDENED_SOURCES)
+    record_cleaning(spark, f"{base}/data_quality_metrics", TABLE_LABELS[table], int(seen.get["rows"]), int(kept.get["rows"]))
+    return read_table(spark, f"{base}/{name}")
 
 
-def silver_orders(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:
-    """Cleaned orders: one per order_id, status upper-cased, delivery_days added."""
+def silver_customers(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None, root: str | None = None) -> DataFrame:
+    """Cleaned customers: one per customer_id, city trimmed and upper-cased; stored."""
+    return store_silver(spark, source_dir, "customers", root, ingested_at)
+
+
+def silver_products(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None, root: str | None = None) -> DataFrame:
+    """Cleaned products: one per product_id, positive weight, category normalised; stored."""
+    return store_silver(spark, source_dir, "products", root, ingested_at)
+
+
+def clean_orders(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:
+    """Cleaned orders, lazily: one per order_id, status upper-cased, delivery_days added."""
     return S.silver_orders(bronze(spark, source_dir, "shop_orders", ingested_at))
 
 
-def silver_order_items(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:
-    """Cleaned order lines: one per (order_id, order_item_id), positive price, revenue added."""
-    return S.silver_order_items(bronze(spark, source_dir, "order_items", ingested_at))
+def silver_orders(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None, root: str | None = None) -> DataFrame:
+    """Cleaned orders, stored with schema widening and their counts recorded."""
+    return store_silver(spark, source_dir, "shop_orders", root, ingested_at)
+
+
+def silver_order_items(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None, root: str | None = None) -> DataFrame:
+    """Cleaned order lines: one per (order_id, order_item_id), positive price; stored."""
+    return store_silver(spark, source_dir, "order_items", root, ingested_at)
 
 
 def invalid_orders(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:
     """Silver orders delivered before they were bought (reported, not removed)."""
-    return S.invalid_orders(silver_orders(spark, source_dir, ingested_at))
+    return S.invalid_orders(clean_orders(spark, source_dir, ingested_at))
 
 
 def data_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,14 +169,26 @@ def data_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- star schema
 
 
-def dim_customer(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:
-    """Customer dimension with customer_key 1..N in customer_id order."""
-    return star(spark, source_dir, ingested_at).dim_customer
+def store_star(spark: SparkSession, source_dir: str, root: str | None = None, ingested_at: datetime | None = None) -> str:
+    """Overwrite the stored customer and product dimensions and the fact together, so
+    the fact's surrogate keys always match the stored dimensions. Returns the root."""
+    base = work_root(spark, root)
+    st = star(spark, source_dir, ingested_at)
+    overwrite_table(st.dim_customer, f"{base}/dim_customer")
+    overwrite_table(st.dim_product, f"{base}/dim_product")
+    stored_dims = (read_table(spark, f"{base}/dim_customer"), read_table(spark, f"{base}/dim_product"))
+    overwrite_table(build_fact(st.silver.items, st.silver.orders, *stored_dims), f"{base}/fact_sales")
+    return base
+
 
+def dim_customer(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None, root: str | None = None) -> DataFrame:
+    """Customer dimension with customer_key 1..N in customer_id order; stored with the fact."""
+    return read_table(spark, f"{store_star(spark, source_dir, root, ingested_at)}/dim_customer")
 
-def dim_product(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:
-    """Product dimension with product_key 1..N in product_id order."""
-    return star(spark, source_dir, ingested_at).dim_product
+
+def dim_product(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None, root: str | None = None) -> DataFrame:
+    """Product dimension with product_key 1..N in product_id order; stored with the fact."""
+    return read_table(spark, f"{store_star(spark, source_dir, root, ingested_at)}/dim_product")
 
 
 def dim_date(spark: SparkSession, source_dir: str | None = None) -> DataFrame:
@@ -141,9 +196,9 @@ def dim_date(spark: SparkSession, source_dir: str | None = None) -> DataFrame:
     return build_dim_date(spark)
 
 
-def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 15-column sales fact with surrogate keys."""
-    return star(spark, source_dir).fact
+def fact_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The 15-column sales fact with surrogate keys, stored with its dimensions."""
+    return read_table(spark, f"{store_star(spark, source_dir, root)}/fact_sales")
 
 
 def fact_sales_preview(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
@@ -154,9 +209,19 @@ def fact_sales_preview(spark: SparkSession, source_dir: str, n: int = 10) -> Dat
 # ---------------------------------------------------------------- KPIs
 
 
-def kpi_revenue_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly revenue (price plus freight) in time order."""
-    return K.kpi_revenue_trends(sales(spark, source_dir))
+def store_kpi(spark: SparkSession, df: DataFrame, name: str, root: str | None) -> DataFrame:
+    """Overwrite the stored KPI table ``name`` and return the KPI rows in their order.
+
+    The small KPI result is cached for the write and the caller, so it is computed once.
+    """
+    df = df.persist()
+    overwrite_table(df, f"{work_root(spark, root)}/{name}")
+    return df
+
+
+def kpi_revenue_trends(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Monthly revenue (price plus freight) in time order; stored as revenue_trends."""
+    return store_kpi(spark, K.kpi_revenue_trends(sales(spark, source_dir)), "revenue_trends", root)
 
 
 def entry_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,26 +229,26 @@ def entry_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.kpi_revenue_trends(sales(spark, source_dir))
 
 
-def kpi_top_products(spark: SparkSession, source_dir: str, n: int | None = None) -> DataFrame:
-    """Products by rounded price revenue, labelled with their category."""
+def kpi_top_products(spark: SparkSession, source_dir: str, n: int | None = None, root: str | None = None) -> DataFrame:
+    """Products by rounded price revenue, labelled with their category; stored as top_products."""
     s = silver(spark, source_dir)
     fact = sales_lines(s.items, s.orders, s.customers, s.products)
-    return K.kpi_top_products(fact, s.products, n=n, key="product_id")
+    return store_kpi(spark, K.kpi_top_products(fact, s.products, n=n, key="product_id"), "top_products", root)
 
 
-def kpi_customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of fact customers with more than one distinct order."""
-    return K.kpi_customer_retention(sales(spark, source_dir))
+def kpi_customer_retention(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Share of fact customers with more than one distinct order; stored as customer_retention."""
+    return store_kpi(spark, K.kpi_customer_retention(sales(spark, source_dir)), "customer_retention", root)
 
 
-def kpi_delivery_delays(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lateness of fact lines against the estimated delivery date."""
-    return K.kpi_delivery_delays(sales(spark, source_dir))
+def kpi_delivery_delays(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Lateness of fact lines against the estimated delivery date; stored as delivery_delays."""
+    return store_kpi(spark, K.kpi_delivery_delays(sales(spark, source_dir)), "delivery_delays", root)
 
 
-def kpi_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct orders per status and their share of all fact orders."""
-    return K.kpi_order_status(sales(spark, source_dir))
+def kpi_order_status(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct orders per status and their share of all fact orders; stored as order_status."""
+    return store_kpi(spark, K.kpi_order_status(sales(spark, source_dir)), "order_status", root)
 
 
 # ---------------------------------------------------------------- quality reports
@@ -362,12 +427,12 @@ def order_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delivery_days_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders per number of delivery days."""
-    return R.delivery_days_distribution(silver_orders(spark, source_dir))
+    return R.delivery_days_distribution(clean_orders(spark, source_dir))
 
 
 def order_funnel_timing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean hours between order milestones per purchase month."""
-    return R.order_funnel_timing(silver_orders(spark, source_dir))
+    return R.order_funnel_timing(clean_orders(spark, source_dir))
 
 
 # ---------------------------------------------------------------- customer analytics
@@ -441,7 +506,7 @@ def upsert_order_changes(spark: SparkSession, orders_path: str, changes: DataFra
 def incremental_order_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store silver orders, then merge the change feed into them as one batch."""
     path = f"{work_root(spark, root)}/silver_orders"
-    overwrite_table(H.with_tracking(silver_orders(spark, source_dir)), path)
+    overwrite_table(H.with_tracking(clean_orders(spark, source_dir)), path)
     return upsert_order_changes(spark, path, _changes(spark, source_dir))
 
 
@@ -455,7 +520,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) ->
 
 def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate delivery-day percentiles per purchase month."""
-    return A.approx_delivery_days_quantiles(silver_orders(spark, source_dir))
+    return A.approx_delivery_days_quantiles(clean_orders(spark, source_dir))
 
 
 def approx_heavy_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -542,7 +607,7 @@ def refresh_silver_orders(spark: SparkSession, source_dir: str, root: str) -> Da
     them); new columns follow. The stored table is read back.
     """
     path = f"{root.rstrip('/')}/silver_orders"
-    overwrite_table(silver_orders(spark, source_dir), path, widen=True)
+    overwrite_table(clean_orders(spark, source_dir), path, widen=True)
     return read_table(spark, path)
 
 
@@ -592,7 +657,7 @@ def streaming_order_status_upsert(spark: SparkSession, source_dir: str, root: st
     base = work_root(spark, root)
     path = f"{base}/silver_orders"
     if not files_exist(spark, path):
-        overwrite_table(H.with_tracking(silver_orders(spark, source_dir)), path)
+        overwrite_table(H.with_tracking(clean_orders(spark, source_dir)), path)
     feed = _feed(spark, source_dir, "order_status_changes", files_per_batch)
     S_.run(lambda: S_.upsert_changes_stream(feed, path, f"{base}/_checkpoints/order_status_upsert"))
     return read_table(spark, path).select(*H.ORDER_COLUMNS)

@@ -17,7 +17,7 @@ def test_distinct_customers_within_five_percent(spark):
 
 
 def test_quantiles_have_small_rank_error(spark):
-    orders = jobs.silver_orders(spark, SF01).where("delivery_days IS NOT NULL")
+    orders = jobs.clean_orders(spark, SF01).where("delivery_days IS NOT NULL")
     month = [F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month")]
     values = {}
     for r in orders.select(*month, "delivery_days").collect():

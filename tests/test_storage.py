@@ -95,12 +95,12 @@ def test_half_written_table_is_not_read_and_staged_copy_recovers(spark, scratch)
 
 
 def test_merge_schema_refresh_of_older_silver_orders(spark, scratch):
-    older = jobs.silver_orders(spark, SF001).drop("delivery_days").withColumn("legacy_flag", F.lit("x"))
+    older = jobs.clean_orders(spark, SF001).drop("delivery_days").withColumn("legacy_flag", F.lit("x"))
     overwrite_table(older, f"{scratch}/silver_orders")
     back = jobs.refresh_silver_orders(spark, SF001, scratch)
     assert back.columns[-2:] == ["legacy_flag", "delivery_days"]
     assert back.where("legacy_flag IS NOT NULL").count() == 0
-    assert back.count() == jobs.silver_orders(spark, SF001).count()
+    assert back.count() == jobs.clean_orders(spark, SF001).count()
 
 
 def test_refresh_twice_and_restart_after_stop(spark, scratch):
@@ -117,3 +117,20 @@ def test_refresh_twice_and_restart_after_stop(spark, scratch):
         a = read_table(spark, f"{scratch}/a/{name}")
         b = read_table(spark, f"{root}/{name}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_silver_jobs_store_tables_and_one_metrics_row_each(spark, scratch):
+    for job in (jobs.silver_customers, jobs.silver_products, jobs.silver_orders, jobs.silver_order_items):
+        job(spark, SF001, root=scratch)
+    jobs.silver_customers(spark, SF001, root=scratch)
+    stored = read_table(spark, f"{scratch}/data_quality_metrics")
+    assert_same_rows(stored.collect(), jobs.data_quality_metrics(spark, SF001).collect())
+    assert read_table(spark, f"{scratch}/silver_order_items").count() == stored.where("table_name = 'OrderItems'").first().clean_rows
+
+
+def test_dimensions_and_fact_are_stored_together(spark, scratch):
+    fact = jobs.fact_sales(spark, SF001, root=scratch)
+    dims = read_table(spark, f"{scratch}/dim_customer")
+    assert fact.join(dims, ["customer_key", "customer_id"], "left_anti").count() == 0
+    kpi = jobs.kpi_revenue_trends(spark, SF001, root=scratch)
+    assert read_table(spark, f"{scratch}/revenue_trends").count() == kpi.count()
