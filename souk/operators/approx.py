@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.session import shared_folder
+
 TS = "order_purchase_timestamp"
 
 
@@ -46,18 +48,26 @@ def approx_delivery_days_quantiles(orders: DataFrame, accuracy: int = 10_000) ->
 
 def _misra_gries(col: str, counters: int):
     """Per-task Misra-Gries summary: at most ``counters`` (value, count) pairs, each
-    count at most the true count and short of it by at most rows/(counters+1)."""
+    count at most the true count and short of it by at most rows/(counters+1). Each
+    task also emits one row (value NULL) carrying how many rows it read."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: dict = {}
+        seen = 0
         for batch in batches:
-            for value, n in batch[col].value_counts(dropna=False).items():
+            seen += len(batch)
+            for value, n in batch[col].value_counts(dropna=True).items():
                 kept[value] = kept.get(value, 0) + int(n)
             if len(kept) > counters:
                 cut = sorted(kept.values(), reverse=True)[counters]
                 kept = {v: n - cut for v, n in kept.items() if n > cut}
-        yield pd.DataFrame({col: list(kept.keys()), "approx": list(kept.values())}, dtype=object).astype(
-            {"approx": "int64"}
+        values = [*kept.keys(), None]
+        yield pd.DataFrame(
+            {
+                col: pd.Series(values, dtype=object),
+                "approx": pd.Series([*kept.values(), 0], dtype="int64"),
+                "task_rows": pd.Series([0] * len(kept) + [seen], dtype="int64"),
+            }
         )
 
     return summarise
@@ -66,19 +76,25 @@ def _misra_gries(col: str, counters: int):
 def approx_heavy_hitters(
     df: DataFrame, col: str, min_share: float = 0.05, error: float = 0.0025
 ) -> DataFrame:
-    """Values of ``col`` holding at least ``min_share`` of the rows, from bounded summaries.
+    """Non-NULL values of ``col`` holding at least ``min_share`` of the rows, from bounded summaries.
 
     Every task keeps a Misra-Gries summary of at most 1/``error`` counters, so memory
     per task is fixed however skewed the column is; only those small summaries are
-    shuffled and added up. An estimate undercounts by at most ``error`` of the rows, so
-    every value at ``min_share`` or above is reported (threshold lowered by ``error``)
-    and no value below ``min_share - error`` can be. Returns (col, approx_rows, approx_share).
+    shuffled and added up, together with each task's row count, so the data is read
+    once. An estimate undercounts by at most ``error`` of the rows, so every value at
+    ``min_share`` or above is reported (threshold lowered by ``error``) and no value
+    below ``min_share - error`` can be. Returns (col, approx_rows, approx_share).
     """
+    shared_folder(df.sparkSession)  # the summaries are checkpointed
     counters = int(1 / error)
-    schema = f"{col} string, approx bigint"
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_misra_gries(col, counters), schema)
-    total = df.select(F.count(F.lit(1))).scalar()
-    merged = summaries.groupBy(col).agg(F.sum("approx").alias("approx_rows"))
+    schema = f"{col} string, approx bigint, task_rows bigint"
+    summaries = (
+        df.select(F.col(col).cast("string").alias(col))
+        .mapInPandas(_misra_gries(col, counters), schema)
+        .checkpoint(eager=True)
+    )
+    total = summaries.select(F.sum("task_rows")).scalar()
+    merged = summaries.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("approx").alias("approx_rows"))
     share = F.try_divide(F.col("approx_rows"), total)
     return merged.select(col, "approx_rows", share.alias("approx_share")).where(
         F.col("approx_share") >= F.lit(min_share - error)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import days_between
+from souk.session import shared_folder
 
 TS = "order_purchase_timestamp"
 TRAIN_END = dt.datetime(2018, 7, 1)
@@ -194,6 +195,9 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = 6, min_share_of_med
         .groupBy(ym)
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("total_sales").cast("decimal(18,4)")).cast("double").alias("revenue"))
     )
+    # One row per month: checkpointed so the scalars below do not recompute the fact.
+    shared_folder(fact.sparkSession)
+    monthly = monthly.checkpoint(eager=True)
     median_lines = monthly.select(F.percentile("lines", 0.5)).scalar()
     series = monthly.where(F.col("lines") >= median_lines * F.lit(min_share_of_median)).where(F.col("revenue").isNotNull())
     first_ym = series.select(F.min("ym")).scalar()
