@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import days_between
+from souk.operators.keys import with_successor
 from souk.operators.silver import SILVER_CTES_SQL
 
 ORDER_COLUMNS = [
@@ -40,22 +41,19 @@ def distinct_changes(changes: DataFrame, with_order: bool = True) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def _order_window() -> Window:
-    return Window.partitionBy("order_id").orderBy(F.col("status_at").asc(), F.col("change_id").asc())
-
-
 def status_history(changes: DataFrame) -> DataFrame:
     """Slowly changing history: one version per change, valid until the order's next
     change; the last version of each order is current. Equal consecutive statuses
-    stay separate versions."""
+    stay separate versions. The next change is found without a per-order window, so an
+    order with an enormous number of changes is still spread over many tasks."""
     d = distinct_changes(changes)
-    valid_to = F.lead("status_at").over(_order_window())
-    return d.select(
+    nxt = with_successor(d, "order_id", ["status_at", "change_id"], ["status_at"])
+    return nxt.select(
         "change_id",
         "order_id",
         F.upper("order_status").alias("order_status"),
         F.col("status_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
+        F.col("next_status_at").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -81,15 +79,11 @@ def state_as_of(changes: DataFrame, as_of: dt.datetime = dt.datetime(2018, 6, 30
 def status_transitions(changes: DataFrame) -> DataFrame:
     """Count and mean hours of each status-to-status step between consecutive changes."""
     d = distinct_changes(changes).select("order_id", "change_id", "status_at", F.upper("order_status").alias("status"))
-    w = _order_window()
-    pairs = d.select(
-        F.lag("status").over(w).alias("from_status"),
-        F.col("status").alias("to_status"),
-        F.lag("status_at").over(w).alias("_from_at"),
-        F.col("status_at").alias("_to_at"),
-    ).where(F.col("_from_at").isNotNull())
-    hours = F.timestamp_diff("MICROSECOND", F.col("_from_at"), F.col("_to_at")) / F.lit(3_600_000_000.0)
-    return pairs.groupBy("from_status", "to_status").agg(
+    pairs = with_successor(d, "order_id", ["status_at", "change_id"], ["status", "status_at"]).where(
+        F.col("next_status_at").isNotNull()
+    )
+    hours = F.timestamp_diff("MICROSECOND", F.col("status_at"), F.col("next_status_at")) / F.lit(3_600_000_000.0)
+    return pairs.groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.avg(hours).alias("avg_hours")
     )
 

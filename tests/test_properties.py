@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from souk.operators import silver as S
 from souk.operators.cleaning import keep_first_per_key
-from souk.operators.keys import number_rows
+from souk.operators.keys import number_rows, with_successor
 from souk.operators.star import sales_lines
 from souk.plans import jobs
 from souk.plans.inputs import silver
@@ -94,3 +94,13 @@ def test_filters_and_columns_reach_the_scan(spark):
     kpi = jobs.kpi_delivery_delays(spark, SF01)
     scans = [line for line in _plan(kpi).splitlines() if "order_items.parquet" in line]
     assert scans and all("shipping_limit_date" in line for line in scans)
+
+
+def test_successor_matches_lead_and_splits_a_hot_group(spark):
+    # Made-up events: one group holds most rows, so it spans many range partitions.
+    rows = [("hot", i, f"s{i % 7}") for i in range(3000)] + [(f"g{i % 50}", i, f"s{i % 3}") for i in range(500)]
+    df = spark.createDataFrame(rows, "grp string, t int, v string").repartition(9)
+    got = with_successor(df, "grp", ["t"], ["t", "v"])
+    w = Window.partitionBy("grp").orderBy("t")
+    expected = df.select("grp", "t", "v", F.lead("t").over(w).alias("next_t"), F.lead("v").over(w).alias("next_v"))
+    assert_same_rows(got.collect(), expected.collect())
