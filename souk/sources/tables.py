@@ -127,12 +127,16 @@ def stamp_load_time(df: DataFrame, ingested_at: datetime | None = None) -> DataF
     return df.withColumn("ingestion_time", stamp)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Read the committed contents of a stored table."""
+def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: T.StructType | None = None) -> DataFrame:
+    """Read the committed contents of a stored table (with ``schema`` if given, which
+    also reads a table that has no rows yet)."""
     recover_table(spark, path, fmt)
     if not files.is_complete_table(spark, path):
         raise FileNotFoundError(f"no committed table at {path}")
-    return spark.read.format(fmt).load(path)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> T.StructType | None:
@@ -240,3 +244,25 @@ def overwrite_table(
     else:
         _write(df, path, fmt, partition_by)
     return path
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = DEFAULT_FORMAT) -> str:
+    """Replace only the partitions of the stored table that ``df`` has rows for.
+
+    The other partitions stay as they are (dynamic partition overwrite). The rows are
+    first committed to a staging sibling, since callers usually read the partitions
+    they replace.
+    """
+    spark = df.sparkSession
+    staging = f"{_staging_prefix(path)}{uuid.uuid4().hex[:12]}"
+    _write(df, staging, fmt, partition_by)
+    staged = spark.read.format(fmt).load(staging).select(*df.columns)
+    (
+        staged.write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .save(path)
+    )
+    files.remove_own(spark, staging)
+    return path

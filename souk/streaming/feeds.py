@@ -12,7 +12,7 @@ from souk.operators import changes as H
 from souk.operators.cleaning import drop_null_keys, survivor_struct
 from souk.sources import files
 from souk.sources.schemas import DECLARED
-from souk.sources.tables import overwrite_table, read_table, stored_schema
+from souk.sources.tables import overwrite_table, read_table, replace_partitions
 
 
 def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -192,7 +192,9 @@ def maintain_revenue(
     (new contributions minus old ones) is stored as a small delta table of its own,
     ``deltas_path/batch=<id>``. Only then are the survivors replaced. A batch replayed
     after a stop finds its delta already committed and only redoes the idempotent
-    survivor replacement, so no change is lost or counted twice.
+    survivor replacement, so no change is lost or counted twice. The survivor table is
+    partitioned by purchase month, and a batch reads and rewrites only the months its
+    lines belong to (new lines mostly belong to recent months).
 
     The static side (order_id -> purchase year and month for silver orders with a known
     customer, and the silver product ids) is stored once before the stream starts at
@@ -207,20 +209,28 @@ def maintain_revenue(
         # same rows however often they run, without recomputing the stateful batch.
         staged = f"{survivors_path.rstrip('/')}_batches/batch={batch_id:012d}"
         if not files.is_complete_table(spark, staged):
-            overwrite_table(batch, staged)
+            month_index = (F.col("year") * F.lit(12) + F.col("month") - F.lit(1)).alias("ym")
+            lines = batch.join(order_months.select("order_id", month_index), "order_id", "left")
+            overwrite_table(lines, staged)
         new = read_table(spark, staged)
         keys = new.select(F.col("order_id").alias("_k_order"), F.col("order_item_id").alias("_k_item"))
-        if stored_schema(spark, survivors_path) is None:
-            overwrite_table(spark.createDataFrame([], new.schema), survivors_path)
+        if not files.is_complete_table(spark, survivors_path):
+            overwrite_table(spark.createDataFrame([], new.schema), survivors_path, partition_by=["ym"])
+        # A line's month follows from its order, so its earlier survivor sits in the
+        # same month partition: only the months this batch touches are read and rewritten.
+        months = [r.ym for r in new.select("ym").distinct().collect()]
+        known = [m for m in months if m is not None]
+        in_months = F.col("ym").isin(known) if known else F.lit(False)
+        if None in months:
+            in_months = in_months | F.col("ym").isNull()
+        stored = read_table(spark, survivors_path, schema=new.schema).where(in_months).select(*new.columns)
         delta_path = f"{deltas_path.rstrip('/')}/batch={batch_id:012d}"
         if not files.is_complete_table(spark, delta_path):
-            stored = read_table(spark, survivors_path)
-            old = stored.join(keys, _same_line(), "left_semi").select(*stored.columns)
+            old = stored.join(keys, _same_line(), "left_semi").select(*new.columns)
             signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
-            overwrite_table(_month_sums(revenue_contributions(signed, order_months, products)), delta_path)
-        stored = read_table(spark, survivors_path)
-        kept = stored.join(keys, _same_line(), "left_anti").select(*stored.columns)
-        overwrite_table(kept.unionByName(new), survivors_path)
+            overwrite_table(_month_sums(revenue_contributions(signed.drop("ym"), order_months, products)), delta_path)
+        kept = stored.join(keys, _same_line(), "left_anti").select(*new.columns)
+        replace_partitions(kept.unionByName(new), survivors_path, ["ym"])
 
     return (
         line_survivors(feed)
