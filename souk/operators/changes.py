@@ -176,7 +176,7 @@ def merge_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.select(*ORDER_COLUMNS, *TRACKING_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the raw change feed.
+# Expected-result SQL (DuckDB) over the raw change feed.
 _DISTINCT_CHANGES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM order_status_changes WHERE order_id IS NOT NULL)"""
 

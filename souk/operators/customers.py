@@ -111,7 +111,7 @@ def repeat_customers_by_person(fact: DataFrame) -> DataFrame:
     return counts.select("total_persons", "repeat_persons", percent_text("repeat_persons", "total_persons").alias("repeat_rate"))
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Expected-result SQL (DuckDB) over the raw tables.
 def _with_fact(body: str) -> str:
     return "WITH" + STAR_CTES_SQL + body
 

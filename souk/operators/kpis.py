@@ -90,7 +90,7 @@ def kpi_order_status(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for each KPI over the raw tables.
+# Expected-result SQL (DuckDB) for each KPI over the raw tables.
 def round_mean_sql(col: str) -> str:
     """SQL for the mean of an integer column rounded half away from zero to 2 places,
     computed exactly from the integer sum and count (NULL when there is no value)."""

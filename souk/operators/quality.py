@@ -159,7 +159,7 @@ def orders_missing_lines(orders: DataFrame, items: DataFrame, fact: DataFrame) -
     )
 
 
-# Reference SQL (DuckDB) for the quality reports.
+# Expected-result SQL (DuckDB) for the quality reports.
 DATA_QUALITY_METRICS_SQL = (
     "WITH"
     + STAR_CTES_SQL

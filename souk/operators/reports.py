@@ -231,7 +231,7 @@ def order_funnel_timing(orders: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports, over the raw tables.
+# Expected-result SQL (DuckDB) for the reports, over the raw tables.
 def _with_fact(body: str) -> str:
     return "WITH" + STAR_CTES_SQL + body
 

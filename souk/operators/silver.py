@@ -66,7 +66,7 @@ def invalid_orders(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp"))
 
 
-# Reference SQL (DuckDB) for the silver tables over the raw tables customers, products,
+# Expected-result SQL (DuckDB) for the silver tables over the raw tables customers, products,
 # shop_orders and order_items. These are common table expressions for a WITH clause;
 # ingestion_time is left out because it is the time of each run.
 SILVER_CTES_SQL = """

@@ -128,7 +128,7 @@ def fact_sales(items: DataFrame, orders: DataFrame, dim_customer: DataFrame, dim
     return sales_lines(items, orders, dim_customer, dim_product).select(*FACT_COLUMNS)
 
 
-# Reference SQL (DuckDB): common table expressions for the keyed dimensions and the
+# Expected-result SQL (DuckDB): common table expressions for the keyed dimensions and the
 # fact, to follow the silver ones in a WITH clause.
 STAR_CTES_SQL = (
     SILVER_CTES_SQL

@@ -687,7 +687,7 @@ def streaming_revenue_trends(spark: SparkSession, source_dir: str, root: str | N
     return S_.revenue_from_deltas(spark, deltas)
 
 
-# Reference SQL (DuckDB) for the stored-output jobs over the raw tables.
+# Expected-result SQL (DuckDB) for the stored-output jobs over the raw tables.
 FACT_SALES_PARTITIONED_WRITE_SQL = (
     "WITH"
     + STAR_CTES_SQL

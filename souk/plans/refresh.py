@@ -149,7 +149,7 @@ def resume_refresh(spark: SparkSession, source_dir: str, root: str, ingested_at:
     return full_refresh(spark, source_dir, root, ingested_at, resume=True)
 
 
-# Reference SQL (DuckDB): the row count each stored table of a refresh must have.
+# Expected-result SQL (DuckDB): the row count each stored table of a refresh must have.
 FULL_REFRESH_SQL = (
     "WITH"
     + K.STAR_CTES_SQL

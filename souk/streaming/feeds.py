@@ -263,7 +263,7 @@ def run(query_factory: Callable[[], StreamingQuery]) -> None:
     _run(query_factory())
 
 
-# Reference SQL (DuckDB) for what the streams must hold once the whole feed is read.
+# Expected-result SQL (DuckDB) for what the streams must hold once the whole feed is read.
 DISTINCT_CHANGES_SQL = "SELECT DISTINCT * FROM order_status_changes"
 
 DAILY_STATUS_COUNTS_SQL = """
