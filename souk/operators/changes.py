@@ -206,7 +206,7 @@ SELECT CAST(received_at AS DATE) AS received_date, count(*) AS changes,
        CAST(floor(max(epoch_us(received_at) - epoch_us(status_at)) / 1000000) AS BIGINT) AS max_lag_seconds
 FROM d GROUP BY 1"""
 
-INCREMENTAL_ORDER_UPSERT_SQL_TAIL = """,
+MERGED_ORDERS_CTES_SQL = """,
 d AS (SELECT DISTINCT * FROM order_status_changes WHERE order_id IS NOT NULL),
 w AS (SELECT order_id, change_id, order_status
       FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY status_at DESC, change_id DESC) AS rn FROM d)
@@ -221,7 +221,9 @@ m AS (SELECT coalesce(o.order_id, w.order_id) AS order_id, o.customer_id,
              coalesce(dl.dd, o.order_delivered_customer_date) AS order_delivered_customer_date,
              o.order_estimated_delivery_date, w.change_id AS last_change_id
       FROM silver_orders o FULL OUTER JOIN w ON o.order_id = w.order_id
-      LEFT JOIN dl ON dl.order_id = coalesce(o.order_id, w.order_id))
+      LEFT JOIN dl ON dl.order_id = coalesce(o.order_id, w.order_id))"""
+
+MERGED_ORDERS_SELECT_SQL = """
 SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
        order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
        CAST(date_diff('day', CAST(order_purchase_timestamp AS DATE),
@@ -229,4 +231,19 @@ SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_appr
        last_change_id
 FROM m"""
 
-INCREMENTAL_ORDER_UPSERT_SQL = "WITH" + SILVER_CTES_SQL + INCREMENTAL_ORDER_UPSERT_SQL_TAIL
+INCREMENTAL_ORDER_UPSERT_SQL = "WITH" + SILVER_CTES_SQL + MERGED_ORDERS_CTES_SQL + MERGED_ORDERS_SELECT_SQL
+
+CANCELLATION_RATE_BY_MONTH_SQL = (
+    "WITH"
+    + SILVER_CTES_SQL
+    + MERGED_ORDERS_CTES_SQL
+    + ",\nmerged AS ("
+    + MERGED_ORDERS_SELECT_SQL
+    + """)
+SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year, CAST(month(order_purchase_timestamp) AS INTEGER) AS month,
+       count(*) AS orders,
+       count(*) FILTER (WHERE trim(upper(order_status), ' ') IN ('CANCELED', 'UNAVAILABLE')) AS cancelled_orders,
+       round((count(*) FILTER (WHERE trim(upper(order_status), ' ') IN ('CANCELED', 'UNAVAILABLE')))::DOUBLE
+             / count(*) * 100, 2) AS cancel_rate_pct
+FROM merged GROUP BY 1, 2"""
+)

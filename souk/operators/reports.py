@@ -231,6 +231,34 @@ def order_funnel_timing(orders: DataFrame) -> DataFrame:
     )
 
 
+def seller_monthly_scorecard(fact: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines, distinct orders, price revenue, late lines,
+    late share of lines and mean delay (both rounded to 2 places), to follow sellers
+    over time."""
+    per = fact.groupBy("seller_id", *_month()).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        exact_sum("price").alias("revenue"),
+        F.count_if(F.col(DELAY_COL) > 0).alias("late_lines"),
+        round_half_up(F.avg(F.col(DELAY_COL)), 2).alias("avg_delay_days"),
+    )
+    late_pct = round_half_up(F.try_divide(F.col("late_lines"), F.col("lines")) * F.lit(100), 2)
+    return per.select("seller_id", "year", "month", "lines", "orders", "revenue", "late_lines", late_pct.alias("late_pct"), "avg_delay_days")
+
+
+# Statuses that end an order without a delivery.
+CANCELLED_STATUSES = ["CANCELED", "UNAVAILABLE"]
+
+
+def cancellation_rate_by_month(orders: DataFrame) -> DataFrame:
+    """Per purchase month: orders, those whose current status (outer spaces ignored) ends
+    them without delivery, and that share in percent rounded to 2 places."""
+    cancelled = F.trim(F.upper("order_status")).isin(CANCELLED_STATUSES)
+    per = orders.groupBy(*_month()).agg(F.count(F.lit(1)).alias("orders"), F.count_if(cancelled).alias("cancelled_orders"))
+    rate = round_half_up(F.try_divide(F.col("cancelled_orders"), F.col("orders")) * F.lit(100), 2)
+    return per.withColumn("cancel_rate_pct", rate)
+
+
 # Expected-result SQL (DuckDB) for the reports, over the raw tables.
 def _with_fact(body: str) -> str:
     return "WITH" + STAR_CTES_SQL + body
@@ -343,3 +371,10 @@ SELECT {_YM}, count(*) AS orders,
        avg(epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date)) / 3600000000.0
          AS hours_to_customer
 FROM silver_orders GROUP BY 1, 2""")
+
+SELLER_MONTHLY_SCORECARD_SQL = _with_fact(f"""
+SELECT seller_id, {_YM}, count(*) AS lines, count(DISTINCT order_id) AS orders, {_DEC.format(c='price')} AS revenue,
+       count(*) FILTER (WHERE delivery_delay_days > 0) AS late_lines,
+       round((count(*) FILTER (WHERE delivery_delay_days > 0))::DOUBLE / count(*) * 100, 2) AS late_pct,
+       {round_mean_sql("delivery_delay_days")} AS avg_delay_days
+FROM fact_sales GROUP BY 1, 2, 3""")

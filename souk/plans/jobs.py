@@ -435,6 +435,18 @@ def order_funnel_timing(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.order_funnel_timing(clean_orders(spark, source_dir))
 
 
+def seller_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and purchase month: lines, orders, revenue, lateness."""
+    return R.seller_monthly_scorecard(sales(spark, source_dir))
+
+
+def order_cancellation_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of orders per purchase month that end cancelled or unavailable, after the
+    status change feed is applied to the order snapshot."""
+    current = H.merge_changes(H.with_tracking(clean_orders(spark, source_dir)), _changes(spark, source_dir))
+    return R.cancellation_rate_by_month(current)
+
+
 # ---------------------------------------------------------------- customer analytics
 
 

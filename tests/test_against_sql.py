@@ -46,6 +46,8 @@ CASES = {
     "streaming_daily_status_counts": (jobs.streaming_daily_status_counts, feeds.DAILY_STATUS_COUNTS_SQL),
     "streaming_order_status_upsert": (jobs.streaming_order_status_upsert, changes.INCREMENTAL_ORDER_UPSERT_SQL),
     "streaming_revenue_trends": (jobs.streaming_revenue_trends, kpis.REVENUE_TRENDS_SQL),
+    "seller_monthly_scorecard": (jobs.seller_monthly_scorecard, reports.SELLER_MONTHLY_SCORECARD_SQL),
+    "order_cancellation_rate_by_month": (jobs.order_cancellation_rate_by_month, changes.CANCELLATION_RATE_BY_MONTH_SQL),
 }
 for _name in [
     "revenue_by_category_month",
