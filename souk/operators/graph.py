@@ -8,10 +8,11 @@ are connected through order nodes. Labels then propagate as minimums:
     order label   = min label of its products
     product label = min label of its orders
 
-until no label changes. Each round is two joins and two min-aggregations; the
-aggregations combine map-side, so an order with a huge number of lines costs one row
-per task before the shuffle. The labels are checkpointed every round to keep the
-plan short. The number of rounds grows with the graph's diameter, not its size.
+until no label changes, and each product also takes its label's own label (pointer
+jumping), which halves long chains every round. Each round is a few joins and
+min-aggregations; the aggregations combine map-side, so an order with a huge number
+of lines costs one row per task before the shuffle. The labels are checkpointed every
+round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -30,10 +31,17 @@ def copurchase_components(fact: DataFrame) -> DataFrame:
     labels = labels.checkpoint(eager=True)
     while True:
         order_label = edges.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("olabel"))
-        relabelled = (
+        spread = (
             edges.join(order_label, "order_id")
             .groupBy("product_id")
             .agg(F.min("olabel").alias("label"))
+        )
+        # Pointer jumping: a label is itself a product of the component, so taking the
+        # label's own label shortcuts long chains (rounds grow with log of the diameter).
+        via = spread.select(F.col("product_id").alias("_via"), F.col("label").alias("_via_label"))
+        relabelled = (
+            spread.join(via, spread["label"] == via["_via"], "left")
+            .select("product_id", F.least("label", F.coalesce("_via_label", "label")).alias("label"))
             .checkpoint(eager=True)
         )
         changed = (

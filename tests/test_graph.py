@@ -41,3 +41,13 @@ def test_chain_and_isolated_products(spark):
     got = {r.product_id: r.component_id for r in copurchase_components(fact).collect()}
     assert got == brute_force(rows)
     assert got["p5"] == "p2" and got["p9"] == "p9" and got["q199"] == "p9"
+
+
+def test_long_chain_converges(spark):
+    # Made-up orders linking p000-p001, p001-p002, ... into one chain of 300 products.
+    rows = []
+    for i in range(299):
+        rows += [(f"o{i}", f"p{i:03d}"), (f"o{i}", f"p{i + 1:03d}")]
+    fact = spark.createDataFrame(rows, "order_id string, product_id string")
+    got = {r.product_id: r.component_id for r in copurchase_components(fact).collect()}
+    assert set(got.values()) == {"p000"} and len(got) == 300
