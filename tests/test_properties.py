@@ -104,3 +104,18 @@ def test_successor_matches_lead_and_splits_a_hot_group(spark):
     w = Window.partitionBy("grp").orderBy("t")
     expected = df.select("grp", "t", "v", F.lead("t").over(w).alias("next_t"), F.lead("v").over(w).alias("next_v"))
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_dedup_reduces_copies_before_the_shuffle(spark):
+    items = spark.read.parquet(f"{SF01}/order_items.parquet")
+    plan = _plan(keep_first_per_key(items, ["order_id", "order_item_id"]))
+    exchange_at = plan.index("Exchange hashpartitioning")
+    assert "partial_min" in plan[exchange_at:]
+
+
+def test_hot_key_dedup_keeps_one_row(spark):
+    # Made-up table where one key holds a third of the rows, spread over many tasks.
+    rows = [("hot", i % 5, float(i)) for i in range(3000)] + [(f"k{i}", 0, float(i)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "key string, a int, b double").repartition(12)
+    got = {r.key: (r.a, r.b) for r in keep_first_per_key(df, ["key"]).collect()}
+    assert got["hot"] == (0, 0.0) and len(got) == 6001
