@@ -10,6 +10,7 @@ midway ends exactly as one uninterrupted run.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -114,12 +115,16 @@ def full_refresh(
     ingested_at: datetime | None = None,
     resume: bool = False,
     tables: Sequence[str] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Rebuild and store the 18 tables; return (table_name, row_count) per stored table.
 
-    ``tables`` limits the run to a prefix-closed subset (for staged runs); ``resume``
-    keeps committed tables whose inputs were not rebuilt in this run. Row counts of
-    rebuilt tables are observed during their write, so no table is scanned twice.
+    Tables are built in dependency waves; the tables of one wave (say the four bronze
+    landings, or the five KPIs) run as concurrent Spark jobs from up to ``parallelism``
+    threads, so small jobs share the cluster instead of queueing. ``tables`` limits the
+    run to a subset whose missing inputs are already stored; ``resume`` keeps committed
+    tables whose inputs were not rebuilt in this run. Row counts of rebuilt tables are
+    observed during their write, so no table is scanned twice.
     """
     root = root.rstrip("/")
     wanted = [t for t in REFRESH_ORDER if tables is None or t in tables]
@@ -130,17 +135,26 @@ def full_refresh(
     builders = _builders(spark, source_dir, stored, ingested_at)
     rebuilt: set[str] = set()
     counts: dict[str, int] = {}
-    for name in wanted:
+
+    def build(name: str) -> tuple[str, int, bool]:
         path = f"{root}/{name}"
         fresh = resume and files.is_complete_table(spark, path) and not any(d in rebuilt for d in DEPENDS_ON[name])
         if fresh:
-            counts[name] = stored(name).count()
-            continue
+            return name, stored(name).count(), False
         observation = Observation(name)
         df = builders[name]().observe(observation, F.count(F.lit(1)).alias("rows"))
         overwrite_table(df, path, widen=name in WIDENED)
-        counts[name] = int(observation.get["rows"])
-        rebuilt.add(name)
+        return name, int(observation.get["rows"]), True
+
+    remaining = list(wanted)
+    while remaining:
+        wave = [t for t in remaining if all(d in counts or d not in wanted for d in DEPENDS_ON[t])]
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(wave)))) as pool:
+            for name, rows, was_rebuilt in pool.map(build, wave):
+                counts[name] = rows
+                if was_rebuilt:
+                    rebuilt.add(name)
+        remaining = [t for t in remaining if t not in counts]
     return spark.createDataFrame([(n, counts[n]) for n in wanted], "table_name string, row_count bigint")
 
 

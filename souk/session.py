@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    # The refresh submits the independent tables of a stage as concurrent jobs.
+    "spark.scheduler.mode": "FAIR",
     # Streaming deduplication and line survivors keep large keyed state: RocksDB keeps
     # it on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
