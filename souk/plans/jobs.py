@@ -21,13 +21,13 @@ from souk.operators import learning as L
 from souk.operators import quality as Q
 from souk.operators import reports as R
 from souk.operators import silver as S
+from souk.operators.star import STAR_CTES_SQL, fact_preview, sales_lines
 from souk.operators.star import dim_date as build_dim_date
 from souk.operators.star import fact_sales as build_fact
-from souk.operators.star import STAR_CTES_SQL, fact_preview, sales_lines
 from souk.plans import refresh
-from souk.streaming import feeds as S_
 from souk.plans.inputs import bronze, sales, silver, star, work_root
-from souk.sources.files import is_complete_table as files_exist
+from souk.streaming import feeds as streams
+from souk.sources.files import is_complete_table
 from souk.sources.schemas import BUSINESS_KEYS, DECLARED, TABLE_LABELS
 from souk.sources.tables import (
     compare_schema,
@@ -98,7 +98,7 @@ def record_cleaning(spark: SparkSession, path: str, label: str, total: int, clea
     """Put one cleaning job's counts into the stored metrics table, keeping the other
     tables' rows (one row per table; rerunning a job replaces its own row)."""
     row = spark.createDataFrame([(label, total, clean, total - clean)], _METRICS_SCHEMA)
-    if files_exist(spark, path):
+    if is_complete_table(spark, path):
         row = read_table(spark, path).where(F.col("table_name") != label).unionByName(row)
     overwrite_table(row, path)
 
@@ -643,7 +643,7 @@ def ingest_csv_sources(spark: SparkSession, csv_root: str, root: str, ingested_a
 
 
 def _feed(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    return S_.read_feed(spark, source_path(source_dir, table), table, files_per_batch)
+    return streams.read_feed(spark, source_path(source_dir, table), table, files_per_batch)
 
 
 def streaming_change_dedup(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -651,7 +651,7 @@ def streaming_change_dedup(spark: SparkSession, source_dir: str, root: str | Non
     base = work_root(spark, root)
     table = f"{base}/order_status_changes_distinct"
     feed = _feed(spark, source_dir, "order_status_changes", files_per_batch)
-    S_.run(lambda: S_.land_distinct_changes(feed, table, f"{base}/_checkpoints/change_dedup"))
+    streams.run(lambda: streams.land_distinct_changes(feed, table, f"{base}/_checkpoints/change_dedup"))
     return spark.read.parquet(table)
 
 
@@ -660,7 +660,7 @@ def streaming_daily_status_counts(spark: SparkSession, source_dir: str, root: st
     base = work_root(spark, root)
     table = f"{base}/daily_status_counts"
     feed = _feed(spark, source_dir, "order_status_changes", files_per_batch)
-    S_.run(lambda: S_.store_daily_status_counts(feed, table, f"{base}/_checkpoints/daily_status_counts"))
+    streams.run(lambda: streams.store_daily_status_counts(feed, table, f"{base}/_checkpoints/daily_status_counts"))
     return read_table(spark, table)
 
 
@@ -668,10 +668,10 @@ def streaming_order_status_upsert(spark: SparkSession, source_dir: str, root: st
     """Apply the change feed as a stream to the stored silver orders; return them."""
     base = work_root(spark, root)
     path = f"{base}/silver_orders"
-    if not files_exist(spark, path):
+    if not is_complete_table(spark, path):
         overwrite_table(H.with_tracking(clean_orders(spark, source_dir)), path)
     feed = _feed(spark, source_dir, "order_status_changes", files_per_batch)
-    S_.run(lambda: S_.upsert_changes_stream(feed, path, f"{base}/_checkpoints/order_status_upsert"))
+    streams.run(lambda: streams.upsert_changes_stream(feed, path, f"{base}/_checkpoints/order_status_upsert"))
     return read_table(spark, path).select(*H.ORDER_COLUMNS)
 
 
@@ -686,8 +686,8 @@ def streaming_revenue_trends(spark: SparkSession, source_dir: str, root: str | N
     overwrite_table(s.products.select("product_id"), f"{base}/product_ids")
     feed = _feed(spark, source_dir, "order_items", files_per_batch)
     deltas = f"{base}/revenue_deltas"
-    S_.run(
-        lambda: S_.maintain_revenue(
+    streams.run(
+        lambda: streams.maintain_revenue(
             feed,
             f"{base}/order_months",
             f"{base}/product_ids",
@@ -696,7 +696,7 @@ def streaming_revenue_trends(spark: SparkSession, source_dir: str, root: str | N
             f"{base}/_checkpoints/revenue_trends",
         )
     )
-    return S_.revenue_from_deltas(spark, deltas)
+    return streams.revenue_from_deltas(spark, deltas)
 
 
 # Expected-result SQL (DuckDB) for the stored-output jobs over the raw tables.
