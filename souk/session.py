@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,16 +46,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, staged table writes and streaming progress live here, because every
-    executor and a restarted driver must see them. A machine-local folder would not
-    survive the loss of that machine, so there is no fallback: configure the setting.
+    executor and a restarted driver must see them. On a cluster the setting is
+    required: a machine-local folder would not survive the loss of that machine. Only
+    in local mode, where the one machine is the whole cluster, an unset folder is
+    replaced by a fresh scratch folder on that machine.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="souk-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
