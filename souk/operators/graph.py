@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.operators.star import STAR_CTES_SQL
 from souk.session import shared_folder
 
 
@@ -55,3 +56,18 @@ def copurchase_components(fact: DataFrame) -> DataFrame:
         if changed == 0:
             break
     return labels.select("product_id", F.col("label").alias("component_id"))
+
+
+# Expected-result SQL (DuckDB): reachability by recursion over product pairs, fine for
+# checking small tables (it lists pairs, which the Spark job avoids).
+COPURCHASE_COMPONENTS_SQL = (
+    "WITH RECURSIVE"
+    + STAR_CTES_SQL
+    + """,
+links AS (SELECT DISTINCT a.product_id AS p, b.product_id AS q
+          FROM fact_sales a JOIN fact_sales b ON a.order_id = b.order_id),
+reach(p, q) AS (SELECT p, q FROM links
+                UNION
+                SELECT r.p, l.q FROM reach r JOIN links l ON r.q = l.p)
+SELECT p AS product_id, min(q) AS component_id FROM reach GROUP BY p"""
+)

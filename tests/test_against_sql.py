@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pytest
 
-from souk.operators import changes, customers, kpis, quality, reports, silver, star
+from souk.operators import changes, customers, graph, kpis, quality, reports, silver, star
 from souk.plans import jobs, refresh
 from souk.streaming import feeds
 from tests.conftest import ODD, SF01, assert_same_rows, duck
@@ -47,6 +47,7 @@ CASES = {
     "streaming_order_status_upsert": (jobs.streaming_order_status_upsert, changes.INCREMENTAL_ORDER_UPSERT_SQL),
     "streaming_revenue_trends": (jobs.streaming_revenue_trends, kpis.REVENUE_TRENDS_SQL),
     "seller_monthly_scorecard": (jobs.seller_monthly_scorecard, reports.SELLER_MONTHLY_SCORECARD_SQL),
+    "product_copurchase_components": (jobs.product_copurchase_components, graph.COPURCHASE_COMPONENTS_SQL),
     "order_cancellation_rate_by_month": (jobs.order_cancellation_rate_by_month, changes.CANCELLATION_RATE_BY_MONTH_SQL),
 }
 for _name in [
