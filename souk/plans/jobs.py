@@ -714,3 +714,32 @@ SELECT 'customers' AS table_name, count(*) AS rows_read FROM customers
 UNION ALL SELECT 'products', count(*) FROM products
 UNION ALL SELECT 'orders', count(*) FROM shop_orders
 UNION ALL SELECT 'OrderItems', count(*) FROM order_items"""
+
+
+def _schema_check_sql() -> str:
+    """DuckDB SQL comparing the declared schemas with the found column types."""
+    declared = ",\n".join(
+        f"('{TABLE_LABELS[t]}', '{f.name}', '{f.dataType.simpleString()}')"
+        for t in SOURCE_TABLES
+        for f in DECLARED[t].fields
+    )
+    found = "\nUNION ALL ".join(
+        f"SELECT '{TABLE_LABELS[t]}' AS table_name, column_name, column_type FROM (DESCRIBE {t})" for t in SOURCE_TABLES
+    )
+    return f"""
+WITH declared(table_name, column_name, expected_type) AS (VALUES
+{declared}),
+found AS (SELECT table_name, column_name,
+                 CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+                                  WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'DATE' THEN 'date'
+                                  WHEN 'BOOLEAN' THEN 'boolean' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                                  WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END AS found_type
+          FROM ({found}))
+SELECT coalesce(d.table_name, f.table_name) AS table_name, coalesce(d.column_name, f.column_name) AS column_name,
+       d.expected_type, f.found_type,
+       CASE WHEN f.found_type IS NULL THEN 'missing' WHEN d.expected_type IS NULL THEN 'extra'
+            WHEN d.expected_type = f.found_type THEN 'ok' ELSE 'mismatch' END AS status
+FROM declared d FULL OUTER JOIN found f ON d.table_name = f.table_name AND d.column_name = f.column_name"""
+
+
+SOURCE_SCHEMA_CHECK_SQL = _schema_check_sql()
