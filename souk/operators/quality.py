@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from souk.functions import normalize_text
 from souk.operators.cleaning import survivor_struct
 from souk.operators.star import STAR_CTES_SQL
+from souk.sources.schemas import BUSINESS_KEYS, DECLARED, TABLE_LABELS
 
 
 def cleaning_counts(label: str, raw: DataFrame, clean: DataFrame) -> DataFrame:
@@ -58,6 +59,21 @@ def duplicate_key_report(label: str, raw: DataFrame, keys: Sequence[str], nullab
     ).select(F.lit(label).alias("table_name"), "repeated_keys", "conflicting_keys", "surplus_rows")
 
 
+# JSON text of a raw row keeps NULL fields.
+JSON_OPTIONS = {"ignoreNullFields": "false"}
+
+
+def _json_value(df: DataFrame, col: str):
+    """A raw value for the JSON text; timestamps as 'yyyy-MM-dd HH:mm:ss', with
+    microseconds only when the time has a fraction of a second."""
+    dtype = df.schema[col].dataType.simpleString()
+    if not dtype.startswith("timestamp"):
+        return F.col(col)
+    whole = F.date_format(col, "SSSSSS") == F.lit("000000")
+    text = F.when(whole, F.date_format(col, "yyyy-MM-dd HH:mm:ss")).otherwise(F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return text.alias(col)
+
+
 def rejected_rows(
     label: str,
     raw: DataFrame,
@@ -94,7 +110,7 @@ def rejected_rows(
         F.lit(label).alias("table_name"),
         reason.alias("reason"),
         key_text.alias("business_key"),
-        F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("raw_row"),
+        F.to_json(F.struct(*[_json_value(raw, c) for c in cols]), JSON_OPTIONS).alias("raw_row"),
     )
     return flagged.where(F.col("reason").isNotNull())
 
@@ -250,3 +266,30 @@ DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(
         _duplicate_sql("OrderItems", "order_items", "order_id, order_item_id", "order_id IS NOT NULL"),
     ]
 )
+
+
+def _quarantine_sql(table: str, required: list[str], check: str | None) -> str:
+    label, keys = TABLE_LABELS[table], list(BUSINESS_KEYS[table])
+    cols = [f.name for f in DECLARED[table].fields]
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in cols if c not in keys)
+    has_keys = " AND ".join(f"{k} IS NOT NULL" for k in required)
+    key_text = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys)
+    raw = ", ".join(f"'{c}', {c}" for c in cols)
+    fails = f"NOT coalesce({check} > 0, false)" if check else "false"
+    return f"""
+SELECT '{label}' AS table_name,
+       CASE WHEN NOT ({has_keys}) THEN 'null_key' WHEN rn > 1 THEN 'duplicate' ELSE 'non_positive' END AS reason,
+       {key_text} AS business_key, CAST(json_object({raw}) AS VARCHAR) AS raw_row
+FROM (SELECT *, CASE WHEN {has_keys} THEN row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {order}) END AS rn
+      FROM {table})
+WHERE NOT ({has_keys}) OR rn > 1 OR {fails}"""
+
+
+SILVER_REJECTS_QUARANTINE_SQL = " UNION ALL ".join(
+    [
+        _quarantine_sql("customers", ["customer_id"], None),
+        _quarantine_sql("products", ["product_id"], "product_weight_g"),
+        _quarantine_sql("shop_orders", ["order_id"], None),
+        _quarantine_sql("order_items", ["order_id", "product_id"], "price"),
+    ]
+)

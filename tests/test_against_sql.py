@@ -47,6 +47,7 @@ CASES = {
     "streaming_order_status_upsert": (jobs.streaming_order_status_upsert, changes.INCREMENTAL_ORDER_UPSERT_SQL),
     "streaming_revenue_trends": (jobs.streaming_revenue_trends, kpis.REVENUE_TRENDS_SQL),
     "seller_monthly_scorecard": (jobs.seller_monthly_scorecard, reports.SELLER_MONTHLY_SCORECARD_SQL),
+    "silver_rejects_quarantine": (jobs.silver_rejects_quarantine, quality.SILVER_REJECTS_QUARANTINE_SQL),
     "source_schema_check": (jobs.source_schema_check, jobs.SOURCE_SCHEMA_CHECK_SQL),
     "product_copurchase_components": (jobs.product_copurchase_components, graph.COPURCHASE_COMPONENTS_SQL),
     "order_cancellation_rate_by_month": (jobs.order_cancellation_rate_by_month, changes.CANCELLATION_RATE_BY_MONTH_SQL),
