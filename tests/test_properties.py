@@ -119,3 +119,13 @@ def test_hot_key_dedup_keeps_one_row(spark):
     df = spark.createDataFrame(rows, "key string, a int, b double").repartition(12)
     got = {r.key: (r.a, r.b) for r in keep_first_per_key(df, ["key"]).collect()}
     assert got["hot"] == (0, 0.0) and len(got) == 6001
+
+
+def test_one_scan_per_source_in_a_kpi(spark):
+    from souk.operators import kpis
+    from souk.plans.inputs import sales
+
+    for build in (kpis.kpi_delivery_delays, kpis.kpi_customer_retention):
+        plan = _plan(build(sales(spark, SF01)))
+        for table in ("order_items", "shop_orders", "customers", "products"):
+            assert plan.count(f"{table}.parquet") == 1, table
