@@ -24,7 +24,7 @@ from souk.operators import silver as S
 from souk.operators.star import STAR_CTES_SQL, fact_preview, sales_lines
 from souk.operators.star import dim_date as build_dim_date
 from souk.operators.star import fact_sales as build_fact
-from souk.plans import refresh
+from souk.plans import refresh, upserts
 from souk.plans.inputs import bronze, sales, silver, star, work_root
 from souk.streaming import feeds as streams
 from souk.sources.files import is_complete_table
@@ -508,17 +508,16 @@ def upsert_order_changes(spark: SparkSession, orders_path: str, changes: DataFra
     """Merge a batch of changes into the stored orders table at ``orders_path``.
 
     The stored table keeps its change bookkeeping columns, so later batches apply only
-    newer changes; the overwrite stages its rows first because it reads its own table.
+    newer changes; only the purchase months of the touched orders are rewritten.
     """
-    merged = H.merge_changes(read_table(spark, orders_path), changes)
-    overwrite_table(merged, orders_path)
-    return read_table(spark, orders_path).select(*H.ORDER_COLUMNS)
+    upserts.apply_changes(spark, orders_path, changes)
+    return upserts.read_orders(spark, orders_path)
 
 
 def incremental_order_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store silver orders, then merge the change feed into them as one batch."""
     path = f"{work_root(spark, root)}/silver_orders"
-    overwrite_table(H.with_tracking(clean_orders(spark, source_dir)), path)
+    upserts.store_upsert_target(clean_orders(spark, source_dir), path)
     return upsert_order_changes(spark, path, _changes(spark, source_dir))
 
 
@@ -669,10 +668,10 @@ def streaming_order_status_upsert(spark: SparkSession, source_dir: str, root: st
     base = work_root(spark, root)
     path = f"{base}/silver_orders"
     if not is_complete_table(spark, path):
-        overwrite_table(H.with_tracking(clean_orders(spark, source_dir)), path)
+        upserts.store_upsert_target(clean_orders(spark, source_dir), path)
     feed = _feed(spark, source_dir, "order_status_changes", files_per_batch)
     streams.run(lambda: streams.upsert_changes_stream(feed, path, f"{base}/_checkpoints/order_status_upsert"))
-    return read_table(spark, path).select(*H.ORDER_COLUMNS)
+    return upserts.read_orders(spark, path)
 
 
 def streaming_revenue_trends(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from souk.operators import changes as H
+from souk.plans.upserts import apply_changes
 from souk.operators.cleaning import drop_null_keys, survivor_struct
 from souk.sources import files
 from souk.sources.schemas import DECLARED
@@ -105,13 +105,12 @@ def upsert_changes_stream(feed: DataFrame, orders_path: str, checkpoint: str) ->
 
     The merge (:func:`souk.operators.changes.merge_changes`) is order-independent and
     idempotent, so micro-batch sizes, arrival order and a replayed batch after a
-    restart all give the same stored table.
+    restart all give the same stored table. Each batch rewrites only the purchase
+    months of the orders it touches (:mod:`souk.plans.upserts`).
     """
-    spark = feed.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = H.merge_changes(read_table(spark, orders_path), batch)
-        overwrite_table(merged, orders_path)
+        apply_changes(batch.sparkSession, orders_path, batch)
 
     return (
         feed.writeStream.foreachBatch(merge)
