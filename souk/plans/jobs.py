@@ -212,10 +212,12 @@ def fact_sales_preview(spark: SparkSession, source_dir: str, n: int = 10) -> Dat
 def store_kpi(spark: SparkSession, df: DataFrame, name: str, root: str | None) -> DataFrame:
     """Overwrite the stored KPI table ``name`` and return the KPI rows in their order.
 
-    The small KPI result is cached for the write and the caller, so it is computed once.
+    The KPI is checkpointed to the shared folder first, so the write and the caller read
+    the same computed rows (order kept) without recomputing them or pinning memory.
     """
-    df = df.persist()
-    overwrite_table(df, f"{work_root(spark, root)}/{name}")
+    base = work_root(spark, root)
+    df = df.checkpoint(eager=True)
+    overwrite_table(df, f"{base}/{name}")
     return df
 
 

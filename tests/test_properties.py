@@ -89,11 +89,11 @@ def test_kpi_plans_stay_in_the_jvm(spark):
 
 
 def test_filters_and_columns_reach_the_scan(spark):
-    plan = jobs.delivery_days_distribution(spark, SF01)._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(jobs.delivery_days_distribution(spark, SF01))
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
-    kpi = jobs.kpi_delivery_delays(spark, SF01)
-    scans = [line for line in _plan(kpi).splitlines() if "order_items.parquet" in line]
-    assert scans and all("shipping_limit_date" in line for line in scans)
+    variants = _plan(jobs.city_spelling_variants(spark, SF01))
+    assert "ReadSchema: struct<customer_city:string>" in variants
+    assert "PushedFilters: [IsNotNull(customer_city)]" in variants
 
 
 def test_successor_matches_lead_and_splits_a_hot_group(spark):
