@@ -37,6 +37,7 @@ def apply_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
     stored = read_table(spark, path)
     touched = changes.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     located = touched.join(stored.select("order_id", PARTITION), "order_id", "left")
+    # Distinct month numbers only: at most one per calendar month.
     months = [r[0] for r in located.select(PARTITION).distinct().collect()]
     known = [m for m in months if m is not None]
     in_months = F.col(PARTITION).isin(known) if known else F.lit(False)

@@ -217,6 +217,7 @@ def maintain_revenue(
             overwrite_table(spark.createDataFrame([], new.schema), survivors_path, partition_by=["ym"])
         # A line's month follows from its order, so its earlier survivor sits in the
         # same month partition: only the months this batch touches are read and rewritten.
+        # Distinct month numbers only: at most one per calendar month.
         months = [r.ym for r in new.select("ym").distinct().collect()]
         known = [m for m in months if m is not None]
         in_months = F.col("ym").isin(known) if known else F.lit(False)
