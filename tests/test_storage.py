@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk.plans import jobs, refresh
+from souk.plans.inputs import star
 from souk.sources import files
 from souk.sources.schemas import CUSTOMERS, ORDER_ITEMS
 from souk.sources.tables import SchemaMismatch, overwrite_table, read_csv_source, read_table, write_csv
@@ -134,3 +135,11 @@ def test_dimensions_and_fact_are_stored_together(spark, scratch):
     assert fact.join(dims, ["customer_key", "customer_id"], "left_anti").count() == 0
     kpi = jobs.kpi_revenue_trends(spark, SF001, root=scratch)
     assert read_table(spark, f"{scratch}/revenue_trends").count() == kpi.count()
+
+
+def test_partitioned_fact_reads_back_as_the_fact(spark, scratch):
+    counts = jobs.fact_sales_partitioned_write(spark, SF001, root=scratch)
+    stored = read_table(spark, f"{scratch}/fact_sales_by_month").drop("purchase_year", "purchase_month")
+    fact = star(spark, SF001).fact
+    assert counts.agg(F.sum("rows")).first()[0] == fact.count()
+    assert stored.select(*fact.columns).exceptAll(fact).count() == 0

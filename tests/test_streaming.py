@@ -70,3 +70,11 @@ def test_revenue_stream_with_a_later_cheaper_copy(spark, source, scratch):
     con.execute("DROP VIEW order_items")
     con.execute(f"CREATE VIEW order_items AS SELECT * FROM read_parquet('{source}/order_items.parquet/*.parquet')")
     assert_same_rows(got.collect(), con.execute(kpis.REVENUE_TRENDS_SQL).fetchall(), ordered=True)
+
+
+def test_change_landing_with_a_bounded_dedup_horizon(spark, source, scratch):
+    _to_folder(source, "order_status_changes", 3)
+    feed = feeds.read_feed(spark, f"{source}/order_status_changes.parquet", "order_status_changes", 1)
+    table = f"{scratch}/landed"
+    feeds.run(lambda: feeds.land_distinct_changes(feed, table, f"{scratch}/ck", dedup_horizon="3650 days"))
+    assert_same_rows(spark.read.parquet(table).collect(), duck(SF01).execute(feeds.DISTINCT_CHANGES_SQL).fetchall())
