@@ -181,27 +181,35 @@ def predict_days(model: PipelineModel, orders: DataFrame, blend: float = 0.5) ->
     return model.transform(orders).select("order_id", prediction.alias("predicted_days"))
 
 
-def monthly_revenue_forecast(fact: DataFrame, horizon: int = 6, min_share_of_median: float = 0.01) -> DataFrame:
-    """Forecast revenue for the ``horizon`` months after the series ends.
+def monthly_series(fact: DataFrame, min_share_of_median: float = 0.25) -> DataFrame:
+    """Price-plus-freight revenue per purchase month index (year * 12 + month - 1).
 
-    The series is price-plus-freight revenue per purchase month. Months whose line count
-    is below ``min_share_of_median`` of the median month are stray timestamps, not
-    trading months, and are left out. A linear trend plus a month-of-year effect is
-    fitted with Spark ML on the monthly series (one row per month).
+    Months whose line count is below ``min_share_of_median`` of the median month are
+    not complete trading months (stray timestamps, a partial first or last month) and
+    are left out. Checkpointed: one row per month.
     """
+    shared_folder(fact.sparkSession)
     ym = (F.year(TS) * F.lit(12) + F.month(TS) - F.lit(1)).alias("ym")
     monthly = (
         fact.where(F.col(TS).isNotNull())
         .groupBy(ym)
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("total_sales").cast("decimal(18,4)")).cast("double").alias("revenue"))
+        .checkpoint(eager=True)
     )
-    # One row per month: checkpointed so the scalars below do not recompute the fact.
-    shared_folder(fact.sparkSession)
-    monthly = monthly.checkpoint(eager=True)
     median_lines = monthly.select(F.percentile("lines", 0.5)).scalar()
-    series = monthly.where(F.col("lines") >= median_lines * F.lit(min_share_of_median)).where(F.col("revenue").isNotNull())
-    first_ym = series.select(F.min("ym")).scalar()
+    return monthly.where(F.col("lines") >= median_lines * F.lit(min_share_of_median)).where(F.col("revenue").isNotNull())
+
+
+def forecast_series(series: DataFrame, horizon: int = 6, holdout: int = 0, seasonal: bool = False) -> DataFrame:
+    """Fit a linear trend (Spark ML), with a month-of-year effect when ``seasonal``, on
+    ``series`` (ym, revenue) and forecast ``horizon`` months after its end. With
+    ``holdout`` the last ``holdout`` months are left out of the fit and forecast
+    instead, for back-testing. With under three years of months, the eleven seasonal
+    terms fit noise, so the trend alone is the default."""
     last_ym = series.select(F.max("ym")).scalar()
+    train = series.where(F.col("ym") <= last_ym - F.lit(holdout)) if holdout else series
+    first_ym = train.select(F.min("ym")).scalar()
+    end_ym = train.select(F.max("ym")).scalar()
 
     def shape(df: DataFrame) -> DataFrame:
         return df.select(
@@ -212,13 +220,21 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = 6, min_share_of_med
         )
 
     encoder = OneHotEncoder(inputCols=["moy"], outputCols=["moy_vec"], dropLast=True, handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["t", "moy_vec"], outputCol="features")
+    assembler = VectorAssembler(inputCols=["t", "moy_vec"] if seasonal else ["t"], outputCol="features")
     lr = LinearRegression(labelCol="revenue", featuresCol="features", regParam=0.0)
-    model = Pipeline(stages=[encoder, assembler, lr]).fit(shape(series))
-    future = fact.sparkSession.range(1, horizon + 1).select((F.col("id") + last_ym).alias("ym"))
+    model = Pipeline(stages=[encoder, assembler, lr]).fit(shape(train))
+    steps = holdout or horizon
+    future = series.sparkSession.range(1, steps + 1).select((F.col("id") + end_ym).alias("ym"))
     predicted = model.transform(shape(future))
     return predicted.select(
         F.floor(F.col("ym") / 12).cast("int").alias("year"),
         (F.col("ym") % 12 + 1).cast("int").alias("month"),
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_revenue"),
     )
+
+
+def monthly_revenue_forecast(
+    fact: DataFrame, horizon: int = 6, min_share_of_median: float = 0.25, seasonal: bool = False
+) -> DataFrame:
+    """Forecast revenue for the ``horizon`` months after the last complete month."""
+    return forecast_series(monthly_series(fact, min_share_of_median), horizon, seasonal=seasonal)

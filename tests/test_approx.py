@@ -67,3 +67,16 @@ def test_forecast_covers_the_months_after_the_data(spark):
     assert all(r.forecast_revenue is not None and r.forecast_revenue >= 0 for r in fc)
     months = [r.year * 12 + r.month for r in fc]
     assert months == list(range(months[0], months[0] + 6))
+
+
+def test_forecast_beats_repeating_the_last_month_on_held_out_months(spark):
+    from souk.operators import learning as L
+
+    series = L.monthly_series(sales(spark, SF01))
+    actual = {r.ym: r.revenue for r in series.collect()}
+    last = max(actual)
+    held = {r.year * 12 + r.month - 1: r.forecast_revenue for r in L.forecast_series(series, holdout=6).collect()}
+    assert sorted(held) == list(range(last - 5, last + 1))
+    model = sum(abs(held[m] - actual[m]) for m in held)
+    naive = sum(abs(actual[last - 6] - actual[m]) for m in held)
+    assert model < naive
