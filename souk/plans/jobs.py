@@ -152,8 +152,16 @@ def invalid_orders(spark: SparkSession, source_dir: str, ingested_at: datetime |
     return S.invalid_orders(clean_orders(spark, source_dir, ingested_at))
 
 
-def data_quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows in, kept and rejected by each of the four silver cleaning jobs."""
+def data_quality_metrics(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rows in, kept and rejected by each of the four silver cleaning jobs, stored as
+    one metrics table of four rows."""
+    path = f"{work_root(spark, root)}/data_quality_metrics"
+    overwrite_table(quality_counts(spark, source_dir), path)
+    return read_table(spark, path)
+
+
+def quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four cleaning-count rows, lazily."""
     s = silver(spark, source_dir)
     raw = {t: read_source(spark, source_dir, t) for t in SOURCE_TABLES}
     return Q.data_quality_metrics(
@@ -269,8 +277,16 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def silver_rejects_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw row the silver jobs drop, with the first rule it failed."""
+def silver_rejects_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every raw row the silver jobs drop, with the first rule it failed, stored as the
+    quarantine table."""
+    path = f"{work_root(spark, root)}/silver_rejects"
+    overwrite_table(rejected_raw_rows(spark, source_dir), path)
+    return read_table(spark, path)
+
+
+def rejected_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw row the silver jobs drop, with the first rule it failed, lazily."""
     rules = {
         "customers": (("customer_id",), None),
         "products": (("product_id",), "product_weight_g"),
