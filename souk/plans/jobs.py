@@ -702,18 +702,18 @@ def streaming_revenue_trends(spark: SparkSession, source_dir: str, root: str | N
     overwrite_table(order_months, f"{base}/order_months")
     overwrite_table(s.products.select("product_id"), f"{base}/product_ids")
     feed = _feed(spark, source_dir, "order_items", files_per_batch)
-    deltas = f"{base}/revenue_deltas"
+    states = f"{base}/revenue_states"
     streams.run(
         lambda: streams.maintain_revenue(
             feed,
             f"{base}/order_months",
             f"{base}/product_ids",
             f"{base}/line_survivors",
-            deltas,
+            states,
             f"{base}/_checkpoints/revenue_trends",
         )
     )
-    return streams.revenue_from_deltas(spark, deltas)
+    return streams.revenue_from_state(spark, states)
 
 
 # Expected-result SQL (DuckDB) for the stored-output jobs over the raw tables.

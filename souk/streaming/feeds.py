@@ -181,17 +181,18 @@ def maintain_revenue(
     order_months_path: str,
     products_path: str,
     survivors_path: str,
-    deltas_path: str,
+    states_path: str,
     checkpoint: str,
 ) -> StreamingQuery:
     """Keep monthly revenue current as order lines arrive.
 
     Each micro-batch brings the lines whose survivor changed. Their previous survivors
-    are looked up in the stored survivor table, and the batch's effect on each month
-    (new contributions minus old ones) is stored as a small delta table of its own,
-    ``deltas_path/batch=<id>``. Only then are the survivors replaced. A batch replayed
-    after a stop finds its delta already committed and only redoes the idempotent
-    survivor replacement, so no change is lost or counted twice. The survivor table is
+    are looked up in the stored survivor table; the batch's effect on each month (new
+    contributions minus old ones) is added to the previous per-month sums, and the
+    result is committed as the batch's own small snapshot, ``states_path/batch=<id>``
+    (one row per month). Only then are the survivors replaced. A batch replayed after a
+    stop finds its snapshot already committed and only redoes the idempotent survivor
+    replacement, so no change is lost or counted twice. The survivor table is
     partitioned by purchase month, and a batch reads and rewrites only the months its
     lines belong to (new lines mostly belong to recent months).
 
@@ -224,11 +225,13 @@ def maintain_revenue(
         if None in months:
             in_months = in_months | F.col("ym").isNull()
         stored = read_table(spark, survivors_path, schema=new.schema).where(in_months).select(*new.columns)
-        delta_path = f"{deltas_path.rstrip('/')}/batch={batch_id:012d}"
-        if not files.is_complete_table(spark, delta_path):
+        snapshot = f"{states_path.rstrip('/')}/batch={batch_id:012d}"
+        if not files.is_complete_table(spark, snapshot):
             old = stored.join(keys, _same_line(), "left_semi").select(*new.columns)
             signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
-            overwrite_table(_month_sums(revenue_contributions(signed.drop("ym"), order_months, products)), delta_path)
+            delta = revenue_contributions(signed.drop("ym"), order_months, products)
+            previous = latest_state(spark, states_path, before=batch_id)
+            overwrite_table(_month_sums(previous.unionByName(delta)).where(F.col("lines") > 0), snapshot)
         kept = stored.join(keys, _same_line(), "left_anti").select(*new.columns)
         replace_partitions(kept.unionByName(new), survivors_path, ["ym"])
 
@@ -242,18 +245,27 @@ def maintain_revenue(
     )
 
 
-def revenue_from_deltas(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """Monthly revenue from all committed batch deltas: months with lines, in time order,
-    revenue NULL where none of a month's lines had a value."""
-    root = deltas_path.rstrip("/")
-    committed = [f"{root}/{n}" for n in files.list_names(spark, root) if files.is_complete_table(spark, f"{root}/{n}")]
-    if committed:
-        deltas = spark.read.parquet(*committed).select("year", "month", "lines", "valued_lines", "revenue")
-    else:
-        deltas = spark.createDataFrame([], _REVENUE_STATE)
-    sums = _month_sums(deltas).where(F.col("lines") > 0)
+def latest_state(spark: SparkSession, states_path: str, before: int | None = None) -> DataFrame:
+    """The newest committed per-month snapshot (of a batch before ``before``), or none."""
+    root = states_path.rstrip("/")
+    committed = [
+        n
+        for n in files.list_names(spark, root)
+        if n.startswith("batch=")
+        and (before is None or int(n.removeprefix("batch=")) < before)
+        and files.is_complete_table(spark, f"{root}/{n}")
+    ]
+    if not committed:
+        return spark.createDataFrame([], _REVENUE_STATE)
+    return spark.read.schema(_REVENUE_STATE).parquet(f"{root}/{max(committed)}")
+
+
+def revenue_from_state(spark: SparkSession, states_path: str) -> DataFrame:
+    """Monthly revenue from the newest committed snapshot: months with lines, in time
+    order, revenue NULL where none of a month's lines had a value."""
+    state = latest_state(spark, states_path)
     revenue = F.when(F.col("valued_lines") > 0, F.col("revenue").cast("double"))
-    return sums.select("year", "month", revenue.alias("revenue")).orderBy(
+    return state.select("year", "month", revenue.alias("revenue")).orderBy(
         F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()
     )
 

@@ -78,3 +78,17 @@ def test_change_landing_with_a_bounded_dedup_horizon(spark, source, scratch):
     table = f"{scratch}/landed"
     feeds.run(lambda: feeds.land_distinct_changes(feed, table, f"{scratch}/ck", dedup_horizon="3650 days"))
     assert_same_rows(spark.read.parquet(table).collect(), duck(SF01).execute(feeds.DISTINCT_CHANGES_SQL).fetchall())
+
+
+def test_revenue_stream_restarts_without_loss(spark, source, scratch):
+    _to_folder(source, "order_items", 4)
+    held = f"{scratch}/held"
+    os.makedirs(held)
+    for name in ("part-002.parquet", "part-003.parquet"):
+        os.rename(f"{source}/order_items.parquet/{name}", f"{held}/{name}")
+    root = f"{scratch}/out"
+    jobs.streaming_revenue_trends(spark, source, root=root, files_per_batch=1)
+    for name in ("part-002.parquet", "part-003.parquet"):
+        os.rename(f"{held}/{name}", f"{source}/order_items.parquet/{name}")
+    got = jobs.streaming_revenue_trends(spark, source, root=root, files_per_batch=1)
+    assert_same_rows(got.collect(), duck(SF01).execute(kpis.REVENUE_TRENDS_SQL).fetchall(), ordered=True)
