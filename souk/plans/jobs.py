@@ -217,21 +217,28 @@ def fact_sales_preview(spark: SparkSession, source_dir: str, n: int = 10) -> Dat
 # ---------------------------------------------------------------- KPIs
 
 
-def store_kpi(spark: SparkSession, df: DataFrame, name: str, root: str | None) -> DataFrame:
+def store_kpi(spark: SparkSession, df: DataFrame, name: str, root: str | None, order_by: list | None = None) -> DataFrame:
     """Overwrite the stored KPI table ``name`` and return the KPI rows in their order.
 
-    The KPI is checkpointed to the shared folder first, so the write and the caller read
-    the same computed rows (order kept) without recomputing them or pinning memory.
+    When the row order can be rebuilt from the stored columns (``order_by``; an empty
+    list for unordered results) the KPI is computed once by the write and read back.
+    Otherwise (a tie-break on a column that is not stored) it is checkpointed to the
+    shared folder first, so the write and the caller share one computed, ordered result.
     """
-    base = work_root(spark, root)
-    df = df.checkpoint(eager=True)
-    overwrite_table(df, f"{base}/{name}")
-    return df
+    path = f"{work_root(spark, root)}/{name}"
+    if order_by is None:
+        df = df.checkpoint(eager=True)
+        overwrite_table(df, path)
+        return df
+    overwrite_table(df, path)
+    stored = read_table(spark, path)
+    return stored.orderBy(*order_by) if order_by else stored
 
 
 def kpi_revenue_trends(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Monthly revenue (price plus freight) in time order; stored as revenue_trends."""
-    return store_kpi(spark, K.kpi_revenue_trends(sales(spark, source_dir)), "revenue_trends", root)
+    in_time = [F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()]
+    return store_kpi(spark, K.kpi_revenue_trends(sales(spark, source_dir)), "revenue_trends", root, in_time)
 
 
 def entry_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,17 +255,17 @@ def kpi_top_products(spark: SparkSession, source_dir: str, n: int | None = None,
 
 def kpi_customer_retention(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Share of fact customers with more than one distinct order; stored as customer_retention."""
-    return store_kpi(spark, K.kpi_customer_retention(sales(spark, source_dir)), "customer_retention", root)
+    return store_kpi(spark, K.kpi_customer_retention(sales(spark, source_dir)), "customer_retention", root, [])
 
 
 def kpi_delivery_delays(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Lateness of fact lines against the estimated delivery date; stored as delivery_delays."""
-    return store_kpi(spark, K.kpi_delivery_delays(sales(spark, source_dir)), "delivery_delays", root)
+    return store_kpi(spark, K.kpi_delivery_delays(sales(spark, source_dir)), "delivery_delays", root, [])
 
 
 def kpi_order_status(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Distinct orders per status and their share of all fact orders; stored as order_status."""
-    return store_kpi(spark, K.kpi_order_status(sales(spark, source_dir)), "order_status", root)
+    return store_kpi(spark, K.kpi_order_status(sales(spark, source_dir)), "order_status", root, [])
 
 
 # ---------------------------------------------------------------- quality reports
