@@ -80,3 +80,9 @@ def test_forecast_beats_repeating_the_last_month_on_held_out_months(spark):
     model = sum(abs(held[m] - actual[m]) for m in held)
     naive = sum(abs(actual[last - 6] - actual[m]) for m in held)
     assert model < naive
+
+
+def test_distinct_estimates_repeat_exactly(spark):
+    first = {tuple(r) for r in jobs.approx_distinct_customers_by_month(spark, SF01).collect()}
+    again = {tuple(r) for r in jobs.approx_distinct_customers_by_month(spark, SF01).collect()}
+    assert first == again

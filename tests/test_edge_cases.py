@@ -119,3 +119,10 @@ def test_equal_revenue_ties_follow_product_key(spark, tmp_path_factory):
 def test_raw_category_labels_on_request(spark, odd):
     raw = S.silver_products(spark.read.parquet(f"{odd}/products.parquet").withColumn("ingestion_time", F.current_timestamp()), normalize_category=False)
     assert sorted(r.product_category_name for r in raw.collect()) == [" toys ", "Toys", "books"]
+
+
+def test_bronze_keeps_every_row_and_extra_columns_in_order(spark, odd, tmp_path):
+    landed = jobs.bronze_customers(spark, odd, root=str(tmp_path))
+    assert landed.columns == [*WITH_EXTRA.fieldNames(), "ingestion_time"]
+    assert landed.count() == 2
+    assert landed.select("ingestion_time").distinct().count() == 1
