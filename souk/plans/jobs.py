@@ -104,7 +104,12 @@ def record_cleaning(spark: SparkSession, path: str, label: str, total: int, clea
 
 
 def store_silver(
-    spark: SparkSession, source_dir: str, table: str, root: str | None = None, ingested_at: datetime | None = None
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    root: str | None = None,
+    ingested_at: datetime | None = None,
+    clean_fn=None,
 ) -> DataFrame:
     """Clean one raw table, overwrite its stored silver table and record its counts.
 
@@ -113,7 +118,8 @@ def store_silver(
     Returns the stored silver table.
     """
     base = work_root(spark, root)
-    name, clean_fn = _SILVER[table]
+    name, default_clean = _SILVER[table]
+    clean_fn = clean_fn or default_clean
     seen, kept = Observation(f"{name}_in"), Observation(f"{name}_out")
     raw = bronze(spark, source_dir, table, ingested_at).observe(seen, F.count(F.lit(1)).alias("rows"))
     clean = clean_fn(raw).observe(kept, F.count(F.lit(1)).alias("rows"))
@@ -127,9 +133,18 @@ def silver_customers(spark: SparkSession, source_dir: str, ingested_at: datetime
     return store_silver(spark, source_dir, "customers", root, ingested_at)
 
 
-def silver_products(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None, root: str | None = None) -> DataFrame:
-    """Cleaned products: one per product_id, positive weight, category normalised; stored."""
-    return store_silver(spark, source_dir, "products", root, ingested_at)
+def silver_products(
+    spark: SparkSession,
+    source_dir: str,
+    ingested_at: datetime | None = None,
+    root: str | None = None,
+    normalize_category: bool = True,
+) -> DataFrame:
+    """Cleaned products: one per product_id, positive weight, category normalised
+    (raw with ``normalize_category=False``); stored."""
+    return store_silver(
+        spark, source_dir, "products", root, ingested_at, lambda raw: S.silver_products(raw, normalize_category)
+    )
 
 
 def clean_orders(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:

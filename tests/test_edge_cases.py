@@ -126,3 +126,8 @@ def test_bronze_keeps_every_row_and_extra_columns_in_order(spark, odd, tmp_path)
     assert landed.columns == [*WITH_EXTRA.fieldNames(), "ingestion_time"]
     assert landed.count() == 2
     assert landed.select("ingestion_time").distinct().count() == 1
+
+
+def test_stored_silver_products_can_keep_raw_labels(spark, odd, tmp_path):
+    raw = jobs.silver_products(spark, odd, root=str(tmp_path), normalize_category=False)
+    assert sorted(r.product_category_name for r in raw.collect()) == [" toys ", "Toys", "books"]
