@@ -29,7 +29,7 @@ _CHUNK = 1 << 23
 _PLACE = np.uint64((1 << 24) - 1)
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` neighbouring values."""
     blocks = np.full((-(-len(values) // width), width), np.iinfo(np.uint64).max, np.uint64)
     blocks.ravel()[: len(values)] = values
@@ -48,7 +48,7 @@ def file_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     windows = Windows(data)
     pieces = windows.every(PIECE)
-    chosen = _smallest((pieces & ~_PLACE) | np.arange(len(pieces), dtype=np.uint64), LENGTH - PIECE + 1) & _PLACE
+    chosen = smallest((pieces & ~_PLACE) | np.arange(len(pieces), dtype=np.uint64), LENGTH - PIECE + 1) & _PLACE
     crossing = np.zeros(len(data) + 1, np.int64)
     np.add.at(crossing, np.maximum(offsets[1:] - LENGTH + 1, offsets[:-1]), 1)
     np.add.at(crossing, offsets[1:], -1)

@@ -20,7 +20,7 @@ from souk.llm.groups import whole_groups
 from souk.llm.tokens import Words, mix, raw_texts, slices
 
 SHINGLE = 5
-BANDS, BAND_ROWS = 32, 8  # a pair at 0.85 is missed once in 26,000
+BANDS, BAND_ROWS = 32, 8  # misses a pair at 0.85 once in 26,000, at 0.8 once in 360
 MARGIN = 0.11  # five standard deviations of a signature's estimate at 0.85
 BLOCK_DOCS = 2048
 
