@@ -129,10 +129,13 @@ def ablation(ledger: DataFrame, policy: str = DEFAULT_POLICY) -> DataFrame:
 def keep_good(docs: DataFrame, policy: str = DEFAULT_POLICY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text passes ``policy``.
 
-    The verdict is computed beside each row, so repeated or NULL keys need no join.
+    The verdict is computed beside each row, so repeated or NULL keys need no join. Rejected
+    rows go by exploding a NULL array: a filter would be pushed down, below the measurements,
+    and repeat their work for every word.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(text).alias("_text"))
-    return quality_ledger(row, key="_row", text="_text").where(passes(policy)).select("_row.*")
+    kept = F.explode(F.when(passes(policy), F.array(F.lit(True))))
+    return quality_ledger(row, key="_row", text="_text").select("_row", kept).select("_row.*")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
