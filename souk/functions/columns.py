@@ -6,12 +6,19 @@ distributed sum adds its doubles; results go back to ``double``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,4)"
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """``value`` as a timestamp without time zone, whatever zone the machine is in."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

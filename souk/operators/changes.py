@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import days_between
+from souk.functions.columns import wall_time
 from souk.operators.keys import with_successor
 from souk.operators.silver import SILVER_CTES_SQL
 
@@ -64,7 +65,7 @@ def state_as_of(changes: DataFrame, as_of: dt.datetime = dt.datetime(2018, 6, 30
     aggregation combines map-side, so no dedup pass or window is needed.
     """
     latest = (
-        changes.where(F.col("order_id").isNotNull() & (F.col("status_at") <= F.lit(as_of)))
+        changes.where(F.col("order_id").isNotNull() & (F.col("status_at") <= wall_time(as_of)))
         .groupBy("order_id")
         .agg(F.max(F.struct("status_at", "change_id", "order_status")).alias("_w"))
     )

@@ -15,10 +15,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import days_between
+from souk.functions.columns import wall_time
 from souk.session import shared_folder
 
 TS = "order_purchase_timestamp"
@@ -64,7 +65,7 @@ def order_features(orders: DataFrame, fact: DataFrame) -> DataFrame:
         "items_freight",
         F.col("sellers").cast("double").alias("sellers"),
         F.coalesce(F.col("customer_state"), F.lit("unknown")).alias("customer_state"),
-        F.coalesce(F.substring("zip", 1, 1).cast("double"), F.lit(-1.0)).alias("zip_region"),
+        F.coalesce(F.substring("zip", 1, 1).try_cast("double"), F.lit(-1.0)).alias("zip_region"),
         F.col("delivery_days").cast("double").alias("delivery_days"),
         (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date"))
         .cast("double")
@@ -74,8 +75,8 @@ def order_features(orders: DataFrame, fact: DataFrame) -> DataFrame:
 
 def split(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Training orders bought before 2018-07-01; test orders bought in 2018's second half."""
-    train = features.where(F.col(TS) < F.lit(TRAIN_END))
-    test = features.where((F.col(TS) >= F.lit(TRAIN_END)) & (F.col(TS) < F.lit(TEST_END)))
+    train = features.where(F.col(TS) < wall_time(TRAIN_END))
+    test = features.where((F.col(TS) >= wall_time(TRAIN_END)) & (F.col(TS) < wall_time(TEST_END)))
     return train, test
 
 
@@ -181,23 +182,27 @@ def predict_days(model: PipelineModel, orders: DataFrame, blend: float = 0.5) ->
     return model.transform(orders).select("order_id", prediction.alias("predicted_days"))
 
 
-def monthly_series(fact: DataFrame, min_share_of_median: float = 0.25) -> DataFrame:
+def monthly_series(fact: DataFrame) -> DataFrame:
     """Price-plus-freight revenue per purchase month index (year * 12 + month - 1).
 
-    Months whose line count is below ``min_share_of_median`` of the median month are
-    not complete trading months (stray timestamps, a partial first or last month) and
-    are left out. Checkpointed: one row per month.
+    The series is the trading period: the longest run of consecutive months with sales, so
+    stray timestamps far from it don't count, and every month within it does, however small.
+    Checkpointed: one row per month.
     """
     shared_folder(fact.sparkSession)
     ym = (F.year(TS) * F.lit(12) + F.month(TS) - F.lit(1)).alias("ym")
     monthly = (
         fact.where(F.col(TS).isNotNull())
         .groupBy(ym)
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("total_sales").cast("decimal(18,4)")).cast("double").alias("revenue"))
+        .agg(F.sum(F.col("total_sales").cast("decimal(18,4)")).cast("double").alias("revenue"))
         .checkpoint(eager=True)
     )
-    median_lines = monthly.select(F.percentile("lines", 0.5)).scalar()
-    return monthly.where(F.col("lines") >= median_lines * F.lit(min_share_of_median)).where(F.col("revenue").isNotNull())
+    # Consecutive months have the same difference between month index and position. The
+    # windows run over one row per month.
+    run = F.col("ym") - F.row_number().over(Window.orderBy("ym"))
+    runs = monthly.where(F.col("revenue").isNotNull()).withColumn("run", run).withColumn("months", F.count("*").over(Window.partitionBy("run")))
+    longest = F.max(F.struct("months", "run")).over(Window.partitionBy())
+    return runs.withColumn("longest", longest).where(F.col("longest.run") == F.col("run")).select("ym", "revenue")
 
 
 def forecast_series(series: DataFrame, horizon: int = 6, holdout: int = 0, seasonal: bool = False) -> DataFrame:
@@ -234,7 +239,7 @@ def forecast_series(series: DataFrame, horizon: int = 6, holdout: int = 0, seaso
 
 
 def monthly_revenue_forecast(
-    fact: DataFrame, horizon: int = 6, min_share_of_median: float = 0.25, seasonal: bool = False
+    fact: DataFrame, horizon: int = 6, seasonal: bool = False
 ) -> DataFrame:
-    """Forecast revenue for the ``horizon`` months after the last complete month."""
-    return forecast_series(monthly_series(fact, min_share_of_median), horizon, seasonal=seasonal)
+    """Forecast revenue for the ``horizon`` months after the trading period."""
+    return forecast_series(monthly_series(fact), horizon, seasonal=seasonal)

@@ -7,9 +7,9 @@ A table counts as stored only once Spark's write has committed, which leaves a
 
 from __future__ import annotations
 
+import time
 import uuid
 from datetime import datetime
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,22 +172,6 @@ def align_to_schema(df: DataFrame, old: T.StructType, widen: bool) -> DataFrame:
     return df.select(*cols, *[F.col(name) for name in added])
 
 
-def _path_key(spark: SparkSession, path: str) -> str:
-    fs, hpath = files._fs_and_path(spark, path)
-    return urlparse(fs.makeQualified(hpath).toString()).path.rstrip("/")
-
-
-def _reads_path(df: DataFrame, path: str) -> bool:
-    """Whether ``df`` reads files of the table at ``path``; when Spark cannot list the
-    plan's input files (micro-batch plans), the answer is yes, so the write is staged."""
-    target = _path_key(df.sparkSession, path)
-    try:
-        inputs = df.inputFiles()
-    except Exception:
-        return True
-    return any(urlparse(f).path.startswith(target + "/") for f in inputs)
-
-
 def _write(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None) -> None:
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
@@ -196,13 +180,23 @@ def _write(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None) -
 
 
 def _staging_prefix(path: str) -> str:
-    return path.rstrip("/") + "_staging-"
+    # Named by time, so that the newest copy sorts last.
+    return f"{path.rstrip('/')}_staging-{time.time_ns():020d}-"
+
+
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that the stored table at ``path`` is partitioned by."""
+    found: list[str] = []
+    while inner := [n for n in files.list_names(spark, path) if "=" in n and not n.startswith(("_", "."))]:
+        found.append(inner[0].split("=")[0])
+        path = f"{path}/{inner[0]}"
+    return found
 
 
 def recover_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Finish a replacement that stopped after its staged copy committed.
 
-    A self-reading overwrite first commits the new rows to a staging sibling. If the
+    An overwrite first commits the new rows to a staging sibling. If the
     process stopped while copying them into place, the table folder is incomplete and
     the staged copy is whole, so the copy is redone from it.
     """
@@ -213,7 +207,7 @@ def recover_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) ->
     for candidate in sorted(staged, reverse=True):
         staging = f"{parent}/{candidate}"
         if files.is_complete_table(spark, staging):
-            _write(spark.read.format(fmt).load(staging), path, fmt, None)
+            _write(spark.read.format(fmt).load(staging), path, fmt, _partition_columns(spark, staging))
             return
 
 
@@ -227,22 +221,19 @@ def overwrite_table(
     """Replace all rows of the stored table at ``path`` with ``df``; reruns never append.
 
     With ``widen`` the stored schema becomes the old columns followed by the new ones
-    (old columns missing from ``df`` are NULL). When ``df`` reads the table it replaces,
-    the rows are first committed to a staging sibling, so the table is never lost to a
-    failed or self-reading overwrite.
+    (old columns missing from ``df`` are NULL). The rows are first committed to a staging
+    sibling: a ``df`` that fails, or that reads the table it replaces, leaves the stored rows
+    as they are, and a copy that stops midway is finished by ``recover_table``.
     """
     spark = df.sparkSession
     recover_table(spark, path, fmt)
     old = stored_schema(spark, path, fmt)
     if old is not None and widen:
         df = align_to_schema(df, old, widen=True)
-    if _reads_path(df, path):
-        staging = f"{_staging_prefix(path)}{uuid.uuid4().hex[:12]}"
-        _write(df, staging, fmt, partition_by)
-        _write(spark.read.format(fmt).load(staging), path, fmt, partition_by)
-        files.remove_own(spark, staging)
-    else:
-        _write(df, path, fmt, partition_by)
+    staging = f"{_staging_prefix(path)}{uuid.uuid4().hex[:12]}"
+    _write(df, staging, fmt, partition_by)
+    _write(spark.read.format(fmt).schema(df.schema).load(staging).select(*df.columns), path, fmt, partition_by)
+    files.remove_own(spark, staging)
     return path
 
 
@@ -254,7 +245,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
     they replace.
     """
     spark = df.sparkSession
-    staging = f"{_staging_prefix(path)}{uuid.uuid4().hex[:12]}"
+    # Not named as staging of the table: it holds some partitions only.
+    staging = f"{path.rstrip('/')}_partitions-{uuid.uuid4().hex[:12]}"
     _write(df, staging, fmt, partition_by)
     staged = spark.read.format(fmt).load(staging).select(*df.columns)
     (

@@ -39,21 +39,13 @@ def _run(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- change landing
 
 
-def land_distinct_changes(feed: DataFrame, table_path: str, checkpoint: str, dedup_horizon: str | None = None) -> StreamingQuery:
+def land_distinct_changes(feed: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Append each change once to a Parquet table, whatever number of copies arrive.
 
-    By default every ``change_id`` seen is kept in the state store, so copies arriving
-    in any later batch or after a restart are dropped exactly. With ``dedup_horizon``
-    (for example ``"7 days"`` of arrival time) state older than the horizon is evicted,
-    which bounds the state when copies are known to arrive within it.
+    Every ``change_id`` seen is kept in the state store, so copies arriving in any later
+    batch or after a restart are dropped exactly.
     """
-    if dedup_horizon:
-        arrival = feed.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-        deduped = (
-            arrival.withWatermark("_arrived", dedup_horizon).dropDuplicatesWithinWatermark(["change_id"]).drop("_arrived")
-        )
-    else:
-        deduped = feed.dropDuplicates(["change_id"])
+    deduped = feed.dropDuplicates(["change_id"])
     return (
         deduped.writeStream.format("parquet")
         .option("path", table_path)
@@ -67,15 +59,13 @@ def land_distinct_changes(feed: DataFrame, table_path: str, checkpoint: str, ded
 # ---------------------------------------------------------------- daily counts
 
 
-def daily_status_counts(feed: DataFrame, lateness: str = "91 days") -> DataFrame:
+def daily_status_counts(feed: DataFrame) -> DataFrame:
     """Distinct changes per event day (of ``status_at``) and upper-cased status.
 
-    Copies are dropped with state keyed by (change_id, status_at); the event-time
-    watermark ``lateness`` evicts that state once no copy can still arrive, while any
-    change up to ``lateness`` late still counts in its own day.
+    Copies are dropped by ``change_id``, all of which stay in the state store: a watermark
+    would drop changes that arrive late, or all others after one stray future date.
     """
-    event = feed.withColumn("_event_at", F.col("status_at").cast("timestamp"))
-    deduped = event.withWatermark("_event_at", lateness).dropDuplicates(["change_id", "_event_at"])
+    deduped = feed.dropDuplicates(["change_id"])
     return deduped.groupBy(
         F.to_date("status_at").alias("status_date"), F.upper("order_status").alias("order_status")
     ).agg(F.count(F.lit(1)).alias("changes"))

@@ -45,3 +45,8 @@ def test_regression_beats_the_training_median(spark, held_out, scratch):
 def test_features_are_known_at_purchase():
     banned = {"order_status", "order_delivered_carrier_date", "order_delivered_customer_date", "order_approved_at"}
     assert not banned & set(L.NUMERIC_FEATURES)
+
+
+def test_forecast_starts_after_the_last_month_with_sales(spark):
+    first = jobs.monthly_revenue_forecast(spark, SF01).orderBy("year", "month").first()
+    assert (first.year, first.month) == (2018, 12)

@@ -143,3 +143,12 @@ def test_partitioned_fact_reads_back_as_the_fact(spark, scratch):
     fact = star(spark, SF001).fact
     assert counts.agg(F.sum("rows")).first()[0] == fact.count()
     assert stored.select(*fact.columns).exceptAll(fact).count() == 0
+
+
+def test_failed_overwrite_keeps_the_stored_rows(spark, scratch):
+    path = f"{scratch}/kept"
+    overwrite_table(spark.range(5), path)
+    failing = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("made up for the test"))).otherwise(F.col("id")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="made up"):
+        overwrite_table(failing, path)
+    assert read_table(spark, path).count() == 5

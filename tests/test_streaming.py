@@ -72,14 +72,6 @@ def test_revenue_stream_with_a_later_cheaper_copy(spark, source, scratch):
     assert_same_rows(got.collect(), con.execute(kpis.REVENUE_TRENDS_SQL).fetchall(), ordered=True)
 
 
-def test_change_landing_with_a_bounded_dedup_horizon(spark, source, scratch):
-    _to_folder(source, "order_status_changes", 3)
-    feed = feeds.read_feed(spark, f"{source}/order_status_changes.parquet", "order_status_changes", 1)
-    table = f"{scratch}/landed"
-    feeds.run(lambda: feeds.land_distinct_changes(feed, table, f"{scratch}/ck", dedup_horizon="3650 days"))
-    assert_same_rows(spark.read.parquet(table).collect(), duck(SF01).execute(feeds.DISTINCT_CHANGES_SQL).fetchall())
-
-
 def test_revenue_stream_restarts_without_loss(spark, source, scratch):
     _to_folder(source, "order_items", 4)
     held = f"{scratch}/held"
@@ -92,3 +84,15 @@ def test_revenue_stream_restarts_without_loss(spark, source, scratch):
         os.rename(f"{held}/{name}", f"{source}/order_items.parquet/{name}")
     got = jobs.streaming_revenue_trends(spark, source, root=root, files_per_batch=1)
     assert_same_rows(got.collect(), duck(SF01).execute(kpis.REVENUE_TRENDS_SQL).fetchall(), ordered=True)
+
+
+def test_daily_counts_survive_a_stray_future_date(spark, scratch):
+    """The changes are made up for the test; the first batch holds a date far in the future."""
+    schema = "change_id long, order_status string, status_at timestamp_ntz"
+    for batch in range(3):
+        day = "2030-01-01" if batch == 0 else f"2018-01-0{batch}"
+        rows = spark.sql(f"select id + {10 * batch} as change_id, 'shipped' as order_status, timestamp_ntz'{day} 10:00:00' as status_at from range(4)")
+        rows.union(rows).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/feed")
+    feeds.run(lambda: feeds.store_daily_status_counts(feed, f"{scratch}/counts", f"{scratch}/ck"))
+    assert sum(r.changes for r in spark.read.parquet(f"{scratch}/counts").collect()) == 12
