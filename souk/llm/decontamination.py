@@ -1,8 +1,8 @@
 """Find benchmark items copied into documents, exactly or with small edits.
 
 Items and documents are compared as words. An item-sized stretch of a document with at
-most ``MAX_EDITS`` of the item's words edited must share a short run of words with it, at
-a place that fixes where the stretch begins. Those stretches are embedded by the CGK
+most ``MAX_EDITS`` of the item's words edited must share many short runs of words with it,
+at places that agree on where the stretch begins. Those stretches are embedded by the CGK
 random walk, under which a small edit distance becomes a small Hamming distance, and
 looked up by repeated bit sampling. Every hit is then verified by exact edit distance.
 """
@@ -70,6 +70,8 @@ class Items:
         self.words, self.edits, self.repeats = found.hashes, np.floor(self.lengths * max_edits).astype(int), repeats
         # With e edits, n words leave a common run of at least (n - e) / (e + 1) words.
         self.run = min((math.ceil((n - e) / (e + 1)) for n, e in zip(self.lengths, self.edits)), default=1)
+        # One edit breaks at most ``run`` of an item's runs; all others stay.
+        self.shared = np.maximum(1, self.lengths - self.run + 1 - self.run * self.edits)
         hashes, starts = found.shingles(self.run)
         row = np.searchsorted(self.firsts, starts, "right") - 1
         inside = (row >= 0) & (starts + self.run <= self.firsts[row] + self.lengths[row]) if len(self.firsts) else np.zeros(len(starts), bool)
@@ -141,6 +143,26 @@ def _searcher(index: Items, names: list[str]):
     return search
 
 
+def _agreeing(index: Items, items: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The shared runs that belong to a stretch with as many of them as the allowed edits leave.
+
+    ``starts`` tells where the item would begin in the text by each run alone. Edits move
+    that place by one word each, so the runs of one match differ by no more than the edits.
+    """
+    if not len(starts):
+        return np.zeros(0, int)
+    span = starts.max() - starts.min() + index.edits.max() + 1
+    place = (docs * len(index.ids) + items) * span + starts - starts.min()
+    order = np.argsort(place, kind="stable")
+    place, items = place[order], items[order]
+    first, end = np.arange(len(place)), np.searchsorted(place, place + index.edits[items], "right")
+    full = end - first >= index.shared[items]
+    inside = np.zeros(len(place) + 1, int)
+    np.add.at(inside, first[full], 1)
+    np.add.at(inside, end[full], -1)
+    return order[np.cumsum(inside[:-1]) > 0]
+
+
 def _matches(index: Items, words: Words) -> list[tuple[int, int, int, int, int]]:
     """(document row, item row, edits, first word, end word) of every verified match."""
     hashes, at = words.shingles(index.run)
@@ -149,7 +171,9 @@ def _matches(index: Items, words: Words) -> list[tuple[int, int, int, int, int]]
     counts = (high - low)[shared]
     entry = np.repeat(low[shared], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     items, docs = index.run_items[entry], words.docs[np.repeat(at[shared], counts)]
-    starts = np.maximum(np.repeat(at[shared], counts) - index.run_offsets[entry], words.firsts[docs])
+    starts = np.repeat(at[shared], counts) - index.run_offsets[entry]
+    enough = _agreeing(index, items, docs, starts)
+    items, docs, starts = items[enough], docs[enough], np.maximum(starts[enough], words.firsts[docs[enough]])
     windows = np.unique(np.stack([starts, items, docs]), axis=1) if len(starts) else np.zeros((3, 0), int)
     starts, items, docs = windows
     hit = index.hits(words.hashes, starts, items, words.firsts[docs + 1]) if len(starts) else np.zeros(0, bool)
