@@ -1,20 +1,21 @@
 """End-to-end refresh: raw sources to stored bronze, silver, star schema and KPIs.
 
 Tables are built in dependency order, each stored under one root folder by overwrite.
-A table counts as stored only when its write committed. With ``resume=True`` a rerun
-keeps committed tables whose inputs were not rebuilt, and rebuilds missing or
-half-written ones together with everything downstream of them, so a refresh stopped
-midway ends exactly as one uninterrupted run.
+Each refresh is a run with its own folder of records under ``refresh_runs``: one for
+each table that it stored. With ``resume=True`` the newest run goes on: it keeps the
+tables that it has a record of, unless their raw files changed since, and rebuilds all
+others together with everything downstream of them. So a refresh stopped midway ends
+exactly as one uninterrupted run, whatever an earlier refresh left under the same root.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import kpis as K
 from souk.operators import quality as Q
@@ -23,7 +24,7 @@ from souk.operators.star import dim_customer, dim_date, dim_product, fact_sales
 from souk.plans.inputs import bronze
 from souk.sources import files
 from souk.sources.schemas import TABLE_LABELS
-from souk.sources.tables import overwrite_table, read_table
+from souk.sources.tables import overwrite_table, read_table, source_path
 
 REFRESH_ORDER = [
     "bronze_customers",
@@ -122,9 +123,8 @@ def full_refresh(
     Tables are built in dependency waves; the tables of one wave (say the four bronze
     landings, or the five KPIs) run as concurrent Spark jobs from up to ``parallelism``
     threads, so small jobs share the cluster instead of queueing. ``tables`` limits the
-    run to a subset whose missing inputs are already stored; ``resume`` keeps committed
-    tables whose inputs were not rebuilt in this run. Row counts of rebuilt tables are
-    observed during their write, so no table is scanned twice.
+    run to a subset whose missing inputs are already stored; ``resume`` goes on with the
+    newest run under ``root`` and keeps the tables that it finished.
     """
     root = root.rstrip("/")
     wanted = [t for t in REFRESH_ORDER if tables is None or t in tables]
@@ -132,19 +132,30 @@ def full_refresh(
     def stored(name: str) -> DataFrame:
         return read_table(spark, f"{root}/{name}")
 
+    runs = f"{root}/refresh_runs"
+    earlier = files.list_names(spark, runs) if resume else []
+    run = f"{runs}/{max(earlier, default=f'{time.time_ns():020d}')}"
+    spark.range(1).write.mode("overwrite").parquet(f"{run}/started")
+
+    def record(name: str) -> str:
+        raw = _BRONZE_SOURCE.get(name)
+        return f"{run}/{name}" + (f"-{files.fingerprint(spark, source_path(source_dir, raw))}" if raw else "")
+
     builders = _builders(spark, source_dir, stored, ingested_at)
     rebuilt: set[str] = set()
     counts: dict[str, int] = {}
 
     def build(name: str) -> tuple[str, int, bool]:
         path = f"{root}/{name}"
-        fresh = resume and files.is_complete_table(spark, path) and not any(d in rebuilt for d in DEPENDS_ON[name])
-        if fresh:
+        # Taken before the build: files that change during it lead to a rebuild on resume.
+        done = record(name)
+        finished = files.is_complete_table(spark, done) and files.is_complete_table(spark, path)
+        if resume and finished and not any(d in rebuilt for d in DEPENDS_ON[name]):
             return name, stored(name).count(), False
-        observation = Observation(name)
-        df = builders[name]().observe(observation, F.count(F.lit(1)).alias("rows"))
-        overwrite_table(df, path, widen=name in WIDENED)
-        return name, int(observation.get["rows"]), True
+        overwrite_table(builders[name](), path, widen=name in WIDENED)
+        rows = stored(name).count()
+        spark.range(1).write.mode("overwrite").parquet(done)
+        return name, rows, True
 
     remaining = list(wanted)
     while remaining:

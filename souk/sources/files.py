@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -39,3 +41,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A hash of the names, sizes and change times of the files under ``path``.
+
+    The files are listed one at a time, so the driver holds no list of them.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    digest = hashlib.sha256()
+    if fs.exists(hpath):
+        listed = fs.listFiles(hpath, True)
+        total = count = 0
+        while listed.hasNext():
+            status = listed.next()
+            one = f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}"
+            # A sum does not depend on the order of the listing.
+            total += int.from_bytes(hashlib.sha256(one.encode()).digest(), "big")
+            count += 1
+        digest.update(f"{count}:{total}".encode())
+    return digest.hexdigest()

@@ -120,6 +120,21 @@ def test_refresh_twice_and_restart_after_stop(spark, scratch):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_resumed_refresh_keeps_nothing_of_an_earlier_one(spark, scratch):
+    at, changed, root = datetime(2024, 1, 1), f"{scratch}/changed", f"{scratch}/kept"
+    for table in ("customers", "products", "shop_orders", "order_items"):
+        rows = spark.read.parquet(f"{SF001}/{table}.parquet")
+        rows = rows.where(F.col("customer_state") == "SP") if table == "customers" else rows
+        rows.write.parquet(f"{changed}/{table}.parquet")
+    refresh.full_refresh(spark, SF001, root, at)
+    refresh.full_refresh(spark, changed, root, at, tables=["bronze_customers"])
+    refresh.resume_refresh(spark, changed, root, at)
+    refresh.full_refresh(spark, changed, f"{scratch}/clean", at)
+    for name in ("silver_customers", "dim_customer", "fact_sales"):
+        a, b = read_table(spark, f"{root}/{name}"), read_table(spark, f"{scratch}/clean/{name}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_silver_jobs_store_tables_and_one_metrics_row_each(spark, scratch):
     for job in (jobs.silver_customers, jobs.silver_products, jobs.silver_orders, jobs.silver_order_items):
         job(spark, SF001, root=scratch)
