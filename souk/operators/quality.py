@@ -83,14 +83,15 @@ def rejected_rows(
 ) -> DataFrame:
     """Raw rows that a silver job drops, each with the first rule it failed.
 
-    ``raw`` holds the source columns only. Every row gets an id, and the survivor of
+    ``raw`` holds the source columns only, read from Parquet files. A row's id is its file
+    and its place in it, which stays the same however a scan is split. With it, the survivor of
     each key is chosen exactly as the silver job chooses it, with the id breaking ties
     between identical copies; so exactly one physical row survives per key and the
     multiset difference raw - silver is a plain anti-match on ids. Reasons: 'null_key',
     'duplicate' (lost deduplication) and 'non_positive' (survivor failed ``check_col`` > 0).
     """
     cols = raw.columns
-    tagged = raw.withColumn("_rid", F.monotonically_increasing_id())
+    tagged = raw.withColumn("_rid", F.struct("_metadata.file_path", "_metadata.row_index"))
     has_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in required])
     others = [c for c in cols if c not in keys]
     survivors = (
