@@ -15,7 +15,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import days_between
@@ -112,36 +112,36 @@ def add_seller_encoding(features: DataFrame, fact: DataFrame, train: DataFrame,
     )
 
 
-def add_region_encoding(features: DataFrame, train: DataFrame, min_orders: int = 10) -> DataFrame:
+def add_region_encoding(features: DataFrame, train: DataFrame, smoothing: float = 20.0) -> DataFrame:
     """Add training medians of delivery days and late rates per state and per state and month.
 
-    Groups with fewer than ``min_orders`` training orders fall back to the state, then
-    to all training orders. Only training labels are used.
+    A state's median is shrunk towards that of all training orders by ``smoothing``
+    pseudo-orders, and a month's towards its state's, so small groups count for little
+    without a size at which the rule changes. Only training labels are used.
     """
     overall = train.agg(F.percentile("delivery_days", 0.5).alias("m"), F.avg("late").alias("l"))
     med_all = overall.select("m").scalar()
     late_all = overall.select("l").scalar()
-    by_state = (
-        train.groupBy("customer_state")
-        .agg(F.percentile("delivery_days", 0.5).alias("_sm"), F.count(F.lit(1)).alias("_sn"))
-        .where(F.col("_sn") >= min_orders)
+    by_state = train.groupBy("customer_state").agg(
+        F.percentile("delivery_days", 0.5).alias("_sm"), F.count(F.lit(1)).alias("_sn")
     )
-    by_state_month = (
-        train.groupBy("customer_state", "purchase_month")
-        .agg(
-            F.percentile("delivery_days", 0.5).alias("_smm"),
-            F.avg("late").alias("_sml"),
-            F.count(F.lit(1)).alias("_smn"),
-        )
-        .where(F.col("_smn") >= min_orders)
+    by_state_month = train.groupBy("customer_state", "purchase_month").agg(
+        F.percentile("delivery_days", 0.5).alias("_smm"),
+        F.avg("late").alias("_sml"),
+        F.count(F.lit(1)).alias("_smn"),
     )
+
+    def shrunk(value: str, orders: str, towards: Column) -> Column:
+        n = F.coalesce(F.col(orders), F.lit(0))
+        return (n * F.coalesce(F.col(value), F.lit(0.0)) + smoothing * towards) / (n + smoothing)
+
     out = features.join(by_state, "customer_state", "left").join(by_state_month, ["customer_state", "purchase_month"], "left")
-    state_median = F.coalesce(F.col("_sm"), med_all)
+    out = out.withColumn("state_median_days", shrunk("_sm", "_sn", med_all))
     return out.select(
         *features.columns,
-        state_median.alias("state_median_days"),
-        F.coalesce(F.col("_smm"), state_median).alias("state_month_median_days"),
-        F.coalesce(F.col("_sml"), late_all).alias("state_month_late_rate"),
+        "state_median_days",
+        shrunk("_smm", "_smn", F.col("state_median_days")).alias("state_month_median_days"),
+        shrunk("_sml", "_smn", late_all).alias("state_month_late_rate"),
     )
 
 
