@@ -1,14 +1,14 @@
 """Log-probabilities of texts under a backoff language model learnt from the corpus.
 
-The model is a weighted automaton. Its states are the frequent words as histories, and the
-root. A state has an arc for each frequent pair that begins with its word, weighted by a
-discounted estimate, and a failure arc to the root, where any word follows with its smoothed
-share of the corpus. Reading a text left to right, each word takes the arc of the current
-state, or pays for the failure arc first.
-
-Words above a fixed share of all tokens number at most 1 / share, so the automaton has a
-size that no corpus exceeds and travels to the tasks. The open-ended rest of the
-vocabulary stays a table and is joined to the documents.
+The model is a weighted automaton. Its states are the words as histories, and the root. A
+state has an arc for each word that followed it at least twice, weighted by a discounted
+estimate, and a failure arc to the root, where any word follows with its smoothed share of
+the corpus. Reading a text left to right, each word takes the arc of the current state, or
+pays for the failure arc first.
+
+States and arcs grow with the corpus, so the automaton is a table. Those above a fixed share
+of all tokens number at most 1 / share: they travel to the tasks, which read the texts with
+them. What a task can't weigh itself is summed up per text and joined to the table.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from souk.llm.components import stored
 from souk.llm.tokens import Words, raw_texts, slices
 
-WORD_SHARE = 1e-5  # at most 100,000 histories
+WORD_SHARE = 1e-5  # at most 100,000 states travel to the tasks
 PAIR_SHARE = 2e-6  # at most 500,000 arcs
+MIN_PAIRS = 2  # a pair seen once tells little about the next text
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
 _COUNTED_AT_ONCE = 1 << 22
@@ -39,23 +40,37 @@ def token_rows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return tokens, words.firsts + np.arange(rows + 1)
 
 
-def _histories(tokens: np.ndarray) -> np.ndarray:
+def histories(tokens: np.ndarray) -> np.ndarray:
     """The token before each one; a document's first token follows an END."""
     return np.r_[END, tokens[:-1]]
 
 
-def _counted(batches: Iterator[pa.RecordBatch], what) -> Iterator[pa.RecordBatch]:
-    """Sums of equal values of ``what(tokens)``, so that few rows per text are shuffled."""
+def arc_keys(tokens: np.ndarray) -> np.ndarray:
+    """The key of the arc that each token would take: its history with the token's bits, rotated
+    by one. ``_arc_key`` is the same for columns."""
+    return histories(tokens) ^ ((tokens << np.uint64(1)) | (tokens >> np.uint64(63)))
+
+
+def _arc_key() -> Column:
+    return F.col("history").bitwiseXOR(F.shiftleft("token", 1).bitwiseOR(F.shiftrightunsigned("token", 63)))
+
+
+def _counted(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
+    """How often each token occurs, or each history with its token; few rows per text are shuffled."""
 
     def sums(parts: list[np.ndarray]) -> pa.RecordBatch:
-        values, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["token", "n"])
+        tokens = np.concatenate(parts)
+        if not pairs:
+            values, n = np.unique(tokens, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["token", "n"])
+        _, first, n = np.unique(arc_keys(tokens), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(t[first].view(np.int64)) for t in (histories(tokens), tokens)), pa.array(n)], ["history", "token", "n"])
 
     parts: list[np.ndarray] = []
     for batch in batches:
         data, offsets = raw_texts(batch.column("text"))
         for i, j in slices(offsets):
-            parts.append(what(token_rows(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])[0]))
+            parts.append(token_rows(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])[0])
             if sum(map(len, parts)) > _COUNTED_AT_ONCE:
                 yield sums(parts)
                 parts = []
@@ -65,119 +80,122 @@ def _counted(batches: Iterator[pa.RecordBatch], what) -> Iterator[pa.RecordBatch
 
 @dataclass
 class Automaton:
-    """``words`` (sorted) are the states beside the root; arc i reads ``arcs[i]``, which is
-    state x number of words + next word."""
+    """The part of the automaton that every task holds.
+
+    ``words`` (sorted) have their log10 ``shares``, without ``norm``, and ``failures``. A text
+    that takes one of ``arcs`` (sorted keys) gains so much over failure and share.
+    """
 
     words: np.ndarray
-    counts: np.ndarray
-    arcs: np.ndarray
-    weights: np.ndarray
+    shares: np.ndarray
     failures: np.ndarray
+    arcs: np.ndarray
+    gains: np.ndarray
     norm: float
 
-    def find(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's state, or -1 for the root."""
-        if not len(self.words):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1)
-
-    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its state, its log10 share (without the count of a word that is no
-        state) and its log10 probability after the tokens before it (likewise)."""
-        state = self.find(tokens)
-        before = np.r_[self.find(np.array([END])), state[:-1]]
-        share = np.where(state >= 0, np.log10(np.r_[self.counts, 0.0] + 1)[state], 0.0) - self.norm
-        arc = before * len(self.words) + state
-        at = np.minimum(np.searchsorted(self.arcs, arc), max(len(self.arcs) - 1, 0))
-        taken = (before >= 0) & (state >= 0) & (np.r_[self.arcs, -1][at] == arc)
-        failure = np.r_[self.failures, 0.0][before]
-        return state, share, np.where(taken, np.r_[self.weights, 0.0][at], failure + share)
-
-
-def build(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, total: int, distinct: int) -> Automaton:
-    """Weights of the arcs of ``pairs`` (state x number of words + next word) and failures,
-    such that the probabilities after every history sum to 1."""
-    size, norm = max(len(words), 1), np.log10(total + distinct + 1)
-    state, following = pairs // size, pairs % size
-    chance = (pair_counts - DISCOUNT) / counts[state]
-    share = (counts[following] + 1) / 10**norm
-    left, other = (1 - np.bincount(state, w, size)[: len(words)] for w in (chance, share))
-    return Automaton(words, counts, pairs, np.log10(chance), np.log10(np.maximum(left, 1e-12) / np.maximum(other, 1e-12)), norm)
+    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: whether its word is held, whether its arc is, its log10 share, and its
+        log10 probability after the token before it. What is not held counts 0 in them."""
+        word, arc, before = _find(self.words, tokens), _find(self.arcs, arc_keys(tokens)), _find(self.words, histories(tokens))
+        share = np.r_[self.shares, 0.0][word] - self.norm
+        return word >= 0, arc >= 0, share, share + np.r_[self.failures, 0.0][before] + np.r_[self.gains, 0.0][arc]
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands in ``values`` (sorted), or -1."""
+    at = np.searchsorted(values, wanted)
+    return np.where(np.r_[values, np.uint64(0)][at] == wanted, np.where(at < len(values), at, -1), -1)
+
+
+def weigh(counts: DataFrame, pairs: DataFrame, total: int, distinct: int) -> DataFrame:
+    """All states and arcs (key, n, is_word, weight) from the counts of tokens and pairs.
+
+    A word weighs its log10 share, without the norm, and its failure; an arc what it gains over
+    them. So the probabilities after every history sum to 1.
+    """
+    own = counts.select(F.col("token").alias("history"), F.col("n").alias("seen"))
+    chance, share = (F.col("n") - DISCOUNT) / F.col("seen"), (F.col("following") + 1) / (total + distinct + 1)
+    arcs = pairs.join(own, "history").join(counts.withColumnRenamed("n", "following"), "token")
+    arcs = stored(arcs.select("history", "token", "n", chance.alias("chance"), share.alias("share")), "arcs")
+    left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-12))
+    failures = arcs.groupBy("history").agg(F.log10(left("chance") / left("share")).alias("failure"))
+    gain = F.log10("chance") - F.log10("share") - F.col("failure")
+    failure = F.coalesce("failure", F.lit(0.0))
+    words = counts.join(failures.withColumnRenamed("history", "token"), "token", "left")
+    return words.select(F.col("token").alias("key"), "n", F.lit(True).alias("is_word"), (F.log10(F.col("n") + 1) + failure).alias("weight")).unionByName(
+        arcs.join(failures, "history").select(_arc_key().alias("key"), "n", F.lit(False).alias("is_word"), gain.alias("weight"))
+    )
 
 
 def train(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> tuple[Automaton, DataFrame, int]:
-    """The automaton, the counts of all tokens (token, n) and their total.
+    """The part of the automaton that tasks hold, all of it as a table, and the number of tokens.
 
-    ``texts`` has one column, text; all of it is counted.
+    ``texts`` has one column, text; all of it is counted. The two shares decide only where the
+    work is done, not the scores.
     """
-    counted = texts.mapInArrow(lambda b: _counted(b, lambda t: t), "token bigint, n bigint")
-    counts = stored(counted.groupBy("token").agg(F.sum("n").alias("n")), "counts")
+    counts = texts.mapInArrow(lambda b: _counted(b, False), "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = counts.where(F.col("n") >= max(1, total * word_share)).toPandas()
-    words = often["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, n = words[order], often["n"].to_numpy(np.int64)[order]
-    empty = np.zeros(0, np.int64)
-    states = Automaton(words, n, empty, empty, np.zeros(len(words)), 0.0)
+    pairs = texts.mapInArrow(lambda b: _counted(b, True), "history bigint, token bigint, n bigint").groupBy("history", "token").agg(F.sum("n").alias("n"))
+    weights = stored(weigh(counts, pairs.where(F.col("n") >= MIN_PAIRS), total, distinct), "automaton")
 
-    def pairs(tokens: np.ndarray) -> np.ndarray:
-        a, b = states.find(_histories(tokens)), states.find(tokens)
-        return (a * len(words) + b)[(a >= 0) & (b >= 0)]
+    def often(is_word: bool, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        held = weights.where((F.col("is_word") == is_word) & (F.col("n") >= total * share)).select("key", "n", "weight").toPandas()
+        keys = held["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        return keys[order], np.log10(held["n"].to_numpy(float)[order] + 1), held["weight"].to_numpy(float)[order]
 
-    together = texts.mapInArrow(lambda b: _counted(b, pairs), "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-    arcs = together.where(F.col("n") >= max(2, total * pair_share)).toPandas().sort_values("token")
-    return build(words, n, arcs["token"].to_numpy(np.int64), arcs["n"].to_numpy(np.int64), total, distinct), counts, total
+    (words, shares, weight), (arcs, _, gains) = often(True, word_share), often(False, pair_share)
+    return Automaton(words, shares, weight - shares, arcs, gains, float(np.log10(total + distinct + 1))), weights, total
 
 
-def score(docs: DataFrame, model: Automaton, counts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Automaton, weights: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, n_tokens, n_known (tokens seen in training), base_score (log10 probability by
     single tokens) and score (by the automaton) of every row of ``docs``.
 
     Case of A-Z is ignored. A NULL or empty text is one END. Repeated rows and keys keep their
     own rows; other columns are not carried.
     """
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    names = ["key", "print", "token", "n", "rows", "n_tokens", "n_known", "base_score", "score"]
+    rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
+    kind = rows.schema["doc"].dataType.simpleString()
+    sums = ["rows", "n_tokens", "n_known", "base_score", "score"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each document, and one for each of its words that are no states."""
+        """A row of sums for each document, and one for each word and arc that the task doesn't hold."""
         for batch in batches:
             data, offsets = raw_texts(batch.column("text"))
             for i, j in slices(offsets):
                 tokens, firsts = token_rows(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                state, share, chance = model.read(tokens)
-                sizes = np.diff(firsts)
-                docs, rare = np.repeat(np.arange(j - i), sizes), state < 0
-                by = np.lexsort((tokens[rare], docs[rare]))
-                word, doc = tokens[rare][by], docs[rare][by]
-                first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (doc[1:] != doc[:-1])]) if len(word) else np.zeros(0, int)
-                prints = np.asarray(batch.column("print"))[i:j]
-                own, none = np.r_[np.arange(j - i), doc[first]], np.zeros(len(first))
-                whole = lambda values, kind: np.r_[values, none].astype(kind)
-                columns = [
-                    batch.column("key").take(pa.array(own + i)), prints[own],
-                    np.r_[prints, word[first].view(np.int64)],  # sums join nothing, wherever they go
-                    np.r_[np.zeros(j - i, np.int64), np.diff(np.r_[first, len(word)])],
-                    whole(np.ones(j - i), np.int64), whole(sizes, np.int64), whole(np.add.reduceat(~rare, firsts[:-1], dtype=np.int64), np.int64),
-                    whole(np.add.reduceat(share, firsts[:-1]), float), whole(np.add.reduceat(chance, firsts[:-1]), float),
-                ]
-                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
-
-    found = rows.mapInArrow(read, f"key {kind}, print bigint, token bigint, n bigint, rows bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    seen = found.join(counts.select("token", F.col("n").alias("seen")), "token", "left")
-    weight = F.col("n") * F.log10(F.coalesce("seen", F.lit(0)) + 1)
-    known = F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0)
-    each = lambda value: F.sum(value) / F.sum("rows")  # equal rows have equal sums
-    summed = seen.groupBy("key", "print").agg(
-        F.sum("rows").cast("int").alias("rows"),
-        each("n_tokens").cast("bigint").alias("n_tokens"),
-        each(F.col("n_known") + known).cast("bigint").alias("n_known"),
-        each(F.col("base_score") + weight).alias("base_score"),
-        each(F.col("score") + weight).alias("score"),
+                word, arc, share, chance = model.read(tokens)
+                docs = np.repeat(np.arange(j - i), np.diff(firsts))
+                # Every token is also the history of one other, so a word's weight holds its failure.
+                asked, owner = np.r_[tokens[~word], arc_keys(tokens)[~arc]], np.r_[docs[~word], docs[~arc]]
+                order = np.lexsort((asked, owner))
+                asked, owner = asked[order], owner[order]
+                first = np.flatnonzero(np.r_[True, (asked[1:] != asked[:-1]) | (owner[1:] != owner[:-1])][: len(asked)])
+                prints, own = np.asarray(batch.column("print"))[i:j], np.r_[np.arange(j - i), owner[first]]
+                known, base, total = (np.add.reduceat(values, firsts[:-1], dtype=float) for values in (word, share, chance))
+                columns = [np.ones(j - i, np.int64), np.diff(firsts), known.astype(np.int64), base, total]
+                whole = pa.StructArray.from_arrays([pa.array(c) for c in columns], sums)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc").take(pa.array(own + i)), pa.array(prints[own]),
+                    pa.array(np.r_[prints, asked[first].view(np.int64)]),  # sums join nothing, wherever they go
+                    pa.array(np.r_[np.zeros(j - i, np.int64), np.diff(np.r_[first, len(asked)])]),
+                    pa.concat_arrays([whole, pa.nulls(len(first), whole.type)]),
+                ], ["doc", "print", "key", "n", "sums"])
+
+    found = rows.mapInArrow(read, f"doc {kind}, print bigint, key bigint, n bigint, sums struct<rows bigint, n_tokens bigint, n_known bigint, base_score double, score double>")
+    seen = found.join(weights.withColumnRenamed("n", "seen"), "key", "left")
+    words = F.when(F.col("is_word"), F.col("n"))
+    each = lambda whole, part: (F.sum(f"sums.{whole}") + F.coalesce(F.sum(part), F.lit(0))) / F.sum("sums.rows")  # equal rows have equal sums
+    summed = seen.groupBy("doc", "print").agg(
+        F.sum("sums.rows").cast("int").alias("rows"),
+        (F.sum("sums.n_tokens") / F.sum("sums.rows")).cast("bigint").alias("n_tokens"),
+        each("n_known", words).cast("bigint").alias("n_known"),
+        each("base_score", words * F.log10(F.col("seen") + 1)).alias("base_score"),
+        each("score", F.col("n") * F.col("weight")).alias("score"),
     )
-    return summed.select(F.col("key").alias(key), "n_tokens", "n_known", "base_score", "score", F.explode(F.sequence(F.lit(1), "rows"))).drop("col")
+    return summed.select(F.col("doc").alias(key), "n_tokens", "n_known", "base_score", "score", F.explode(F.sequence(F.lit(1), "rows"))).drop("col")
 
 
 def _held_out(folds: int = 7, fold: int = 2) -> Column:
@@ -187,7 +205,7 @@ def _held_out(folds: int = 7, fold: int = 2) -> Column:
 def document_log_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log-probability of every document, the model learnt from six sevenths of them."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    model, counts, total = train(docs.where(~_held_out()).select("text"))
-    return score(docs, model, counts).select(
+    model, weights, total = train(docs.where(~_held_out()).select("text"))
+    return score(docs, model, weights).select(
         "doc_id", _held_out().alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score"
     )

@@ -1,4 +1,4 @@
-"""Scores against sums over plain counts, and the model's probabilities against 1."""
+"""Scores against the model's definition in plain Python, and its probabilities against 1."""
 
 import math
 import os
@@ -8,16 +8,31 @@ from collections import Counter
 
 import numpy as np
 
-from souk.llm.lm_scoring import build, document_log_probabilities, score, train
+from souk.llm.lm_scoring import document_log_probabilities, score, train
 
 
-def test_probabilities_after_each_history_sum_to_one():
-    words, counts = np.array([5, 9, 20], np.uint64), np.array([50, 30, 15])
-    model = build(words, counts, np.array([1, 3, 5, 8]), np.array([20, 10, 4, 3]), total=100, distinct=5)
-    for history in words:
-        seen = sum(10 ** model.read(np.array([history, w], np.uint64))[2][1] for w in words)
-        other = 10 ** (model.failures[list(words).index(history)]) * (1 - (counts.sum() + 3) / 106)
-        assert math.isclose(seen + other, 1)
+def test_scores_follow_the_definition_wherever_they_are_computed(spark):
+    texts = ["a b a b c", "a b c", "A  b\td", "c a b", "e", "", "a " * 40]
+    lines = [[None, *t.lower().split(), None] for t in texts]
+    seen = Counter(w for line in lines for w in line[1:])
+    pairs = {p: n for p, n in Counter(p for line in lines for p in zip(line, line[1:])).items() if n > 1}
+    size = sum(seen.values()) + len(seen) + 1
+
+    def chance(history, word):
+        follow = {w: (n - 0.75) / seen[h] for (h, w), n in pairs.items() if h == history}
+        left = (1 - sum(follow.values())) / (1 - sum((seen[w] + 1) / size for w in follow))
+        return follow.get(word, left * (seen[word] + 1) / size)
+
+    for history in [*seen, "unseen"]:
+        assert math.isclose(sum(chance(history, w) for w in [*seen, "unseen"]), 1)
+
+    docs = spark.createDataFrame([*enumerate(texts), (7, "x a b x")], "doc_id long, text string")
+    lines.append([None, "x", "a", "b", "x", None])
+    expected = [sum(math.log10(chance(h, w)) for h, w in zip(line, line[1:])) for line in lines]
+    for shares in [(0.0, 0.0), (0.1, 0.1), (2.0, 2.0), (2.0, 0.0)]:  # all, some or none of the model in the tasks
+        model, weights, _ = train(docs.where("doc_id < 7").select("text"), *shares)
+        got = {r.doc_id: r.score for r in score(docs, model, weights).collect()}
+        assert np.allclose([got[i] for i in range(8)], expected)
 
 
 def test_base_scores_equal_plain_counts_and_context_helps(spark):
