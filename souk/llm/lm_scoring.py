@@ -8,7 +8,8 @@ pays for the failure arc first.
 
 States and arcs grow with the corpus, so the automaton is a table. Those above a fixed share
 of all tokens number at most 1 / share: they travel to the tasks, which read the texts with
-them. What a task can't weigh itself is summed up per text and joined to the table.
+them. What a task can't weigh itself is summed up per text and joined to the table. A bitmap
+of fixed size spares most pairs that have no arc this way; the more arcs, the fewer.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from souk.llm.components import stored
 from souk.llm.tokens import Words, raw_texts, slices
 
-WORD_SHARE = 1e-5  # at most 100,000 states travel to the tasks
-PAIR_SHARE = 2e-6  # at most 500,000 arcs
+WORD_SHARE = 1e-6  # at most 1,000,000 states travel to the tasks
+PAIR_SHARE = 1e-6  # at most 1,000,000 arcs
+KNOWN_BITS = 28  # a bitmap of 32 MB tells most pairs without an arc
 MIN_PAIRS = 2  # a pair seen once tells little about the next text
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
@@ -63,8 +65,11 @@ def _counted(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.Reco
         if not pairs:
             values, n = np.unique(tokens, return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["token", "n"])
-        _, first, n = np.unique(arc_keys(tokens), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(t[first].view(np.int64)) for t in (histories(tokens), tokens)), pa.array(n)], ["history", "token", "n"])
+        before = histories(tokens)
+        order = np.lexsort((tokens, before))  # rows that share a history compress well side by side
+        before, tokens = before[order], tokens[order]
+        first = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (tokens[1:] != tokens[:-1])])
+        return pa.RecordBatch.from_arrays([*(pa.array(t[first].view(np.int64)) for t in (before, tokens)), pa.array(np.diff(np.r_[first, len(tokens)]))], ["history", "token", "n"])
 
     parts: list[np.ndarray] = []
     for batch in batches:
@@ -83,7 +88,8 @@ class Automaton:
     """The part of the automaton that every task holds.
 
     ``words`` (sorted) have their log10 ``shares``, without ``norm``, and ``failures``. A text
-    that takes one of ``arcs`` (sorted keys) gains so much over failure and share.
+    that takes one of ``arcs`` (sorted keys) gains so much over failure and share. ``known``
+    has a bit for the first KNOWN_BITS of each arc's key.
     """
 
     words: np.ndarray
@@ -91,14 +97,18 @@ class Automaton:
     failures: np.ndarray
     arcs: np.ndarray
     gains: np.ndarray
+    known: np.ndarray
     norm: float
 
     def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: whether its word is held, whether its arc is, its log10 share, and its
-        log10 probability after the token before it. What is not held counts 0 in them."""
-        word, arc, before = _find(self.words, tokens), _find(self.arcs, arc_keys(tokens)), _find(self.words, histories(tokens))
-        share = np.r_[self.shares, 0.0][word] - self.norm
-        return word >= 0, arc >= 0, share, share + np.r_[self.failures, 0.0][before] + np.r_[self.gains, 0.0][arc]
+        """For each token: whether its word is held, whether its arc is held or does not exist, its
+        log10 share, and its log10 probability after the token before it. What is not held
+        counts 0 in them."""
+        keys = arc_keys(tokens)
+        word, arc, before = _find(self.words, tokens), _find(self.arcs, keys), _find(self.words, histories(tokens))
+        share, place = np.r_[self.shares, 0.0][word] - self.norm, keys >> np.uint64(64 - KNOWN_BITS)
+        none = (self.known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 0
+        return word >= 0, (arc >= 0) | none, share, share + np.r_[self.failures, 0.0][before] + np.r_[self.gains, 0.0][arc]
 
 
 def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -127,6 +137,16 @@ def weigh(counts: DataFrame, pairs: DataFrame, total: int, distinct: int) -> Dat
     )
 
 
+def known_keys(keys: DataFrame) -> np.ndarray:
+    """A bitmap of the first KNOWN_BITS of every ``key``, put together in parts of 4 KB."""
+    place = F.shiftrightunsigned("key", 64 - KNOWN_BITS) + 1
+    placed = keys.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit")).repartition("part")
+    bits = np.zeros(1 << (KNOWN_BITS - 3), np.uint8)
+    for row in placed.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+        bits[(row.part - 1) * len(row.bits) : row.part * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return bits
+
+
 def train(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> tuple[Automaton, DataFrame, int]:
     """The part of the automaton that tasks hold, all of it as a table, and the number of tokens.
 
@@ -146,7 +166,7 @@ def train(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float =
         return keys[order], np.log10(held["n"].to_numpy(float)[order] + 1), held["weight"].to_numpy(float)[order]
 
     (words, shares, weight), (arcs, _, gains) = often(True, word_share), often(False, pair_share)
-    return Automaton(words, shares, weight - shares, arcs, gains, float(np.log10(total + distinct + 1))), weights, total
+    return Automaton(words, shares, weight - shares, arcs, gains, known_keys(weights.where("not is_word")), float(np.log10(total + distinct + 1))), weights, total
 
 
 def score(docs: DataFrame, model: Automaton, weights: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
