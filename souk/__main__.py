@@ -1,6 +1,6 @@
 """Command line: run the refresh or one job against a folder of raw tables.
 
-    python -m souk refresh SOURCE_DIR ROOT [--resume]
+    python -m souk refresh SOURCE_DIR ROOT [--resume] [--csv]
     python -m souk run JOB SOURCE_DIR [--show N] [--out PATH]
 
 ``spark.checkpoint.dir`` must be set (for example with ``--conf`` of spark-submit, or
@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("source_dir")
     r.add_argument("root")
     r.add_argument("--resume", action="store_true", help="keep committed tables whose inputs did not change")
+    r.add_argument("--csv", action="store_true", help="the raw tables are folders of header CSV files")
     q = sub.add_parser("run", help="run one job")
     q.add_argument("job", choices=_job_names())
     q.add_argument("source_dir")
@@ -44,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(conf=conf)
     if args.command == "refresh":
-        refresh.full_refresh(spark, args.source_dir, args.root, resume=args.resume).show(50, truncate=False)
+        refresh.full_refresh(spark, args.source_dir, args.root, resume=args.resume, csv=args.csv).show(50, truncate=False)
     else:
         result = getattr(jobs, args.job)(spark, args.source_dir)
         if args.out:

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from souk.operators import silver as S
 from souk.operators.star import dim_customer, dim_product, fact_sales, sales_lines
 from souk.session import new_work_folder
-from souk.sources.tables import read_source, stamp_load_time
+from souk.sources.tables import read_csv_source, read_source, read_table, stamp_load_time
 
 
-def bronze(spark: SparkSession, source_dir: str, table: str, ingested_at: datetime | None = None) -> DataFrame:
-    """A raw table validated against its declared schema and stamped with its load time."""
-    return stamp_load_time(read_source(spark, source_dir, table), ingested_at)
+def bronze(spark: SparkSession, source_dir: str, table: str, ingested_at: datetime | None = None, csv: bool = False) -> DataFrame:
+    """A raw table validated against its declared schema and stamped with its load time.
+
+    With ``csv`` the table is the folder ``source_dir/<table>`` of header CSV files."""
+    raw = read_csv_source(spark, f"{source_dir.rstrip('/')}/{table}", table) if csv else read_source(spark, source_dir, table)
+    return stamp_load_time(raw, ingested_at)
 
 
 @dataclass
@@ -56,6 +59,11 @@ def sales(
     return sales_lines(s.items, s.orders, s.customers, s.products, customer_attrs, product_attrs, order_attrs)
 
 
+def kpi_fact(spark: SparkSession, source_dir: str, tables: str | None = None) -> DataFrame:
+    """The fact stored under ``tables``, or the same rows from the raw tables if none is given."""
+    return read_table(spark, f"{tables.rstrip('/')}/fact_sales") if tables else sales(spark, source_dir)
+
+
 @dataclass
 class Star:
     silver: Silver

@@ -25,7 +25,7 @@ from souk.operators.star import STAR_CTES_SQL, fact_preview, sales_lines
 from souk.operators.star import dim_date as build_dim_date
 from souk.operators.star import fact_sales as build_fact
 from souk.plans import refresh, upserts
-from souk.plans.inputs import bronze, sales, silver, star, work_root
+from souk.plans.inputs import bronze, kpi_fact, sales, silver, star, work_root
 from souk.streaming import feeds as streams
 from souk.sources.files import is_complete_table
 from souk.sources.schemas import BUSINESS_KEYS, DECLARED, TABLE_LABELS
@@ -94,13 +94,17 @@ _WIDENED_SOURCES = ("shop_orders", "order_items")
 _METRICS_SCHEMA = "table_name string, total_rows bigint, clean_rows bigint, rejected_rows bigint"
 
 
-def record_cleaning(spark: SparkSession, path: str, label: str, total: int, clean: int) -> None:
-    """Put one cleaning job's counts into the stored metrics table, keeping the other
-    tables' rows (one row per table; rerunning a job replaces its own row)."""
-    row = spark.createDataFrame([(label, total, clean, total - clean)], _METRICS_SCHEMA)
-    if is_complete_table(spark, path):
-        row = read_table(spark, path).where(F.col("table_name") != label).unionByName(row)
-    overwrite_table(row, path)
+def cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The counts that the silver jobs recorded under ``root``, one row for each job.
+
+    Every job has a table of its own, so jobs that run at once can't lose each other's row.
+    """
+    paths = [f"{root.rstrip('/')}/cleaning_counts/{name}" for name, _ in _SILVER.values()]
+    rows = spark.createDataFrame([], _METRICS_SCHEMA)
+    for path in paths:
+        if is_complete_table(spark, path):
+            rows = rows.unionByName(read_table(spark, path))
+    return rows
 
 
 def store_silver(
@@ -113,19 +117,20 @@ def store_silver(
 ) -> DataFrame:
     """Clean one raw table, overwrite its stored silver table and record its counts.
 
-    Rows in and rows kept are observed while the silver table is written, so the
-    quality row costs no extra scan. Silver orders and lines widen their stored schema.
+    Rows in and rows kept are counted from the source and the committed table, which Parquet
+    answers from its footers. Silver orders and lines widen their stored schema.
     Returns the stored silver table.
     """
     base = work_root(spark, root)
     name, default_clean = _SILVER[table]
     clean_fn = clean_fn or default_clean
-    seen, kept = Observation(f"{name}_in"), Observation(f"{name}_out")
-    raw = bronze(spark, source_dir, table, ingested_at).observe(seen, F.count(F.lit(1)).alias("rows"))
-    clean = clean_fn(raw).observe(kept, F.count(F.lit(1)).alias("rows"))
-    overwrite_table(clean, f"{base}/{name}", widen=table in _WIDENED_SOURCES)
-    record_cleaning(spark, f"{base}/data_quality_metrics", TABLE_LABELS[table], int(seen.get["rows"]), int(kept.get["rows"]))
-    return read_table(spark, f"{base}/{name}")
+    raw = bronze(spark, source_dir, table, ingested_at)
+    overwrite_table(clean_fn(raw), f"{base}/{name}", widen=table in _WIDENED_SOURCES)
+    stored = read_table(spark, f"{base}/{name}")
+    total, kept = raw.count(), stored.count()
+    counts = spark.createDataFrame([(TABLE_LABELS[table], total, kept, total - kept)], _METRICS_SCHEMA)
+    overwrite_table(counts, f"{base}/cleaning_counts/{name}")
+    return stored
 
 
 def silver_customers(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None, root: str | None = None) -> DataFrame:
@@ -230,6 +235,7 @@ def fact_sales_preview(spark: SparkSession, source_dir: str, n: int = 10) -> Dat
 
 
 # ---------------------------------------------------------------- KPIs
+# Each KPI job reads the fact stored under ``tables``, if given, in place of the raw tables.
 
 
 def store_kpi(spark: SparkSession, df: DataFrame, name: str, root: str | None, order_by: list | None = None) -> DataFrame:
@@ -250,10 +256,10 @@ def store_kpi(spark: SparkSession, df: DataFrame, name: str, root: str | None, o
     return stored.orderBy(*order_by) if order_by else stored
 
 
-def kpi_revenue_trends(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def kpi_revenue_trends(spark: SparkSession, source_dir: str, root: str | None = None, tables: str | None = None) -> DataFrame:
     """Monthly revenue (price plus freight) in time order; stored as revenue_trends."""
     in_time = [F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()]
-    return store_kpi(spark, K.kpi_revenue_trends(sales(spark, source_dir)), "revenue_trends", root, in_time)
+    return store_kpi(spark, K.kpi_revenue_trends(kpi_fact(spark, source_dir, tables)), "revenue_trends", root, in_time)
 
 
 def entry_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -261,26 +267,31 @@ def entry_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.kpi_revenue_trends(sales(spark, source_dir))
 
 
-def kpi_top_products(spark: SparkSession, source_dir: str, n: int | None = None, root: str | None = None) -> DataFrame:
+def kpi_top_products(
+    spark: SparkSession, source_dir: str, n: int | None = None, root: str | None = None, tables: str | None = None
+) -> DataFrame:
     """Products by rounded price revenue, labelled with their category; stored as top_products."""
+    if tables:
+        products = read_table(spark, f"{tables.rstrip('/')}/dim_product")
+        return store_kpi(spark, K.kpi_top_products(kpi_fact(spark, source_dir, tables), products, n=n), "top_products", root)
     s = silver(spark, source_dir)
     fact = sales_lines(s.items, s.orders, s.customers, s.products)
     return store_kpi(spark, K.kpi_top_products(fact, s.products, n=n, key="product_id"), "top_products", root)
 
 
-def kpi_customer_retention(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def kpi_customer_retention(spark: SparkSession, source_dir: str, root: str | None = None, tables: str | None = None) -> DataFrame:
     """Share of fact customers with more than one distinct order; stored as customer_retention."""
-    return store_kpi(spark, K.kpi_customer_retention(sales(spark, source_dir)), "customer_retention", root, [])
+    return store_kpi(spark, K.kpi_customer_retention(kpi_fact(spark, source_dir, tables)), "customer_retention", root, [])
 
 
-def kpi_delivery_delays(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def kpi_delivery_delays(spark: SparkSession, source_dir: str, root: str | None = None, tables: str | None = None) -> DataFrame:
     """Lateness of fact lines against the estimated delivery date; stored as delivery_delays."""
-    return store_kpi(spark, K.kpi_delivery_delays(sales(spark, source_dir)), "delivery_delays", root, [])
+    return store_kpi(spark, K.kpi_delivery_delays(kpi_fact(spark, source_dir, tables)), "delivery_delays", root, [])
 
 
-def kpi_order_status(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def kpi_order_status(spark: SparkSession, source_dir: str, root: str | None = None, tables: str | None = None) -> DataFrame:
     """Distinct orders per status and their share of all fact orders; stored as order_status."""
-    return store_kpi(spark, K.kpi_order_status(sales(spark, source_dir)), "order_status", root, [])
+    return store_kpi(spark, K.kpi_order_status(kpi_fact(spark, source_dir, tables)), "order_status", root, [])
 
 
 # ---------------------------------------------------------------- quality reports
@@ -555,9 +566,11 @@ def upsert_order_changes(spark: SparkSession, orders_path: str, changes: DataFra
 
 
 def incremental_order_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Store silver orders, then merge the change feed into them as one batch."""
+    """Merge the change feed as one batch into the stored silver orders, which are stored
+    from the raw tables first if ``root`` has none."""
     path = f"{work_root(spark, root)}/silver_orders"
-    upserts.store_upsert_target(clean_orders(spark, source_dir), path)
+    if not is_complete_table(spark, path):
+        upserts.store_upsert_target(clean_orders(spark, source_dir), path)
     return upsert_order_changes(spark, path, _changes(spark, source_dir))
 
 
@@ -627,9 +640,11 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str, horizon: int
 # ---------------------------------------------------------------- stored outputs
 
 
-def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None, ingested_at: datetime | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, source_dir: str, root: str | None = None, ingested_at: datetime | None = None, csv: bool = False
+) -> DataFrame:
     """Rebuild and store every table from raw sources to KPIs; row count per table."""
-    return refresh.full_refresh(spark, source_dir, work_root(spark, root), ingested_at)
+    return refresh.full_refresh(spark, source_dir, work_root(spark, root), ingested_at, csv=csv)
 
 
 def store_partitioned_fact(fact: DataFrame, path: str) -> DataFrame:

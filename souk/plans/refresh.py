@@ -79,7 +79,7 @@ DEPENDS_ON = {
 WIDENED = {"silver_orders", "silver_order_items"}
 
 
-def _builders(spark: SparkSession, source_dir: str, stored: Callable[[str], DataFrame], ingested_at: datetime | None):
+def _builders(spark: SparkSession, source_dir: str, stored: Callable[[str], DataFrame], ingested_at: datetime | None, csv: bool):
     def silver_job(name: str) -> Callable[[], DataFrame]:
         src, fn = _SILVER_OF[name]
         return lambda: fn(stored(src))
@@ -91,7 +91,7 @@ def _builders(spark: SparkSession, source_dir: str, stored: Callable[[str], Data
         return Q.data_quality_metrics(jobs)
 
     builders: dict[str, Callable[[], DataFrame]] = {
-        **{name: (lambda t=table: bronze(spark, source_dir, t, ingested_at)) for name, table in _BRONZE_SOURCE.items()},
+        **{name: (lambda t=table: bronze(spark, source_dir, t, ingested_at, csv)) for name, table in _BRONZE_SOURCE.items()},
         **{name: silver_job(name) for name in _SILVER_OF},
         "data_quality_metrics": quality,
         "dim_customer": lambda: dim_customer(stored("silver_customers")),
@@ -117,6 +117,7 @@ def full_refresh(
     resume: bool = False,
     tables: Sequence[str] | None = None,
     parallelism: int = 4,
+    csv: bool = False,
 ) -> DataFrame:
     """Rebuild and store the 18 tables; return (table_name, row_count) per stored table.
 
@@ -124,7 +125,8 @@ def full_refresh(
     landings, or the five KPIs) run as concurrent Spark jobs from up to ``parallelism``
     threads, so small jobs share the cluster instead of queueing. ``tables`` limits the
     run to a subset whose missing inputs are already stored; ``resume`` goes on with the
-    newest run under ``root`` and keeps the tables that it finished.
+    newest run under ``root`` and keeps the tables that it finished. With ``csv`` the raw
+    tables are folders of header CSV files.
     """
     root = root.rstrip("/")
     wanted = [t for t in REFRESH_ORDER if tables is None or t in tables]
@@ -139,9 +141,9 @@ def full_refresh(
 
     def record(name: str) -> str:
         raw = _BRONZE_SOURCE.get(name)
-        return f"{run}/{name}" + (f"-{files.fingerprint(spark, source_path(source_dir, raw))}" if raw else "")
+        return f"{run}/{name}" + (f"-{files.fingerprint(spark, f"{source_dir}/{raw}" if csv else source_path(source_dir, raw))}" if raw else "")
 
-    builders = _builders(spark, source_dir, stored, ingested_at)
+    builders = _builders(spark, source_dir, stored, ingested_at, csv)
     rebuilt: set[str] = set()
     counts: dict[str, int] = {}
 

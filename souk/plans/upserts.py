@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import changes as H
-from souk.sources.tables import overwrite_table, read_table, replace_partitions
+from souk.sources.tables import overwrite_table, partition_columns, read_table, replace_partitions
 
 PARTITION = "purchase_month_index"
 
@@ -30,10 +30,19 @@ def store_upsert_target(orders: DataFrame, path: str) -> None:
     overwrite_table(target.select("*", _month_index()), path, partition_by=[PARTITION])
 
 
+def prepare_target(spark: SparkSession, path: str) -> None:
+    """Give silver orders that a silver job or a refresh stored the layout of an upsert target.
+
+    A target that has it keeps its rows and the changes applied to them."""
+    if partition_columns(spark, path) != [PARTITION]:
+        store_upsert_target(read_table(spark, path), path)
+
+
 def apply_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
     """Merge a batch of changes into the stored target at ``path``, rewriting only the
     purchase months of the orders the batch touches. Idempotent: replaying a batch, or
     finishing one that stopped midway, gives the same table."""
+    prepare_target(spark, path)
     stored = read_table(spark, path)
     touched = changes.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     located = touched.join(stored.select("order_id", PARTITION), "order_id", "left")

@@ -31,6 +31,12 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

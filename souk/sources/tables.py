@@ -184,7 +184,7 @@ def _staging_prefix(path: str) -> str:
     return f"{path.rstrip('/')}_staging-{time.time_ns():020d}-"
 
 
-def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns that the stored table at ``path`` is partitioned by."""
     found: list[str] = []
     while inner := [n for n in files.list_names(spark, path) if "=" in n and not n.startswith(("_", "."))]:
@@ -193,22 +193,40 @@ def _partition_columns(spark: SparkSession, path: str) -> list[str]:
     return found
 
 
+_APPLIED = "_APPLIED"  # marks staged partitions that are in their table
+
+
+def _put_partitions(spark: SparkSession, staging: str, path: str, partition_by: list[str], fmt: str, schema: T.StructType | None = None) -> None:
+    reader = spark.read.format(fmt)
+    staged = (reader.schema(schema) if schema else reader).load(staging)
+    writer = staged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).save(path)
+    files.mark(spark, f"{staging}/{_APPLIED}")
+
+
 def recover_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Finish a replacement that stopped after its staged copy committed.
+    """Finish a replacement, of a table or of some partitions, that stopped after its staged
+    copy committed.
 
     An overwrite first commits the new rows to a staging sibling. If the
     process stopped while copying them into place, the table folder is incomplete and
     the staged copy is whole, so the copy is redone from it.
     """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    siblings = files.list_names(spark, parent)
+    for candidate in (n for n in siblings if n.startswith(name + "_partitions-")):
+        staging = f"{parent}/{candidate}"
+        # Replacing the same partitions once more does no harm; every later write waits for it.
+        if files.is_complete_table(spark, staging) and not files.exists(spark, f"{staging}/{_APPLIED}"):
+            _put_partitions(spark, staging, path, partition_columns(spark, staging), fmt)
     if files.is_complete_table(spark, path):
         return
-    parent, _, name = path.rstrip("/").rpartition("/")
-    staged = [n for n in files.list_names(spark, parent) if n.startswith(name + "_staging-")]
+    staged = [n for n in siblings if n.startswith(name + "_staging-")]
     for candidate in sorted(staged, reverse=True):
         staging = f"{parent}/{candidate}"
         if files.is_complete_table(spark, staging):
-            _write(spark.read.format(fmt).load(staging), path, fmt, _partition_columns(spark, staging))
-            return
+            _write(spark.read.format(fmt).load(staging), path, fmt, partition_columns(spark, staging))
+            break
 
 
 def overwrite_table(
@@ -242,19 +260,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
 
     The other partitions stay as they are (dynamic partition overwrite). The rows are
     first committed to a staging sibling, since callers usually read the partitions
-    they replace.
+    they replace; a replacement that stops midway is finished by ``recover_table``.
     """
     spark = df.sparkSession
+    recover_table(spark, path, fmt)
     # Not named as staging of the table: it holds some partitions only.
-    staging = f"{path.rstrip('/')}_partitions-{uuid.uuid4().hex[:12]}"
+    staging = f"{path.rstrip('/')}_partitions-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     _write(df, staging, fmt, partition_by)
-    staged = spark.read.format(fmt).load(staging).select(*df.columns)
-    (
-        staged.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .save(path)
-    )
+    _put_partitions(spark, staging, path, partition_by, fmt, df.schema)
     files.remove_own(spark, staging)
     return path

@@ -1,6 +1,8 @@
 """Stored tables: CSV round trips, overwrite, schema widening, self-reads and restarts."""
 
 import os
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 
 from souk.plans import jobs, refresh
 from souk.plans.inputs import star
-from souk.sources import files
+from souk.sources import files, tables
 from souk.sources.schemas import CUSTOMERS, ORDER_ITEMS
-from souk.sources.tables import SchemaMismatch, overwrite_table, read_csv_source, read_table, write_csv
+from souk.sources.tables import (
+    SchemaMismatch, overwrite_table, read_csv_source, read_source, read_table, replace_partitions, write_csv,
+)
 from tests.conftest import SF001, assert_same_rows
 
 # Made-up customers that are hard to round-trip through CSV.
@@ -136,10 +140,11 @@ def test_resumed_refresh_keeps_nothing_of_an_earlier_one(spark, scratch):
 
 
 def test_silver_jobs_store_tables_and_one_metrics_row_each(spark, scratch):
-    for job in (jobs.silver_customers, jobs.silver_products, jobs.silver_orders, jobs.silver_order_items):
-        job(spark, SF001, root=scratch)
+    silver_jobs = (jobs.silver_customers, jobs.silver_products, jobs.silver_orders, jobs.silver_order_items)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda job: job(spark, SF001, root=scratch), silver_jobs))
     jobs.silver_customers(spark, SF001, root=scratch)
-    stored = read_table(spark, f"{scratch}/data_quality_metrics")
+    stored = jobs.cleaning_counts(spark, scratch)
     assert_same_rows(stored.collect(), jobs.data_quality_metrics(spark, SF001).collect())
     assert read_table(spark, f"{scratch}/silver_order_items").count() == stored.where("table_name = 'OrderItems'").first().clean_rows
 
@@ -167,3 +172,45 @@ def test_failed_overwrite_keeps_the_stored_rows(spark, scratch):
     with pytest.raises(Exception, match="made up"):
         overwrite_table(failing, path)
     assert read_table(spark, path).count() == 5
+
+
+def test_stopped_replacement_of_partitions_is_finished(spark, scratch, monkeypatch):
+    path = f"{scratch}/parts"
+    rows = spark.range(20).select("id", (F.col("id") % 4).alias("part"), F.lit(0).alias("v"))
+    overwrite_table(rows, path, partition_by=["part"])
+
+    def stop_after_deleting(spark, staging, path, *rest):
+        shutil.rmtree(f"{path}/part=1")
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_put_partitions", stop_after_deleting)
+        with pytest.raises(RuntimeError, match="made up"):
+            replace_partitions(rows.where("part = 1").withColumn("v", F.lit(1)), path, ["part"])
+    for _ in range(2):
+        assert sorted((r.id, r.v) for r in read_table(spark, path).collect()) == [(i, int(i % 4 == 1)) for i in range(20)]
+    replace_partitions(rows.where("part = 1").withColumn("v", F.lit(2)), path, ["part"])
+    assert read_table(spark, path).agg(F.sum("v")).first()[0] == 10
+
+
+def test_stored_tables_serve_upserts_and_kpis(spark, scratch):
+    refresh.full_refresh(spark, SF001, scratch)
+    for kpi in (jobs.kpi_revenue_trends, jobs.kpi_top_products, jobs.kpi_customer_retention, jobs.kpi_delivery_delays, jobs.kpi_order_status):
+        assert_same_rows(kpi(spark, "unused", tables=scratch).collect(), kpi(spark, SF001).collect())
+    changes = spark.read.parquet(f"{SF001}/order_status_changes.parquet")
+    once = jobs.incremental_order_upsert(spark, SF001, root=scratch).collect()
+    assert_same_rows(once, jobs.incremental_order_upsert(spark, SF001).collect())
+    one = jobs.upsert_order_changes(spark, f"{scratch}/silver_orders", changes.limit(1)).collect()
+    assert_same_rows(one, once)
+    assert_same_rows(jobs.streaming_order_status_upsert(spark, SF001, root=scratch).collect(), once)
+
+
+def test_refresh_from_csv_equals_parquet(spark, scratch):
+    at = datetime(2024, 1, 1)
+    for table in ("customers", "products", "shop_orders", "order_items"):
+        write_csv(read_source(spark, SF001, table), f"{scratch}/csv/{table}")
+    counts = refresh.full_refresh(spark, f"{scratch}/csv", f"{scratch}/a", at, csv=True)
+    assert_same_rows(counts.collect(), refresh.full_refresh(spark, SF001, f"{scratch}/b", at).collect())
+    for name in ("silver_orders", "fact_sales", "revenue_trends"):
+        a, b = (read_table(spark, f"{scratch}/{root}/{name}") for root in "ab")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
