@@ -1,9 +1,10 @@
 """Find personal data in texts, and the words that give it away, and blank both out.
 
-E-mail addresses, IP addresses, card and phone numbers are found by pattern. A word beside
+E-mail addresses, IP addresses, card and phone numbers are found by pattern. A word near
 such an entity reveals it when the corpus hardly uses the word elsewhere: whoever reads the
-word can then tell the entity. How much a word discloses is estimated from how often the two
-stand together in the whole corpus, against how often the word occurs at all.
+word can then tell the entity. How much a word discloses is the share of the different texts
+with the word in which it stands near the entity, so neither copies nor the size of the corpus
+count. A word that reveals an entity is blanked out wherever it stands.
 """
 
 from __future__ import annotations
@@ -22,22 +23,22 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
-WORD = r"[^\x20\x09-\x0D]+"
-BESIDE = 40  # characters on either side of an entity whose words may reveal it
+SPACES = r"[\x20\x09-\x0D]+"
+BESIDE = 200  # characters on either side of an entity whose words may reveal it
 MIN_TOGETHER = 3
-MIN_BITS = 10.0  # information that the word gives about the entity
-MIN_SHARE = 0.5  # of the word's occurrences that stand beside the entity
+MIN_SHARE = 0.5  # of the texts with the word that have it near the entity
 
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
-def find_spans(text: Column, pattern: str) -> Column:
+def find_spans(text: Column, pattern: str | Column) -> Column:
     """Start, end (in characters) and value of each leftmost, non-overlapping match.
 
     The texts between matches and the matches themselves alternate, so their lengths add up
     to the places.
     """
-    matches, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    pattern = F.lit(pattern)
+    matches, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
     parts = F.arrays_zip(matches.alias("value"), F.slice(between, F.lit(1), F.size(matches)).alias("gap"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
@@ -47,7 +48,7 @@ def find_spans(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("spans"))
 
     found = F.aggregate(parts, start, add, lambda s: s["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(_SPAN))
+    return F.when(F.regexp_like(text, pattern), found).otherwise(F.array().cast(_SPAN))
 
 
 def _digits(value: Column) -> Column:
@@ -86,6 +87,44 @@ def _marked(kind: str) -> Column:
     return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
+def _words(text: Column) -> Column:
+    """The different words of a text, as they stand."""
+    return F.array_distinct(F.filter(F.split(text, SPACES), lambda w: w != ""))
+
+
+def _term(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
+def _any_of(words: Column) -> Column:
+    """A pattern for whole words, each taken literally."""
+    literal = F.transform(words, lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    return F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(literal, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
+
+
+def _context(text: Column, span: Column) -> Column:
+    """The whole words around a span. Words that touch it are part of it."""
+    low = F.greatest(span["start"] - BESIDE, F.lit(0))
+    before, after = F.substring(text, low + 1, span["start"] - low), F.substring(text, span["end"] + 1, F.lit(BESIDE))
+    opens, closes = F.when(low == 0, " ").otherwise(""), F.when(span["end"] + BESIDE >= F.length(text), " ").otherwise("")
+    cut = lambda part: F.regexp_replace(part, r"^[^\x20\x09-\x0D]+|[^\x20\x09-\x0D]+$", "")
+    return F.concat(cut(F.concat(opens, before)), F.lit(" "), cut(F.concat(after, closes)))
+
+
+def _telling_terms(rows: DataFrame, base: DataFrame) -> DataFrame:
+    """Terms that reveal an entity, counted over different texts."""
+    near = base.where(F.size("beside") > 0).select("print", "beside").dropDuplicates(["print"]).select("print", F.explode("beside").alias("b"))
+    words = near.select("print", "b.entity", F.explode(_words(F.col("b.context"))).alias("w")).select("print", "entity", _term(F.col("w")).alias("term"))
+    by_text = words.groupBy("entity", "term", "print").agg(F.count("*").alias("n"))
+    together = by_text.groupBy("entity", "term").agg(F.sum("n").alias("n"), F.count("*").alias("together")).where(F.col("n") >= MIN_TOGETHER)
+    most = stored(together.groupBy("term").agg(F.max("together").alias("together")), "terms")
+
+    copies = stored(base.groupBy("print").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    weighed = rows.join(copies, "print", "left").select((1 / F.coalesce("copies", F.lit(1))).alias("weight"), F.explode(_words(F.col("text"))).alias("w"))
+    texts = weighed.select("weight", _term(F.col("w")).alias("term")).join(most, "term").groupBy("term", "together").agg(F.round(F.sum("weight")).alias("texts"))
+    return stored(texts.where(F.col("together") >= MIN_SHARE * F.col("texts")).select("term"), "telling")
+
+
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, print (a hash of the text) and one array of spans for each kind of personal data,
     and for the words that reveal it (kind ``term``).
@@ -99,33 +138,19 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     checked = matched.select("key", "print", "text", *[_checked(k).alias(k) for k in PATTERNS])
     every = F.concat(*PATTERNS)
     beside = F.transform(every, lambda s: F.struct(
-        F.greatest(s["start"] - BESIDE, F.lit(0)).alias("from"),
         s["value"].alias("entity"),
-        F.substring(F.col("text"), F.greatest(s["start"] - BESIDE, F.lit(0)) + 1, s["end"] - F.greatest(s["start"] - BESIDE, F.lit(0)) + BESIDE).alias("context"),
+        _context(F.col("text"), s).alias("context"),
     ))
     base = stored(checked.select("key", "print", *PATTERNS, beside.alias("beside")), "personal-data")
 
-    near = base.select("key", "print", F.concat(*PATTERNS).alias("known"), F.explode("beside").alias("b")).select(
-        "key", "print", "known", "b.entity", "b.from", F.length("b.context").alias("size"), F.explode(find_spans(F.col("b.context"), WORD)).alias("w")
-    )
-    start, end = F.col("from") + F.col("w.start"), F.col("from") + F.col("w.end")
-    # A word cut by the context's edge is not a whole word; one that touches an entity is part of it.
-    whole = ((F.col("w.start") > 0) | (F.col("from") == 0)) & (F.col("w.end") < F.col("size"))
-    words = near.where(whole).select("key", "print", "known", "entity", F.xxhash64(F.lower("w.value")).alias("term"), start.alias("start"), end.alias("end"), F.col("w.value").alias("value"))
-    words = words.where(~F.exists("known", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))).drop("known")
-
-    together = words.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_TOGETHER)
-    occurrences = rows.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("w")).where("w != ''").groupBy(F.xxhash64(F.lower("w")).alias("term")).agg(F.count("*").alias("alone"))
-    entities = words.groupBy("entity").agg(F.countDistinct("key", "print").alias("holders"))
-    total = rows.agg(F.count("*").alias("texts"))
-    share = F.col("together") / F.greatest("alone", "together")
-    bits = F.log2(share * F.col("texts") / F.col("holders"))
-    telling = together.join(occurrences, "term").join(entities, "entity").join(F.broadcast(total)).where((share >= MIN_SHARE) & (bits >= MIN_BITS)).select("entity", "term")
-    terms = words.join(telling, ["entity", "term"]).groupBy("key", "print").agg(F.array_sort(F.collect_set(F.struct("start", "end", "value"))).alias(TERM))
-
+    held = rows.select("key", "print", F.explode(_words(F.col("text"))).alias("w")).withColumn("term", _term(F.col("w")))
+    telling = held.join(_telling_terms(rows, base), "term").groupBy("key", "print").agg(F.collect_set("w").alias("words"))
     same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("print") == F.col("_print"))
-    found = base.join(terms.withColumnsRenamed({"key": "_key", "print": "_print"}), same, "left")
-    return found.select(F.col("key").alias(key), "print", *PATTERNS, F.coalesce(TERM, F.array().cast(_SPAN)).alias(TERM))
+    renamed = {"key": "_key", "print": "_print"}
+    marked = rows.join(stored(telling.withColumnsRenamed(renamed), "held"), same).select("key", "print", find_spans(F.col("text"), _any_of(F.col("words"))).alias(TERM))
+    found = base.join(marked.dropDuplicates(["key", "print"]).withColumnsRenamed(renamed), same, "left").withColumn("known", F.concat(*PATTERNS))
+    apart = F.filter(TERM, lambda t: ~F.exists("known", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return found.select(F.col("key").alias(key), "print", *PATTERNS, F.coalesce(apart, F.array().cast(_SPAN)).alias(TERM))
 
 
 def blank_out(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -65,3 +65,19 @@ def test_words_that_reveal_an_entity_are_blanked_out(spark):
     assert changed[0] == "call <phone> now" and len(changed) == 6
     assert changed[1].startswith("the <term> <term> <term> <email> to the test")
     assert blank_out(docs.limit(0)).count() == 0
+
+
+def _blanked(spark, texts):
+    rows = blank_out(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    return [r.text for r in rows]
+
+
+def test_revealing_words_are_blanked_out_where_the_entity_is_absent(spark):
+    far = "and so on " * 12
+    texts = [f"Zanzibert {far} zan@made.up and so on {i}" for i in range(4)]
+    texts += ["and ZANZIBERT so on", "so on Zanzibert", r"and so on odd\E.* so", *[f"and so on {i}" for i in range(9)]]
+    texts += [rf"odd\E.* {far} +49 30 1234567 and so on {i}" for i in range(3)]
+    got = _blanked(spark, texts)
+    assert got[:4] == [f"<term> {far} <email> and so on {i}" for i in range(4)]
+    assert got[4:7] == ["and <term> so on", "so on <term>", "and so on <term> so"]
+    assert got[7:16] == texts[7:16]
