@@ -81,3 +81,12 @@ def test_revealing_words_are_blanked_out_where_the_entity_is_absent(spark):
     assert got[:4] == [f"<term> {far} <email> and so on {i}" for i in range(4)]
     assert got[4:7] == ["and <term> so on", "so on <term>", "and so on <term> so"]
     assert got[7:16] == texts[7:16]
+
+
+def test_neither_copies_nor_size_decide_what_reveals_an_entity(spark):
+    telling = [f"Zanzibert at zan@made.up at {i}" for i in range(3)]
+    for copies, others in ((1, 5), (300, 5), (1, 3000)):
+        got = _blanked(spark, telling * copies + [f"at {i}" for i in range(others)])
+        assert got[:3] == [f"<term> at <email> at {i}" for i in range(3)]
+    # Copies of a text without the entity are one text as well.
+    assert _blanked(spark, telling + ["Zanzibert at"] * 50 + [f"at {i}" for i in range(9)])[3] == "<term> at"
