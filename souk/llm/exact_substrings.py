@@ -5,7 +5,8 @@ Sorting every suffix of the corpus would shuffle it hundreds of times over. Each
 smallest hash. Equal strings choose the same piece, and about one byte in eighty begins
 one. Pieces that occur once are done with. For the others, the suffixes that begin at the
 piece are sorted, and strings are equal where both the sorted suffixes and the bytes
-before the piece agree.
+before the piece agree. Where a piece has too many different surroundings for one task, its
+strings are counted one by one instead, by their hashes.
 """
 
 from __future__ import annotations
@@ -96,11 +97,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*(part.field(n) for n in names), texts], [*names, "bytes"])
 
 
-def repeated_strings(texts: list[bytes], place: np.ndarray, copies: np.ndarray, groups: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_strings(texts: list[bytes], place: np.ndarray, copies: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of repeated strings within contexts: the context's row, first and last string.
 
     Contexts of one group hold the same piece. A string is named by its distance to the piece
-    and compared only with strings at the same distance, from ``low`` up to ``high``.
+    and compared only with strings at the same distance.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     begins = np.cumsum([0, *map(len, texts)])
@@ -108,7 +109,7 @@ def repeated_strings(texts: list[bytes], place: np.ndarray, copies: np.ndarray,
     piece = begins[:-1] + lead
     order, shared = sort_suffixes(data, piece, begins[1:], groups)
     windows, repeated = Windows(data), np.zeros((len(texts), 256), bool)
-    farthest, nearest, piece, copies, place_in = np.minimum(lead, high - 1)[order], np.maximum(lead - count + 1, low)[order], piece[order], copies[order], lead[order]
+    farthest, nearest, piece, copies, place_in = lead[order], (lead - count + 1)[order], piece[order], copies[order], lead[order]
     for distance in range(int(nearest.min()), int(farthest.max()) + 1):
         rows = np.flatnonzero((nearest <= distance) & (distance <= farthest))
         if not len(rows):
@@ -126,13 +127,38 @@ def repeated_strings(texts: list[bytes], place: np.ndarray, copies: np.ndarray,
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, bounds in whole_groups(batches, "group"):
+    for table, bounds in whole_groups(batches, "piece"):
         groups = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        columns = {n: table.column(n).to_numpy() for n in ("place", "copies", "low", "high", "piece", "context")}
-        rows, first, last = repeated_strings(table.column("bytes").to_pylist(), columns["place"], columns["copies"], groups, columns["low"], columns["high"])
+        columns = {n: table.column(n).to_numpy() for n in ("place", "copies", "piece", "context")}
+        rows, first, last = repeated_strings(table.column("bytes").to_pylist(), columns["place"], columns["copies"], groups)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (columns["piece"][rows], columns["context"][rows], first, last)], ["piece", "context", "first", "last"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each context's 200-byte strings, by number and hash."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, 2_000):
+            part = batch.slice(low, 2_000)
+            texts = part.column("bytes").to_pylist()
+            data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+            counts = np.diff(offsets) - LENGTH + 1
+            rows = np.repeat(np.arange(len(counts)), counts)
+            at = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+            starts = offsets[rows] + at
+            strings = Windows(data).hashes(starts, starts + LENGTH).view(np.int64)
+            taken = pa.array(rows)
+            yield pa.RecordBatch.from_arrays([*(part.column(n).take(taken) for n in ("piece", "context", "copies")), pa.array(at), pa.array(strings)], ["piece", "context", "copies", "at", "string"])
+
+
+def count_strings(cut: DataFrame) -> DataFrame:
+    """Runs of repeated strings within contexts, each string counted on its own."""
+    strings = cut.mapInArrow(_strings, "piece bigint, context bigint, copies bigint, at bigint, string bigint")
+    repeated = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    found = strings.join(repeated, "string", "left_semi").groupBy("piece", "context").agg(F.collect_set("at").alias("at"))
+    edges = lambda step: F.array_sort(F.filter("at", lambda i: ~F.array_contains("at", i + step)))
+    return found.select("piece", "context", F.inline(F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))))
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, text, found) -> (key, n_bytes, spans, kept)"""
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -170,26 +196,24 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", gro
     is empty. Repeated rows repeat each other's text. Other columns are not carried.
 
     Contexts equal in all bytes are compared once, so copies cost no more than one. A piece
-    with over ``group_contexts`` different contexts is split by distance to the piece.
+    with over ``group_contexts`` occurrences never meets in one task: its strings are
+    counted by their hashes.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("print", F.xxhash64("text"))
     kind = rows.schema["key"].dataType.simpleString()
     filed = rows.select("key", "print", "text").mapInArrow(_filed, f"key {kind}, print bigint, piece bigint, context bigint, place bigint")
     often = filed.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece")
     shared = stored(filed.join(often, "piece"), "pieces")
-    contexts = shared.groupBy("piece", "context").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("key", "print", "place")])
-    wanted = contexts.groupBy("key", "print").agg(F.collect_list(F.struct("piece", "context", "place", "copies")).alias("wanted"))
-    cut = _joined(rows, wanted, "inner").select("text", "wanted").mapInArrow(_cut, "piece bigint, context bigint, place bigint, copies bigint, bytes binary")
-
     sizes = shared.groupBy("piece").agg(F.count("*").alias("n")).where(F.col("n") > group_contexts)
-    parts = F.least(F.lit(LENGTH - PIECE + 1), F.ceil(F.coalesce("n", F.lit(1)) / group_contexts)).cast("int")
-    split = cut.join(sizes, "piece", "left").withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    edge = lambda part: F.floor(part * (LENGTH - PIECE + 1) / F.col("parts")).cast("bigint")
-    grouped = split.select(
-        F.xxhash64("piece", "part").alias("group"), "piece", "context", "place", "copies", "bytes",
-        edge(F.col("part")).alias("low"), edge(F.col("part") + 1).alias("high"),
-    )
-    found = grouped.repartition("group").sortWithinPartitions("group").mapInArrow(_compared, "piece bigint, context bigint, first bigint, last bigint")
+    large = stored(sizes.select("piece"), "large-pieces")
+
+    def cut(filed: DataFrame) -> DataFrame:
+        contexts = filed.groupBy("piece", "context").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("key", "print", "place")])
+        wanted = contexts.groupBy("key", "print").agg(F.collect_list(F.struct("piece", "context", "place", "copies")).alias("wanted"))
+        return _joined(rows, wanted, "inner").select("text", "wanted").mapInArrow(_cut, "piece bigint, context bigint, place bigint, copies bigint, bytes binary")
+
+    grouped = cut(shared.join(large, "piece", "left_anti")).repartition("piece").sortWithinPartitions("piece")
+    found = grouped.mapInArrow(_compared, "piece bigint, context bigint, first bigint, last bigint").unionByName(count_strings(cut(shared.join(large, "piece", "left_semi"))))
     start = F.shiftright("place", 16)
     spans = shared.join(found, ["piece", "context"]).select("key", "print", F.struct((start + F.col("first")).alias("start"), (start + F.col("last") + LENGTH).alias("end")).alias("span"))
     by_text = spans.groupBy("key", "print").agg(F.collect_set("span").alias("found"))

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from souk.llm.exact_substrings import LENGTH, remove_repeats
+from souk.llm.exact_substrings import LENGTH, count_strings, remove_repeats
 from souk.llm.suffix_sort import sort_suffixes
 
 
@@ -64,3 +64,14 @@ def test_stored_documents_and_odd_rows(spark):
     repeated = spark.createDataFrame([(None, "z" * 100 + "y" * 150, 1), (None, "z" * 100 + "y" * 150, 2)], "doc_id long, text string, kept int")
     assert [r.kept for r in remove_repeats(repeated).collect()] == [b"", b""]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_strings_of_a_large_piece_are_counted_one_by_one(spark):
+    rng = random.Random(8)
+    noise = lambda n: bytes(rng.choices(range(256), k=n))
+    line, ahead = noise(60), noise(150)
+    texts = [noise(140) + line + noise(100) for _ in range(300)] + [noise(20) + ahead + line + noise(50) for _ in range(3)]
+    contexts = spark.createDataFrame([(1, i, 1, bytearray(t)) for i, t in enumerate(texts)], "piece long, context long, copies long, bytes binary")
+    rows = count_strings(contexts.repartition(8)).collect()
+    # The common line is shorter than a string, so only the three with more in common repeat.
+    assert sorted((r.context, r.first, r.last) for r in rows) == [(i, 20, 30) for i in range(300, 303)]
