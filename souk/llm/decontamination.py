@@ -5,6 +5,8 @@ most ``MAX_EDITS`` of the item's words edited must share many short runs of word
 at places that agree on where the stretch begins. Those stretches are embedded by the CGK
 random walk, under which a small edit distance becomes a small Hamming distance, and
 looked up by repeated bit sampling. Every hit is then verified by exact edit distance.
+Items of a few words are only looked up as they stand, since edits would turn them into
+ordinary text.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from souk.llm.tokens import Words, mix, raw_texts, slices
 
 MAX_EDITS = 0.2
-MIN_WORDS = 8
+MIN_WORDS = 8  # shorter items must match exactly
 SAMPLED = 2
 REPEATS = 48
 BLOCK_BYTES = 4 << 20
@@ -78,6 +80,15 @@ class Items:
         order = np.argsort(hashes[inside], kind="stable")
         self.runs, self.run_items = hashes[inside][order], row[inside][order]
         self.run_offsets = (starts[inside] - self.firsts[row[inside]])[order]
+        self.short = []  # number of words, sorted hashes and their items
+        for n in range(1, MIN_WORDS):
+            rows = np.flatnonzero(found.counts == n)
+            if len(rows):
+                hashes, starts = found.shingles(n)
+                own = hashes[np.searchsorted(starts, found.firsts[rows])]
+                order = np.argsort(own, kind="stable")
+                self.short.append((n, own[order], len(self.ids) + order))
+                self.ids += [ids[i] for i in rows]
 
     def sampled(self, length: int, repeat: int) -> np.ndarray:
         """Which steps this repeat compares for items of ``length`` words."""
@@ -106,8 +117,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     Returns ``key``, ``item_key``, n_edits, first_word and end_word (the stretch of the
     document, in words from 0). Case of A-Z is ignored. Items of under ``MIN_WORDS`` words
-    match too much ordinary text and are not searched for; NULL and empty texts match
-    nothing. Repeated rows of ``docs`` repeat their result. Other columns are not carried.
+    match only as whole sequences of equal words, at their first place; NULL and empty texts
+    match nothing. Repeated rows of ``docs`` repeat their result. Other columns are not carried.
 
     The benchmark is a query set: it travels to the tasks in blocks of ``BLOCK_BYTES`` of
     text, and the documents are read once for each block, without a shuffle.
@@ -188,6 +199,15 @@ def _matches(index: Items, words: Words) -> list[tuple[int, int, int, int, int]]
         match = (edits, int(begin + a - first), int(begin + b - first))
         if edits <= allowed and match < best.get((doc, item), (length,)):
             best[doc, item] = match
+    for n, own, ids in index.short:
+        hashes, at = words.shingles(n)
+        low, high = np.searchsorted(own, hashes, "left"), np.searchsorted(own, hashes, "right")
+        held = np.flatnonzero(high > low)
+        _, once = np.unique(np.stack([words.docs[at[held]], low[held]]), axis=1, return_index=True)
+        for k in held[once]:
+            doc = words.docs[at[k]]
+            first = int(at[k] - words.firsts[doc])
+            best.update({(doc, item): (0, first, first + n) for item in ids[low[k] : high[k]]})
     return [(int(doc), int(item), *match) for (doc, item), match in sorted(best.items())]
 
 

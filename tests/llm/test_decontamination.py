@@ -68,3 +68,11 @@ def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(docs, bench).count() == 0
     assert find_leaks(spark.createDataFrame([(1, "a b c d e f g h i j")], docs.schema), bench).count() == 0
+
+
+def test_short_items_match_exactly(spark):
+    docs = ["so Who wrote it? who wrote it? yes", "who wrote it", "who wrote", None, "", "now who wrote it?"]
+    items = ["who wrote it?", "Who wrote IT?", "", None, "yes", "who never wrote"]
+    frame = lambda texts, key: spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string")
+    rows = find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert sorted(map(tuple, rows)) == [(0, 0, 0, 1, 4), (0, 1, 0, 1, 4), (0, 4, 0, 7, 8), (5, 0, 0, 1, 4), (5, 1, 0, 1, 4)]
