@@ -90,6 +90,15 @@ def kpi_order_status(fact: DataFrame) -> DataFrame:
     )
 
 
+def late_lines_by_status(fact: DataFrame) -> DataFrame:
+    """The order-status KPI with the number of late lines of each status."""
+    late = fact.groupBy("order_status").agg(F.count_if(F.col("delivery_delay_days") > 0).alias("late_lines"))
+    shares = kpi_order_status(fact)
+    # A NULL status is a group like any other.
+    late = late.withColumnRenamed("order_status", "_status")
+    return shares.join(late, F.col("order_status").eqNullSafe(F.col("_status"))).drop("_status")
+
+
 # Expected-result SQL (DuckDB) for each KPI over the raw tables.
 def round_mean_sql(col: str) -> str:
     """SQL for the mean of an integer column rounded half away from zero to 2 places,

@@ -15,45 +15,50 @@ from souk.functions import days_between, normalize_text, round_money
 from souk.operators.cleaning import drop_null_keys, keep_first_per_key, keep_positive
 
 
-def silver_customers(bronze: DataFrame) -> DataFrame:
-    """Customers with a key, one per ``customer_id``, city trimmed and upper-cased."""
-    kept = keep_first_per_key(drop_null_keys(bronze, "customer_id"), ["customer_id"])
-    return kept.withColumn("customer_city", normalize_text("customer_city"))
+def surviving_customers(bronze: DataFrame) -> DataFrame:
+    """One raw row for each ``customer_id``."""
+    return keep_first_per_key(drop_null_keys(bronze, "customer_id"), ["customer_id"])
 
 
-def silver_products(bronze: DataFrame, normalize_category: bool = True) -> DataFrame:
-    """Products with a key, one per ``product_id``, then only positive weights.
+def surviving_products(bronze: DataFrame) -> DataFrame:
+    """One raw row for each ``product_id``."""
+    return keep_first_per_key(drop_null_keys(bronze, "product_id"), ["product_id"])
 
-    The category label is trimmed and upper-cased unless ``normalize_category`` is false.
-    """
-    kept = keep_first_per_key(drop_null_keys(bronze, "product_id"), ["product_id"])
-    kept = keep_positive(kept, "product_weight_g")
-    if normalize_category:
-        kept = kept.withColumn("product_category_name", normalize_text("product_category_name"))
-    return kept
 
+def surviving_orders(bronze: DataFrame) -> DataFrame:
+    """One raw row for each ``order_id``."""
+    return keep_first_per_key(drop_null_keys(bronze, "order_id"), ["order_id"])
 
-def silver_orders(bronze: DataFrame) -> DataFrame:
-    """Orders with a key, one per ``order_id`` (chosen on the raw status), status
-    upper-cased without trimming, and ``delivery_days`` from purchase to delivery date.
 
-    Orders delivered before their purchase stay; :func:`invalid_orders` reports them.
-    """
-    kept = keep_first_per_key(drop_null_keys(bronze, "order_id"), ["order_id"])
-    return kept.withColumn("order_status", F.upper("order_status")).withColumn(
+def surviving_order_items(bronze: DataFrame) -> DataFrame:
+    """One raw row for each (order_id, order_item_id) of the lines with an order and a product.
+
+    A NULL ``order_item_id`` is one key value, so an order's unnumbered lines collapse."""
+    return keep_first_per_key(drop_null_keys(bronze, "order_id", "product_id"), ["order_id", "order_item_id"])
+
+
+def clean_customers(survivors: DataFrame) -> DataFrame:
+    """City trimmed and upper-cased."""
+    return survivors.withColumn("customer_city", normalize_text("customer_city"))
+
+
+def clean_products(survivors: DataFrame, normalize_category: bool = True) -> DataFrame:
+    """Only positive weights; the category label is trimmed and upper-cased unless
+    ``normalize_category`` is false."""
+    kept = keep_positive(survivors, "product_weight_g")
+    return kept.withColumn("product_category_name", normalize_text("product_category_name")) if normalize_category else kept
+
+
+def clean_orders(survivors: DataFrame) -> DataFrame:
+    """Status upper-cased without trimming, and ``delivery_days`` from purchase to delivery date."""
+    return survivors.withColumn("order_status", F.upper("order_status")).withColumn(
         "delivery_days", days_between("order_delivered_customer_date", "order_purchase_timestamp")
     )
 
 
-def silver_order_items(bronze: DataFrame) -> DataFrame:
-    """Lines with an order and a product, one per (order_id, order_item_id), then only
-    positive prices; adds ``revenue`` (price rounded to cents) and ``total_order_value``.
-
-    A NULL ``order_item_id`` is one key value, so an order's unnumbered lines collapse.
-    """
-    kept = keep_first_per_key(drop_null_keys(bronze, "order_id", "product_id"), ["order_id", "order_item_id"])
-    kept = keep_positive(kept, "price")
-    return kept.withColumns(
+def clean_order_items(survivors: DataFrame) -> DataFrame:
+    """Only positive prices; adds ``revenue`` (price rounded to cents) and ``total_order_value``."""
+    return keep_positive(survivors, "price").withColumns(
         {
             "revenue": round_money("price"),
             "total_order_value": F.col("price") + F.col("freight_value"),
@@ -61,6 +66,30 @@ def silver_order_items(bronze: DataFrame) -> DataFrame:
     )
 
 
+def silver_customers(bronze: DataFrame) -> DataFrame:
+    """Customers with a key, one per ``customer_id``, city trimmed and upper-cased."""
+    return clean_customers(surviving_customers(bronze))
+
+
+def silver_products(bronze: DataFrame, normalize_category: bool = True) -> DataFrame:
+    """Products with a key, one per ``product_id``, then only positive weights."""
+    return clean_products(surviving_products(bronze), normalize_category)
+
+
+def silver_orders(bronze: DataFrame) -> DataFrame:
+    """Orders with a key, one per ``order_id`` (chosen on the raw status), then cleaned.
+
+    Orders delivered before their purchase stay; :func:`invalid_orders` reports them.
+    """
+    return clean_orders(surviving_orders(bronze))
+
+
+def silver_order_items(bronze: DataFrame) -> DataFrame:
+    """Lines with an order and a product, one per (order_id, order_item_id), then only
+    positive prices."""
+    return clean_order_items(surviving_order_items(bronze))
+
+
 def invalid_orders(silver: DataFrame) -> DataFrame:
     """Silver orders delivered before they were bought, comparing full timestamps."""
     return silver.where(F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp"))

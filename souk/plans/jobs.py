@@ -8,12 +8,15 @@ default a fresh folder under the session's shared checkpoint folder is used.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import approx as A
+from souk.operators import baskets as B
 from souk.operators import changes as H
+from souk.operators import cube
 from souk.operators import customers as C
 from souk.operators import graph as G
 from souk.operators import kpis as K
@@ -24,13 +27,14 @@ from souk.operators import silver as S
 from souk.operators.star import STAR_CTES_SQL, fact_preview, sales_lines
 from souk.operators.star import dim_date as build_dim_date
 from souk.operators.star import fact_sales as build_fact
-from souk.plans import refresh, upserts
+from souk.plans import refresh, updates, upserts
 from souk.plans.inputs import bronze, kpi_fact, sales, silver, star, work_root
 from souk.streaming import feeds as streams
-from souk.sources.files import is_complete_table
 from souk.sources.schemas import BUSINESS_KEYS, DECLARED, TABLE_LABELS
 from souk.sources.tables import (
+    Release,
     compare_schema,
+    has_table,
     overwrite_table,
     read_csv_source,
     read_source,
@@ -102,7 +106,7 @@ def cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
     paths = [f"{root.rstrip('/')}/cleaning_counts/{name}" for name, _ in _SILVER.values()]
     rows = spark.createDataFrame([], _METRICS_SCHEMA)
     for path in paths:
-        if is_complete_table(spark, path):
+        if has_table(spark, path):
             rows = rows.unionByName(read_table(spark, path))
     return rows
 
@@ -198,14 +202,15 @@ def quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def store_star(spark: SparkSession, source_dir: str, root: str | None = None, ingested_at: datetime | None = None) -> str:
-    """Overwrite the stored customer and product dimensions and the fact together, so
-    the fact's surrogate keys always match the stored dimensions. Returns the root."""
+    """Store the customer and product dimensions and the fact, published together, so the
+    fact's surrogate keys always match the dimensions that readers see. Returns the root."""
     base = work_root(spark, root)
     st = star(spark, source_dir, ingested_at)
-    overwrite_table(st.dim_customer, f"{base}/dim_customer")
-    overwrite_table(st.dim_product, f"{base}/dim_product")
-    stored_dims = (read_table(spark, f"{base}/dim_customer"), read_table(spark, f"{base}/dim_product"))
-    overwrite_table(build_fact(st.silver.items, st.silver.orders, *stored_dims), f"{base}/fact_sales")
+    release = Release(spark, base)
+    release.overwrite("dim_customer", st.dim_customer)
+    release.overwrite("dim_product", st.dim_product)
+    release.overwrite("fact_sales", build_fact(st.silver.items, st.silver.orders, release.read("dim_customer"), release.read("dim_product")))
+    release.publish()
     return base
 
 
@@ -569,8 +574,8 @@ def incremental_order_upsert(spark: SparkSession, source_dir: str, root: str | N
     """Merge the change feed as one batch into the stored silver orders, which are stored
     from the raw tables first if ``root`` has none."""
     path = f"{work_root(spark, root)}/silver_orders"
-    if not is_complete_table(spark, path):
-        upserts.store_upsert_target(clean_orders(spark, source_dir), path)
+    if not has_table(spark, path):
+        upserts.store_orders(clean_orders(spark, source_dir), path)
     return upsert_order_changes(spark, path, _changes(spark, source_dir))
 
 
@@ -693,6 +698,52 @@ def ingest_csv_sources(spark: SparkSession, csv_root: str, root: str, ingested_a
     return spark.createDataFrame(rows, "table_name string, rows_read bigint")
 
 
+# ---------------------------------------------------------------- refreshes
+
+
+def refresh_kpis_from_stored_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the change feed into the stored orders and carry it through to fact and KPIs;
+    orders, their share and late lines per status of the renewed fact.
+
+    A ``root`` without tables gets them from a full refresh first."""
+    root = work_root(spark, root)
+    if not has_table(spark, f"{root}/fact_sales"):
+        refresh.full_refresh(spark, source_dir, root)
+    updates.refresh_kpis(spark, root, _changes(spark, source_dir))
+    return K.late_lines_by_status(read_table(spark, f"{root}/fact_sales"))
+
+
+def stored_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact without surrogate keys, whose numbering depends on the order of loads."""
+    return read_table(spark, f"{root.rstrip('/')}/fact_sales").drop("customer_key", "product_key")
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """What each refresh under ``root`` did with each table, apart from the quality metrics."""
+    log = read_table(spark, f"{root.rstrip('/')}/{refresh.LOG}")
+    return log.where("table_name != 'data_quality_metrics'").select("run", "table_name", "status", "row_count")
+
+
+def revenue_by_version(spark: SparkSession, root: str, versions: list[int]) -> DataFrame:
+    """The stored monthly revenue of several versions of the tables under ``root``."""
+    root = root.rstrip("/")
+    parts = [read_table(spark, f"{root}/revenue_trends", version=v).select(F.lit(v).alias("version"), "*") for v in versions]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def dashboard_sales_cube(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Sales for every combination of month, state and category, totals included; stored."""
+    path = f"{work_root(spark, root)}/sales_cube"
+    fact = sales(spark, source_dir, customer_attrs=("customer_state",), product_attrs=("product_category_name",))
+    overwrite_table(cube.sales_cube(fact), path)
+    return read_table(spark, path)
+
+
+def frequently_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often every two products are bought in one order, and how much above chance."""
+    return B.bought_together(sales(spark, source_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -722,8 +773,8 @@ def streaming_order_status_upsert(spark: SparkSession, source_dir: str, root: st
     """Apply the change feed as a stream to the stored silver orders; return them."""
     base = work_root(spark, root)
     path = f"{base}/silver_orders"
-    if not is_complete_table(spark, path):
-        upserts.store_upsert_target(clean_orders(spark, source_dir), path)
+    if not has_table(spark, path):
+        upserts.store_orders(clean_orders(spark, source_dir), path)
     feed = _feed(spark, source_dir, "order_status_changes", files_per_batch)
     streams.run(lambda: streams.upsert_changes_stream(feed, path, f"{base}/_checkpoints/order_status_upsert"))
     return upserts.read_orders(spark, path)
@@ -736,21 +787,10 @@ def streaming_revenue_trends(spark: SparkSession, source_dir: str, root: str | N
     order_months = s.orders.join(s.customers.select("customer_id"), "customer_id", "left_semi").select(
         "order_id", F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month")
     )
-    overwrite_table(order_months, f"{base}/order_months")
-    overwrite_table(s.products.select("product_id"), f"{base}/product_ids")
+    streams.start_revenue(base, order_months, s.products.select("product_id"))
     feed = _feed(spark, source_dir, "order_items", files_per_batch)
-    states = f"{base}/revenue_states"
-    streams.run(
-        lambda: streams.maintain_revenue(
-            feed,
-            f"{base}/order_months",
-            f"{base}/product_ids",
-            f"{base}/line_survivors",
-            states,
-            f"{base}/_checkpoints/revenue_trends",
-        )
-    )
-    return streams.revenue_from_state(spark, states)
+    streams.run(lambda: streams.maintain_revenue(feed, base, f"{base}/_checkpoints/revenue_trends"))
+    return streams.live_revenue(spark, base)
 
 
 # Expected-result SQL (DuckDB) for the stored-output jobs over the raw tables.

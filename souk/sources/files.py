@@ -19,11 +19,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_complete_table(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (staging, scratch)."""
     fs, hpath = _fs_and_path(spark, path)
@@ -31,10 +26,29 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small new file; false, and nothing is written, if ``path`` exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        return False
+    try:
+        out = fs.create(hpath, False)  # fails if another writer was faster
+    except Exception:
+        if fs.exists(hpath):
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
-    fs.create(hpath, True).close()
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

@@ -1,14 +1,19 @@
 """Reading sources and reading or replacing stored tables.
 
-Stored tables are addressed by path in a configurable format (Parquet by default).
-A table counts as stored only once Spark's write has committed, which leaves a
-``_SUCCESS`` marker; a half-written folder is never read as the table.
+Stored tables lie side by side under a root folder and are addressed by path, ``root/name``.
+Every write goes once into a new folder below the table. Small numbered files under
+``root/_versions`` name the folders that make up each table of the root; writing the next
+such file publishes all its changes at once. Readers take the newest one and never write,
+so they see whole tables that belong together, also while a job replaces them, and every
+earlier version stays readable. One process at a time may write under a root.
 """
 
 from __future__ import annotations
 
-import time
+import json
+import threading
 import uuid
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,25 +132,6 @@ def stamp_load_time(df: DataFrame, ingested_at: datetime | None = None) -> DataF
     return df.withColumn("ingestion_time", stamp)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: T.StructType | None = None) -> DataFrame:
-    """Read the committed contents of a stored table (with ``schema`` if given, which
-    also reads a table that has no rows yet)."""
-    recover_table(spark, path, fmt)
-    if not files.is_complete_table(spark, path):
-        raise FileNotFoundError(f"no committed table at {path}")
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
-def stored_schema(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> T.StructType | None:
-    """Schema of the committed table at ``path``, or None. Only metadata is read."""
-    if not files.is_complete_table(spark, path):
-        return None
-    return spark.read.format(fmt).load(path).schema
-
-
 def align_to_schema(df: DataFrame, old: T.StructType, widen: bool) -> DataFrame:
     """Shape ``df`` like a stored table's schema before replacing it.
 
@@ -172,101 +158,203 @@ def align_to_schema(df: DataFrame, old: T.StructType, widen: bool) -> DataFrame:
     return df.select(*cols, *[F.col(name) for name in added])
 
 
-def _write(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None) -> None:
-    writer = df.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+# ---------------------------------------------------------------- versions
 
+_VERSIONS = "_versions"
+_FOLDER = "stored"  # folders of a table are named stored=<id>, which Spark reads as a column
+_publishing = threading.Lock()
+_newest: dict[str, int] = {}  # root -> a version number that exists, to start searching from
 
-def _staging_prefix(path: str) -> str:
-    # Named by time, so that the newest copy sorts last.
-    return f"{path.rstrip('/')}_staging-{time.time_ns():020d}-"
 
+def _split(path: str) -> tuple[str, str]:
+    root, _, name = path.rstrip("/").rpartition("/")
+    return root, name
 
-def partition_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns that the stored table at ``path`` is partitioned by."""
-    found: list[str] = []
-    while inner := [n for n in files.list_names(spark, path) if "=" in n and not n.startswith(("_", "."))]:
-        found.append(inner[0].split("=")[0])
-        path = f"{path}/{inner[0]}"
-    return found
 
+def _version_file(root: str, number: int) -> str:
+    return f"{root}/{_VERSIONS}/{number:012d}.json"
 
-_APPLIED = "_APPLIED"  # marks staged partitions that are in their table
 
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Number of the newest version under ``root``; 0 if nothing was published yet.
 
-def _put_partitions(spark: SparkSession, staging: str, path: str, partition_by: list[str], fmt: str, schema: T.StructType | None = None) -> None:
-    reader = spark.read.format(fmt)
-    staged = (reader.schema(schema) if schema else reader).load(staging)
-    writer = staged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).save(path)
-    files.mark(spark, f"{staging}/{_APPLIED}")
-
+    Versions are numbered without gaps, so the newest is found by a few look-ups.
+    """
+    root = root.rstrip("/")
+    there = lambda number: files.exists(spark, _version_file(root, number))
+    low, step = _newest.get(root, 0), 1
+    if low and not there(low):
+        low = 0  # the folder was removed since
+    while there(low + step):
+        low, step = low + step, step * 2
+    while step > 1:
+        step //= 2
+        if there(low + step):
+            low += step
+    _newest[root] = low
+    return low
+
+
+def _tables_of(spark: SparkSession, root: str, number: int | None = None) -> dict[str, dict]:
+    """Table name -> its entry in a version, the newest by default."""
+    newest = latest_version(spark, root) if number is None else number
+    while newest:
+        try:
+            return json.loads(files.read_text(spark, _version_file(root, newest)))
+        except json.JSONDecodeError:  # being written: not published yet
+            if number is not None:
+                raise
+            newest -= 1
+    return {}
+
+
+def _load(spark: SparkSession, path: str, entry: dict, hidden: bool = False) -> DataFrame:
+    schema = T.StructType.fromJson(entry["schema"])
+    columns = schema.names if hidden else [c for c in schema.names if c not in entry["hidden"]]
+    if not entry["folders"]:
+        return spark.createDataFrame([], schema).select(*columns)
+    reader = spark.read.format(entry["format"]).schema(schema)
+    if entry["partition_by"]:
+        reader = reader.option("basePath", path)
+    return reader.load([f"{path}/{folder}" for folder in entry["folders"]]).select(*columns)
+
+
+class Release:
+    """Changes to the tables of one root that readers see together, once published.
+
+    Reads through the release see its own changes, and otherwise the version that was the
+    newest when it began.
+    """
 
-def recover_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Finish a replacement, of a table or of some partitions, that stopped after its staged
-    copy committed.
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._before = _tables_of(spark, self.root)
+        self.changed: dict[str, dict] = {}
+
+    def entry(self, name: str) -> dict | None:
+        return self.changed.get(name) or self._before.get(name)
+
+    def read(self, name: str, hidden: bool = False) -> DataFrame:
+        """The rows of a table; with ``hidden``, also those for bookkeeping."""
+        entry = self.entry(name)
+        if entry is None:
+            raise FileNotFoundError(f"no stored table {name} under {self.root}")
+        return _load(self.spark, f"{self.root}/{name}", entry, hidden)
+
+    def _write(self, name: str, df: DataFrame, fmt: str, partition_by: list[str]) -> list[str]:
+        """Write ``df`` once into a new folder of the table; its folders, one for each partition."""
+        folder = f"{_FOLDER}={uuid.uuid4().hex}"
+        path = f"{self.root}/{name}/{folder}"
+        writer = df.write.format(fmt)
+        try:
+            (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+        except Exception:
+            files.remove_own(self.spark, path)
+            raise
+        found = [folder]
+        for _ in partition_by:
+            found = [f"{f}/{n}" for f in found for n in files.list_names(self.spark, f"{self.root}/{name}/{f}") if "=" in n]
+        return found
+
+    def overwrite(
+        self,
+        name: str,
+        df: DataFrame,
+        widen: bool = False,
+        partition_by: list[str] | None = None,
+        hidden: Mapping[str, Column] | None = None,
+        fmt: str = DEFAULT_FORMAT,
+    ) -> None:
+        """Replace all rows of a table.
+
+        With ``widen`` the stored columns stay first and new ones follow. ``hidden`` adds
+        columns for bookkeeping or partitioning that are no part of the table's rows.
+        """
+        old = self.entry(name)
+        if old is not None and widen:
+            stored = T.StructType.fromJson(old["schema"])
+            df = align_to_schema(df, T.StructType([f for f in stored if f.name not in old["hidden"]]), widen=True)
+        if hidden:
+            df = df.withColumns(dict(hidden))
+        if partition_by:
+            # Tasks write few partitions each, and large partitions are split among tasks.
+            df = df.hint("rebalance", *partition_by)
+        self.changed[name] = {
+            "schema": df.schema.jsonValue(),
+            "format": fmt,
+            "partition_by": partition_by or [],
+            "hidden": list(hidden or {}),
+            "folders": self._write(name, df, fmt, partition_by or []),
+        }
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to a table, which is created if need be; stored rows are not read."""
+        old = self.entry(name)
+        if old is None:
+            return self.overwrite(name, df)
+        rows = align_to_schema(df, T.StructType.fromJson(old["schema"]), widen=False)
+        self.changed[name] = old | {"folders": old["folders"] + self._write(name, rows, old["format"], old["partition_by"])}
+
+    def replace_partitions(self, name: str, df: DataFrame, touched: list[tuple]) -> None:
+        """Replace the partitions with the values ``touched`` (whole numbers or None) by ``df``,
+        which has rows for no others; all others keep their folders."""
+        old = self.entry(name)
+        by = old["partition_by"]
+        new = self._write(name, df.select(*T.StructType.fromJson(old["schema"]).names).hint("rebalance", *by), old["format"], by)
+        value = lambda x: "__HIVE_DEFAULT_PARTITION__" if x is None else x
+        gone = {"/".join(f"{c}={value(x)}" for c, x in zip(by, row)) for row in touched}
+        kept = [f for f in old["folders"] if f.split("/", 1)[1] not in gone]
+        self.changed[name] = old | {"folders": kept + new}
+
+    def publish(self) -> int:
+        """Show all changes to readers at once; returns the new version's number."""
+        with _publishing:
+            while True:
+                tables = _tables_of(self.spark, self.root) | self.changed
+                number = latest_version(self.spark, self.root) + 1
+                if files.create_text(self.spark, _version_file(self.root, number), json.dumps(tables)):
+                    self._before, self.changed = tables, {}
+                    return number
+
+
+def restore_version(spark: SparkSession, root: str, number: int, keep: Sequence[str] = ()) -> int:
+    """Publish the tables of an earlier version again, as a new version; no row is copied or read.
+
+    Tables in ``keep``, and those that the earlier version did not have, stay as they are."""
+    release = Release(spark, root)
+    found = _tables_of(spark, root.rstrip("/"), number)
+    release.changed = {name: entry for name, entry in found.items() if name not in keep}
+    return release.publish()
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    root, name = _split(path)
+    return name in _tables_of(spark, root)
+
+
+def read_table(spark: SparkSession, path: str, version: int | None = None, hidden: bool = False) -> DataFrame:
+    """The published rows of a stored table, now or as of an earlier ``version`` of its root."""
+    root, name = _split(path)
+    entry = _tables_of(spark, root, version).get(name)
+    if entry is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    return _load(spark, path.rstrip("/"), entry, hidden)
 
-    An overwrite first commits the new rows to a staging sibling. If the
-    process stopped while copying them into place, the table folder is incomplete and
-    the staged copy is whole, so the copy is redone from it.
-    """
-    parent, _, name = path.rstrip("/").rpartition("/")
-    siblings = files.list_names(spark, parent)
-    for candidate in (n for n in siblings if n.startswith(name + "_partitions-")):
-        staging = f"{parent}/{candidate}"
-        # Replacing the same partitions once more does no harm; every later write waits for it.
-        if files.is_complete_table(spark, staging) and not files.exists(spark, f"{staging}/{_APPLIED}"):
-            _put_partitions(spark, staging, path, partition_columns(spark, staging), fmt)
-    if files.is_complete_table(spark, path):
-        return
-    staged = [n for n in siblings if n.startswith(name + "_staging-")]
-    for candidate in sorted(staged, reverse=True):
-        staging = f"{parent}/{candidate}"
-        if files.is_complete_table(spark, staging):
-            _write(spark.read.format(fmt).load(staging), path, fmt, partition_columns(spark, staging))
-            break
-
-
-def overwrite_table(
-    df: DataFrame,
-    path: str,
-    fmt: str = DEFAULT_FORMAT,
-    widen: bool = False,
-    partition_by: list[str] | None = None,
-) -> str:
-    """Replace all rows of the stored table at ``path`` with ``df``; reruns never append.
 
-    With ``widen`` the stored schema becomes the old columns followed by the new ones
-    (old columns missing from ``df`` are NULL). The rows are first committed to a staging
-    sibling: a ``df`` that fails, or that reads the table it replaces, leaves the stored rows
-    as they are, and a copy that stops midway is finished by ``recover_table``.
-    """
-    spark = df.sparkSession
-    recover_table(spark, path, fmt)
-    old = stored_schema(spark, path, fmt)
-    if old is not None and widen:
-        df = align_to_schema(df, old, widen=True)
-    staging = f"{_staging_prefix(path)}{uuid.uuid4().hex[:12]}"
-    _write(df, staging, fmt, partition_by)
-    _write(spark.read.format(fmt).schema(df.schema).load(staging).select(*df.columns), path, fmt, partition_by)
-    files.remove_own(spark, staging)
-    return path
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that the stored table at ``path`` is partitioned by."""
+    root, name = _split(path)
+    return _tables_of(spark, root)[name]["partition_by"]
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = DEFAULT_FORMAT) -> str:
-    """Replace only the partitions of the stored table that ``df`` has rows for.
+def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, widen: bool = False, partition_by: list[str] | None = None) -> str:
+    """Replace all rows of the stored table at ``path`` with ``df``; reruns never append.
 
-    The other partitions stay as they are (dynamic partition overwrite). The rows are
-    first committed to a staging sibling, since callers usually read the partitions
-    they replace; a replacement that stops midway is finished by ``recover_table``.
+    A ``df`` that fails, or that reads the table it replaces, leaves the stored rows as they
+    are until its own are written. See :meth:`Release.overwrite` for ``widen``.
     """
-    spark = df.sparkSession
-    recover_table(spark, path, fmt)
-    # Not named as staging of the table: it holds some partitions only.
-    staging = f"{path.rstrip('/')}_partitions-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    _write(df, staging, fmt, partition_by)
-    _put_partitions(spark, staging, path, partition_by, fmt, df.schema)
-    files.remove_own(spark, staging)
+    root, name = _split(path)
+    release = Release(df.sparkSession, root)
+    release.overwrite(name, df, widen, partition_by, fmt=fmt)
+    release.publish()
     return path

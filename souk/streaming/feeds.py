@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from souk.plans.upserts import apply_changes
-from souk.operators.cleaning import drop_null_keys, survivor_struct
+from souk.operators.cleaning import drop_null_keys, keep_first_per_key
+from souk.plans.upserts import MONTH, apply_changes, changed_survivors, replace_rows, with_keys
 from souk.sources import files
 from souk.sources.schemas import DECLARED
-from souk.sources.tables import overwrite_table, read_table, replace_partitions
+from souk.sources.tables import Release, overwrite_table, read_table
 
 
 def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -114,19 +114,7 @@ def upsert_changes_stream(feed: DataFrame, orders_path: str, checkpoint: str) ->
 
 _LINE_KEYS = ["order_id", "order_item_id"]
 _LINE_VALUES = ["product_id", "seller_id", "shipping_limit_date", "price", "freight_value"]
-_REVENUE_STATE = "year int, month int, lines bigint, valued_lines bigint, revenue decimal(38,4)"
-
-
-def line_survivors(feed: DataFrame) -> DataFrame:
-    """The current surviving copy of every order line, as a streaming aggregation.
-
-    Same rule as silver: smallest by the other columns, NULLs last, so a later copy
-    replaces the survivor only when it sorts first. The state store holds one survivor
-    per line; in update mode each micro-batch emits just the lines whose survivor changed.
-    """
-    kept = drop_null_keys(feed, "order_id", "product_id")
-    best = kept.groupBy(*_LINE_KEYS).agg(F.min(survivor_struct(_LINE_VALUES)).alias("_s"))
-    return best.select(*_LINE_KEYS, *[F.col(f"_s.v{i}").alias(c) for i, c in enumerate(_LINE_VALUES)])
+_TOTALS = "year int, month int, lines bigint, valued_lines bigint, revenue decimal(38,4)"
 
 
 def revenue_contributions(lines: DataFrame, order_months: DataFrame, products: DataFrame) -> DataFrame:
@@ -161,101 +149,61 @@ def _month_sums(rows: DataFrame) -> DataFrame:
     )
 
 
-def _same_line():
-    """Join condition of a stored line to a batch key; NULL item numbers match each other."""
-    return (F.col("order_id") == F.col("_k_order")) & F.col("order_item_id").eqNullSafe(F.col("_k_item"))
+def start_revenue(root: str, order_months: DataFrame, products: DataFrame) -> None:
+    """Store what live revenue needs under ``root``: the static side, and its own two tables
+    unless an earlier stream filled them.
 
-
-def maintain_revenue(
-    feed: DataFrame,
-    order_months_path: str,
-    products_path: str,
-    survivors_path: str,
-    states_path: str,
-    checkpoint: str,
-) -> StreamingQuery:
+    ``order_months`` has order_id, year and month of silver orders with a known customer,
+    ``products`` the product_id of silver products.
+    """
+    spark = order_months.sparkSession
+    release = Release(spark, root)
+    release.overwrite("order_months", order_months)
+    release.overwrite("product_ids", products)
+    if release.entry("line_survivors") is None:
+        items = spark.createDataFrame([], DECLARED["order_items"]).select(*_LINE_KEYS, *_LINE_VALUES)
+        release.overwrite("line_survivors", items.withColumn(MONTH, F.lit(None).cast("int")), partition_by=[MONTH])
+        release.overwrite("month_totals", spark.createDataFrame([], _TOTALS))
+    release.publish()
+
+
+def maintain_revenue(feed: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Keep monthly revenue current as order lines arrive.
 
-    Each micro-batch brings the lines whose survivor changed. Their previous survivors
-    are looked up in the stored survivor table; the batch's effect on each month (new
-    contributions minus old ones) is added to the previous per-month sums, and the
-    result is committed as the batch's own small snapshot, ``states_path/batch=<id>``
-    (one row per month). Only then are the survivors replaced. A batch replayed after a
-    stop finds its snapshot already committed and only redoes the idempotent survivor
-    replacement, so no change is lost or counted twice. The survivor table is
-    partitioned by purchase month, and a batch reads and rewrites only the months its
-    lines belong to (new lines mostly belong to recent months).
-
-    The static side (order_id -> purchase year and month for silver orders with a known
-    customer, and the silver product ids) is stored once before the stream starts at
-    ``order_months_path`` and ``products_path``, and read by every micro-batch.
+    The surviving copy of every line is stored by purchase month, by the rule of silver:
+    smallest by the other columns, NULLs last. A micro-batch is compared with the stored lines
+    of its months only; where a new copy takes over, the month's totals change by the new
+    contribution minus the old one. Lines and totals are published together, so a batch that
+    is replayed after a stop finds its lines stored and changes nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        order_months = read_table(spark, order_months_path)
-        products = read_table(spark, products_path)
-        # The batch's changed survivors are written once, so the steps below read the
-        # same rows however often they run, without recomputing the stateful batch.
-        staged = f"{survivors_path.rstrip('/')}_batches/batch={batch_id:012d}"
-        if not files.is_complete_table(spark, staged):
-            month_index = (F.col("year") * F.lit(12) + F.col("month") - F.lit(1)).alias("ym")
-            lines = batch.join(order_months.select("order_id", month_index), "order_id", "left")
-            overwrite_table(lines, staged)
-        new = read_table(spark, staged)
-        keys = new.select(F.col("order_id").alias("_k_order"), F.col("order_item_id").alias("_k_item"))
-        if not files.is_complete_table(spark, survivors_path):
-            overwrite_table(spark.createDataFrame([], new.schema), survivors_path, partition_by=["ym"])
-        # A line's month follows from its order, so its earlier survivor sits in the
-        # same month partition: only the months this batch touches are read and rewritten.
+        release = Release(batch.sparkSession, root)
+        order_months = release.read("order_months")
+        index = (F.col("year") * F.lit(12) + F.col("month") - F.lit(1)).alias(MONTH)
+        arrived = keep_first_per_key(drop_null_keys(batch, "order_id", "product_id").select(*_LINE_KEYS, *_LINE_VALUES), _LINE_KEYS)
+        arrived = arrived.join(order_months.select("order_id", index), "order_id", "left").checkpoint()
         # Distinct month numbers only: at most one per calendar month.
-        months = [r.ym for r in new.select("ym").distinct().collect()]
-        known = [m for m in months if m is not None]
-        in_months = F.col("ym").isin(known) if known else F.lit(False)
-        if None in months:
-            in_months = in_months | F.col("ym").isNull()
-        stored = read_table(spark, survivors_path, schema=new.schema).where(in_months).select(*new.columns)
-        snapshot = f"{states_path.rstrip('/')}/batch={batch_id:012d}"
-        if not files.is_complete_table(spark, snapshot):
-            old = stored.join(keys, _same_line(), "left_semi").select(*new.columns)
-            signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
-            delta = revenue_contributions(signed.drop("ym"), order_months, products)
-            previous = latest_state(spark, states_path, before=batch_id)
-            overwrite_table(_month_sums(previous.unionByName(delta)).where(F.col("lines") > 0), snapshot)
-        kept = stored.join(keys, _same_line(), "left_anti").select(*new.columns)
-        replace_partitions(kept.unionByName(new), survivors_path, ["ym"])
-
-    return (
-        line_survivors(feed)
-        .writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def latest_state(spark: SparkSession, states_path: str, before: int | None = None) -> DataFrame:
-    """The newest committed per-month snapshot (of a batch before ``before``), or none."""
-    root = states_path.rstrip("/")
-    committed = [
-        n
-        for n in files.list_names(spark, root)
-        if n.startswith("batch=")
-        and (before is None or int(n.removeprefix("batch=")) < before)
-        and files.is_complete_table(spark, f"{root}/{n}")
-    ]
-    if not committed:
-        return spark.createDataFrame([], _REVENUE_STATE)
-    return spark.read.schema(_REVENUE_STATE).parquet(f"{root}/{max(committed)}")
-
-
-def revenue_from_state(spark: SparkSession, states_path: str) -> DataFrame:
-    """Monthly revenue from the newest committed snapshot: months with lines, in time
-    order, revenue NULL where none of a month's lines had a value."""
-    state = latest_state(spark, states_path)
+        months = [r[0] for r in arrived.select(MONTH).distinct().collect()]
+        in_months = F.coalesce(F.col(MONTH).isin([m for m in months if m is not None]), F.lit(None in months))
+        stored = release.read("line_survivors").where(in_months)
+        new = changed_survivors(stored, arrived, _LINE_KEYS).checkpoint()
+        old = with_keys(stored, new, _LINE_KEYS)
+        signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+        delta = revenue_contributions(signed.drop(MONTH), order_months, release.read("product_ids"))
+        totals = _month_sums(release.read("month_totals").unionByName(delta)).where(F.col("lines") > 0)
+        release.overwrite("month_totals", totals.coalesce(1))
+        replace_rows(release, "line_survivors", new, new, _LINE_KEYS)
+        release.publish()
+
+    return feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def live_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue as of the last micro-batch: months with lines, in time order, revenue
+    NULL where none of a month's lines had a value."""
     revenue = F.when(F.col("valued_lines") > 0, F.col("revenue").cast("double"))
-    return state.select("year", "month", revenue.alias("revenue")).orderBy(
+    return read_table(spark, f"{root}/month_totals").select("year", "month", revenue.alias("revenue")).orderBy(
         F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()
     )
 

@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pytest
 
-from souk.operators import changes, customers, graph, kpis, quality, reports, silver, star
+from souk.operators import baskets, changes, cube, customers, graph, kpis, quality, reports, silver, star
 from souk.plans import jobs, refresh
 from souk.streaming import feeds
 from tests.conftest import ODD, SF01, assert_same_rows, duck
@@ -52,6 +52,8 @@ CASES = {
     "product_copurchase_components": (jobs.product_copurchase_components, graph.COPURCHASE_COMPONENTS_SQL),
     "order_cancellation_rate_by_month": (jobs.order_cancellation_rate_by_month, changes.CANCELLATION_RATE_BY_MONTH_SQL),
 }
+CASES["dashboard_sales_cube"] = (jobs.dashboard_sales_cube, cube.SALES_CUBE_SQL)
+CASES["frequently_bought_together"] = (jobs.frequently_bought_together, baskets.BOUGHT_TOGETHER_SQL)
 for _name in [
     "revenue_by_category_month",
     "revenue_by_state",

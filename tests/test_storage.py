@@ -1,7 +1,6 @@
 """Stored tables: CSV round trips, overwrite, schema widening, self-reads and restarts."""
 
 import os
-import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -10,10 +9,9 @@ from pyspark.sql import functions as F
 
 from souk.plans import jobs, refresh
 from souk.plans.inputs import star
-from souk.sources import files, tables
 from souk.sources.schemas import CUSTOMERS, ORDER_ITEMS
 from souk.sources.tables import (
-    SchemaMismatch, overwrite_table, read_csv_source, read_source, read_table, replace_partitions, write_csv,
+    Release, SchemaMismatch, latest_version, overwrite_table, read_csv_source, read_source, read_table, restore_version, write_csv,
 )
 from tests.conftest import SF001, assert_same_rows
 
@@ -90,13 +88,56 @@ def test_self_reading_overwrite_keeps_the_table(spark, scratch):
     assert sorted(r.v for r in read_table(spark, path).collect()) == [2 * i + 1 for i in range(10)]
 
 
-def test_half_written_table_is_not_read_and_staged_copy_recovers(spark, scratch):
+def test_readers_see_whole_versions_while_a_table_is_replaced(spark, scratch):
+    path, rows = f"{scratch}/t", 2000
+    write = lambda i: overwrite_table(spark.range(rows).select(F.lit(i).alias("version")).repartition(4), path)
+    write(0)
+    seen, done = [], []
+
+    def read():
+        while not done:
+            found = read_table(spark, path).groupBy("version").count().collect()
+            assert [r["count"] for r in found] == [rows]
+            seen.append(found[0].version)
+
+    with ThreadPoolExecutor(3) as pool:
+        readers = [pool.submit(read) for _ in range(3)]
+        try:
+            for i in range(1, 11):
+                write(i)
+        finally:
+            done.append(True)
+        for reader in readers:
+            reader.result()
+    assert len(set(seen)) > 2
+    assert [read_table(spark, path, version=i + 1).first().version for i in range(11)] == list(range(11))
+
+
+def test_readers_leave_a_stopped_write_alone(spark, scratch):
     path = f"{scratch}/t"
-    staging = f"{path}_staging-abc"
-    spark.range(5).write.parquet(staging)
-    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    assert not files.is_complete_table(spark, path)
-    assert read_table(spark, path).count() == 5
+    overwrite_table(spark.range(5), path)
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/stored=half")
+    with open(f"{scratch}/_versions/000000000002.json", "w") as half:  # a version that was being written
+        half.write('{"t": {"schema')
+    files_of = lambda: sorted(os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names)
+    before = files_of()
+    with ThreadPoolExecutor(3) as pool:
+        assert [r.result() for r in [pool.submit(lambda: read_table(spark, path).count()) for _ in range(3)]] == [5] * 3
+    assert files_of() == before
+    overwrite_table(spark.range(7), path)
+    assert read_table(spark, path).count() == 7
+
+
+def test_tables_of_a_release_appear_together(spark, scratch):
+    release = Release(spark, scratch)
+    release.overwrite("a", spark.range(3))
+    release.append("a", spark.range(3, 5))
+    release.overwrite("b", release.read("a").where("id > 3"))
+    assert latest_version(spark, scratch) == 0
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, f"{scratch}/a")
+    assert release.publish() == 1
+    assert (read_table(spark, f"{scratch}/a").count(), read_table(spark, f"{scratch}/b").count()) == (5, 1)
 
 
 def test_merge_schema_refresh_of_older_silver_orders(spark, scratch):
@@ -114,10 +155,14 @@ def test_refresh_twice_and_restart_after_stop(spark, scratch):
     twice = {r.table_name: r.row_count for r in refresh.full_refresh(spark, SF001, f"{scratch}/a", at).collect()}
     assert once == twice and len(once) == 18
     root = f"{scratch}/b"
-    refresh.full_refresh(spark, SF001, root, at, tables=refresh.REFRESH_ORDER[:9])
-    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/dim_customer")
+    refresh.full_refresh(spark, SF001, root, at, tables=refresh.REFRESH_ORDER[:9], publish=False)
+    assert latest_version(spark, root) == 0
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/dim_customer/stored=half")
     resumed = {r.table_name: r.row_count for r in refresh.resume_refresh(spark, SF001, root, at).collect()}
     assert resumed == once
+    # The resumed run kept what was finished, so every table was written once.
+    for name in ("bronze_orders", "silver_orders", "fact_sales", "order_status"):
+        assert len([n for n in os.listdir(f"{root}/{name}") if not n.endswith("=half")]) == 1
     for name in ("fact_sales", "dim_customer", "revenue_trends"):
         a = read_table(spark, f"{scratch}/a/{name}")
         b = read_table(spark, f"{root}/{name}")
@@ -174,23 +219,14 @@ def test_failed_overwrite_keeps_the_stored_rows(spark, scratch):
     assert read_table(spark, path).count() == 5
 
 
-def test_stopped_replacement_of_partitions_is_finished(spark, scratch, monkeypatch):
-    path = f"{scratch}/parts"
-    rows = spark.range(20).select("id", (F.col("id") % 4).alias("part"), F.lit(0).alias("v"))
-    overwrite_table(rows, path, partition_by=["part"])
-
-    def stop_after_deleting(spark, staging, path, *rest):
-        shutil.rmtree(f"{path}/part=1")
-        raise RuntimeError("made up for the test")
-
-    with monkeypatch.context() as m:
-        m.setattr(tables, "_put_partitions", stop_after_deleting)
-        with pytest.raises(RuntimeError, match="made up"):
-            replace_partitions(rows.where("part = 1").withColumn("v", F.lit(1)), path, ["part"])
-    for _ in range(2):
-        assert sorted((r.id, r.v) for r in read_table(spark, path).collect()) == [(i, int(i % 4 == 1)) for i in range(20)]
-    replace_partitions(rows.where("part = 1").withColumn("v", F.lit(2)), path, ["part"])
-    assert read_table(spark, path).agg(F.sum("v")).first()[0] == 10
+def test_replaced_partitions_leave_the_others_in_place(spark, scratch):
+    rows = spark.range(20).select("id", F.when(F.col("id") % 4 > 0, F.col("id") % 4).alias("part"), F.lit(0).alias("v"))
+    release = Release(spark, scratch)
+    release.overwrite("t", rows, partition_by=["part"])
+    before = set(release.entry("t")["folders"])
+    release.replace_partitions("t", rows.where("part = 1").withColumn("v", F.lit(1)), [(1,), (2,), (None,)])
+    assert len(before & set(release.entry("t")["folders"])) == 1
+    assert sorted((r.id, r.v) for r in release.read("t").collect()) == sorted((i, int(i % 4 == 1)) for i in range(20) if i % 4 in (1, 3))
 
 
 def test_stored_tables_serve_upserts_and_kpis(spark, scratch):

@@ -9,6 +9,7 @@ import pytest
 
 from souk.operators import changes, kpis
 from souk.plans import jobs
+from souk.sources.tables import read_table
 from souk.streaming import feeds
 from tests.conftest import SF01, assert_same_rows, duck
 
@@ -95,4 +96,4 @@ def test_daily_counts_survive_a_stray_future_date(spark, scratch):
         rows.union(rows).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
     feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/feed")
     feeds.run(lambda: feeds.store_daily_status_counts(feed, f"{scratch}/counts", f"{scratch}/ck"))
-    assert sum(r.changes for r in spark.read.parquet(f"{scratch}/counts").collect()) == 12
+    assert sum(r.changes for r in read_table(spark, f"{scratch}/counts").collect()) == 12
