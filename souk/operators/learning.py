@@ -9,13 +9,15 @@ carrier and delivery times are never used as features.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
+from statistics import median
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import days_between
@@ -182,64 +184,72 @@ def predict_days(model: PipelineModel, orders: DataFrame, blend: float = 0.5) ->
     return model.transform(orders).select("order_id", prediction.alias("predicted_days"))
 
 
+FORECAST_MONTHS = 6
+# The calendar of the date dimension; purchases outside it are artefacts.
+_CALENDAR = (dt.datetime(2016, 1, 1), dt.datetime(2021, 1, 1))
+
+
 def monthly_series(fact: DataFrame) -> DataFrame:
-    """Price-plus-freight revenue per purchase month index (year * 12 + month - 1).
+    """Price-plus-freight revenue per complete month, by month index (year * 12 + month - 1).
 
-    The series is the trading period: the longest run of consecutive months with sales, so
-    stray timestamps far from it don't count, and every month within it does, however small.
-    Checkpointed: one row per month.
+    A month is complete if it lies wholly between the first and the last day with a line; a
+    complete month without sales has 0.0. Checkpointed: one row per month of the calendar at most.
     """
     shared_folder(fact.sparkSession)
-    ym = (F.year(TS) * F.lit(12) + F.month(TS) - F.lit(1)).alias("ym")
-    monthly = (
-        fact.where(F.col(TS).isNotNull())
-        .groupBy(ym)
-        .agg(F.sum(F.col("total_sales").cast("decimal(18,4)")).cast("double").alias("revenue"))
+    start, end = (wall_time(t) for t in _CALENDAR)
+    index = lambda day: (F.year(day) * F.lit(12) + F.month(day) - F.lit(1)).cast("int")
+    days = (
+        fact.where((F.col(TS) >= start) & (F.col(TS) < end))
+        .groupBy(F.to_date(TS).alias("day"))
+        .agg(F.sum(F.col("total_sales").cast("decimal(18,4)")).alias("revenue"))
         .checkpoint(eager=True)
     )
-    # Consecutive months have the same difference between month index and position. The
-    # windows run over one row per month.
-    run = F.col("ym") - F.row_number().over(Window.orderBy("ym"))
-    runs = monthly.where(F.col("revenue").isNotNull()).withColumn("run", run).withColumn("months", F.count("*").over(Window.partitionBy("run")))
-    longest = F.max(F.struct("months", "run")).over(Window.partitionBy())
-    return runs.withColumn("longest", longest).where(F.col("longest.run") == F.col("run")).select("ym", "revenue")
-
-
-def forecast_series(series: DataFrame, horizon: int = 6, holdout: int = 0, seasonal: bool = False) -> DataFrame:
-    """Fit a linear trend (Spark ML), with a month-of-year effect when ``seasonal``, on
-    ``series`` (ym, revenue) and forecast ``horizon`` months after its end. With
-    ``holdout`` the last ``holdout`` months are left out of the fit and forecast
-    instead, for back-testing. With under three years of months, the eleven seasonal
-    terms fit noise, so the trend alone is the default."""
-    last_ym = series.select(F.max("ym")).scalar()
-    train = series.where(F.col("ym") <= last_ym - F.lit(holdout)) if holdout else series
-    first_ym = train.select(F.min("ym")).scalar()
-    end_ym = train.select(F.max("ym")).scalar()
-
-    def shape(df: DataFrame) -> DataFrame:
-        return df.select(
-            "ym",
-            *[c for c in ("revenue",) if c in df.columns],
-            (F.col("ym") - first_ym).cast("double").alias("t"),
-            (F.col("ym") % 12).cast("double").alias("moy"),
-        )
-
-    encoder = OneHotEncoder(inputCols=["moy"], outputCols=["moy_vec"], dropLast=True, handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["t", "moy_vec"] if seasonal else ["t"], outputCol="features")
-    lr = LinearRegression(labelCol="revenue", featuresCol="features", regParam=0.0)
-    model = Pipeline(stages=[encoder, assembler, lr]).fit(shape(train))
-    steps = holdout or horizon
-    future = series.sparkSession.range(1, steps + 1).select((F.col("id") + end_ym).alias("ym"))
-    predicted = model.transform(shape(future))
-    return predicted.select(
-        F.floor(F.col("ym") / 12).cast("int").alias("year"),
-        (F.col("ym") % 12 + 1).cast("int").alias("month"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_revenue"),
+    span = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        # The first month counts if it began with a sale, the last if it ended with one.
+        index(F.date_sub("first", 1)).alias("before"),
+        index(F.date_add("last", 1)).alias("after"),
     )
+    months = span.where("after - before > 1").select(F.explode(F.sequence(F.col("before") + 1, F.col("after") - 1)).alias("ym"))
+    sums = days.groupBy(index("day").alias("ym")).agg(F.sum("revenue").cast("double").alias("revenue"))
+    return months.join(sums, "ym", "left").select("ym", F.coalesce("revenue", F.lit(0.0)).alias("revenue")).checkpoint(eager=True)
+
 
+def forecast_series(series: DataFrame, horizon: int = FORECAST_MONTHS, holdout: int = 0) -> DataFrame:
+    """Forecast the ``horizon`` months after the end of ``series`` (ym, revenue).
+
+    With ``holdout`` the last ``holdout`` months are left out of the fit and forecast instead,
+    for back-testing. The trend is the median slope between any two months, set at the median
+    level, so that a single month with a mistyped price does not bend it. The series has one row
+    per month, at most the calendar's, and is fitted on the driver.
+    """
+    known = sorted((r.ym, r.revenue) for r in series.collect())
+    fitted = known[: len(known) - holdout]
+    rows = []
+    if len(fitted) > 1:
+        slope = median((b[1] - a[1]) / (b[0] - a[0]) for a, b in combinations(fitted, 2))
+        level = median(revenue - slope * ym for ym, revenue in fitted)
+        end = fitted[-1][0]
+        rows = [(ym // 12, ym % 12 + 1, max(0.0, level + slope * ym)) for ym in range(end + 1, end + 1 + (holdout or horizon))]
+    elif fitted:
+        end, revenue = fitted[0]
+        rows = [(ym // 12, ym % 12 + 1, max(0.0, revenue)) for ym in range(end + 1, end + 1 + (holdout or horizon))]
+    return series.sparkSession.createDataFrame(rows, "year int, month int, forecast_revenue double")
+
+
+def monthly_revenue_forecast(fact: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:
+    """The last ``horizon`` complete months, each predicted from those before them all (kind
+    'test', with the actual revenue), and as many months after them (kind 'forecast').
+
+    With too few complete months to test on, there are no rows.
+    """
+    series = monthly_series(fact)
+    if series.count() <= horizon:
+        return series.sparkSession.createDataFrame([], "year int, month int, kind string, predicted_revenue double, actual_revenue double")
+    actual = series.select((F.floor(F.col("ym") / 12)).cast("int").alias("year"), (F.col("ym") % 12 + 1).alias("month"), F.col("revenue").alias("actual_revenue"))
+
+    def kind(name: str, predicted: DataFrame) -> DataFrame:
+        return predicted.join(actual, ["year", "month"], "left").select(
+            "year", "month", F.lit(name).alias("kind"), F.col("forecast_revenue").alias("predicted_revenue"), "actual_revenue"
+        )
 
-def monthly_revenue_forecast(
-    fact: DataFrame, horizon: int = 6, seasonal: bool = False
-) -> DataFrame:
-    """Forecast revenue for the ``horizon`` months after the trading period."""
-    return forecast_series(monthly_series(fact), horizon, seasonal=seasonal)
+    return kind("test", forecast_series(series, holdout=horizon)).unionByName(kind("forecast", forecast_series(series, horizon)))

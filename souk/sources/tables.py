@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.sources import files
+from souk.sources.records import read_records
 from souk.sources.schemas import DECLARED
 
 DEFAULT_FORMAT = "parquet"
@@ -97,14 +98,13 @@ def read_csv_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a folder of header CSV files with the table's declared schema, never inferred.
 
     A record that does not parse raises (FAILFAST) instead of becoming NULLs, and the
-    header must name the declared columns in order. Quoted fields may span lines.
+    header must name the declared columns in order. Quoted fields may span lines, and large
+    files are still read by many tasks (:mod:`souk.sources.records`).
     """
     schema = DECLARED[table]
-    raw = (
-        spark.read.schema(schema)
-        .options(**_CSV_COMMON, mode="FAILFAST", enforceSchema="false", multiLine="true", emptyValue=_EMPTY_MARK)
-        .csv(folder)
-    )
+    options = {**_CSV_COMMON, "mode": "FAILFAST", "multiLine": "true", "emptyValue": _EMPTY_MARK}
+    record = F.from_csv("record", F.lit(schema.toDDL()), options)
+    raw = read_records(spark, folder, schema.names).select(record.alias("r")).select("r.*")
     # An unquoted empty field is NULL; a quoted one ("") arrives as the marker and is
     # turned back into the empty string.
     return raw.select(

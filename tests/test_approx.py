@@ -1,11 +1,15 @@
 """Approximate queries against their exact counterparts, within the stated bounds."""
 
+from statistics import median
+
+import pytest
 from pyspark.sql import functions as F
 
+from souk.operators import learning as L
 from souk.operators.approx import approx_heavy_hitters
 from souk.plans import jobs
 from souk.plans.inputs import sales
-from tests.conftest import ODD, SF01
+from tests.conftest import ODD, SF001, SF01
 
 
 def test_distinct_customers_within_five_percent(spark):
@@ -61,17 +65,31 @@ def test_sample_estimates_are_close_to_exact(spark):
     assert abs(est - exact) <= 5 * (exact * 0.9 / 0.1) ** 0.5
 
 
-def test_forecast_covers_the_months_after_the_data(spark):
-    fc = jobs.monthly_revenue_forecast(spark, ODD).orderBy("year", "month").collect()
-    assert len(fc) == 6
-    assert all(r.forecast_revenue is not None and r.forecast_revenue >= 0 for r in fc)
-    months = [r.year * 12 + r.month for r in fc]
-    assert months == list(range(months[0], months[0] + 6))
+@pytest.mark.parametrize("source", [SF001, SF01, ODD])
+def test_forecast_is_tested_on_the_last_complete_months(spark, source):
+    rows = jobs.monthly_revenue_forecast(spark, source).orderBy("year", "month").collect()
+    assert [r.kind for r in rows] == ["test"] * 6 + ["forecast"] * 6
+    months = [r.year * 12 + r.month - 1 for r in rows]
+    assert months == list(range(months[0], months[0] + 12))
+    assert all(r.predicted_revenue >= 0 and (r.actual_revenue is None) == (r.kind == "forecast") for r in rows)
+    earlier = [r.revenue for r in L.monthly_series(sales(spark, source)).where(f"ym < {months[0]}").collect()]
+    error = median(abs(r.predicted_revenue - r.actual_revenue) for r in rows[:6])
+    assert error <= 0.7 * median(abs(median(earlier) - r.actual_revenue) for r in rows[:6])
 
 
-def test_forecast_beats_repeating_the_last_month_on_held_out_months(spark):
-    from souk.operators import learning as L
+def test_forecast_follows_the_end_of_a_series_with_gaps(spark):
+    # Made-up sales: daily in 2016, none in February 2017, the last on 2018-01-31.
+    days = spark.sql("select explode(sequence(date'2016-01-10', date'2018-01-31')) as day").where("day not between '2017-02-01' and '2017-02-28'")
+    fact = days.select(F.col("day").cast("timestamp_ntz").alias("order_purchase_timestamp"), F.lit(1.0).alias("total_sales"))
+    stray = spark.sql("select timestamp_ntz'2030-01-01' as order_purchase_timestamp, 9.0D as total_sales")
+    series = {r.ym: r.revenue for r in L.monthly_series(fact.unionByName(stray)).collect()}
+    assert (min(series), max(series), series[2017 * 12 + 1]) == (2016 * 12 + 1, 2018 * 12, 0.0)
+    rows = L.monthly_revenue_forecast(fact).where("kind = 'forecast'").collect()
+    assert sorted((r.year, r.month) for r in rows) == [(2018, m) for m in range(2, 8)]
+    assert L.monthly_revenue_forecast(fact.limit(0)).count() == 0
 
+
+def test_forecast_beats_repeating_the_last_month_on_held_out_months(spark):
     series = L.monthly_series(sales(spark, SF01))
     actual = {r.ym: r.revenue for r in series.collect()}
     last = max(actual)

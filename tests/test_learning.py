@@ -47,6 +47,6 @@ def test_features_are_known_at_purchase():
     assert not banned & set(L.NUMERIC_FEATURES)
 
 
-def test_forecast_starts_after_the_last_month_with_sales(spark):
-    first = jobs.monthly_revenue_forecast(spark, SF01).orderBy("year", "month").first()
-    assert (first.year, first.month) == (2018, 12)
+def test_forecast_starts_after_the_last_complete_month(spark):
+    first = jobs.monthly_revenue_forecast(spark, SF01).where("kind = 'forecast'").orderBy("year", "month").first()
+    assert (first.year, first.month) == (2018, 11)  # sales end within November

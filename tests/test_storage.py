@@ -34,6 +34,29 @@ def test_csv_round_trip_keeps_values(spark, scratch):
     assert_same_rows(back.collect(), df.collect())
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch):
+    # Made-up names with line breaks and quotes at every place of a field, some longer than a block.
+    texts = ["a", '"', '""\n"', "\n\n", "x,\ny", '\n"', "", None, "long\n" * 1500, "end\r"]
+    rows = [(f"k{i}", f"u{i}", "01234", texts[i * 7 % 10], texts[i % 7]) for i in range(400)]
+    df = spark.createDataFrame(rows, CUSTOMERS)
+    write_csv(df.coalesce(1), f"{scratch}/customers")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        back = read_csv_source(spark, f"{scratch}/customers", "customers")
+        assert back.rdd.getNumPartitions() > 20
+        assert_same_rows(back.collect(), df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_csv_with_another_header_fails(spark, scratch):
+    os.makedirs(f"{scratch}/customers")
+    with open(f"{scratch}/customers/part.csv", "w") as fh:
+        fh.write("customer_unique_id,customer_id,customer_zip_code_prefix,customer_city,customer_state\nu,k,1,c,s\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv_source(spark, f"{scratch}/customers", "customers").collect()
+
+
 def test_csv_round_trip_of_a_whole_source(spark, scratch):
     src = spark.read.parquet(f"{SF001}/order_items.parquet")
     write_csv(src, f"{scratch}/order_items")
