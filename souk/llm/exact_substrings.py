@@ -89,14 +89,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = flat.field("place").to_numpy()
         starts = np.repeat(offsets[:-1], sizes) + (place >> 16)
         ends = starts + ((place >> 8) & 255) - 1 + LENGTH
-        raw = data.tobytes()
+        raw = memoryview(data)  # only the wanted ranges are copied
         names = ["piece", "context", "place", "copies"]
         for a in range(0, len(place), 20_000):
             part = flat.slice(a, 20_000)
-            texts = pa.array([raw[x:y] for x, y in zip(starts[a : a + 20_000], ends[a : a + 20_000])], pa.binary())
+            texts = pa.array([bytes(raw[x:y]) for x, y in zip(starts[a : a + 20_000], ends[a : a + 20_000])], pa.binary())
             yield pa.RecordBatch.from_arrays([*(part.field(n) for n in names), texts], [*names, "bytes"])
 
 
+def hashes_before(data: np.ndarray, begins: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """For each context, the hash of the last 0, 1, 2, ... bytes before its piece.
+
+    Contexts are taken some at a time, since hashing needs many times their bytes."""
+    found = np.zeros((len(lead), int(lead.max()) + 1), np.uint64)
+    for low in range(0, len(lead), 2_000):
+        part = slice(low, low + 2_000)
+        high = min(low + 2_000, len(lead))
+        windows, piece = Windows(data[begins[low] : begins[high]]), begins[low:high] - begins[low] + lead[part]
+        for distance in range(found.shape[1]):
+            rows = np.flatnonzero(lead[part] >= distance)
+            found[rows + low, distance] = windows.hashes(piece[rows] - distance, piece[rows])
+    return found
+
+
 def repeated_strings(texts: list[bytes], place: np.ndarray, copies: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of repeated strings within contexts: the context's row, first and last string.
 
@@ -108,14 +123,14 @@ def repeated_strings(texts: list[bytes], place: np.ndarray, copies: np.ndarray,
     count, lead = (place >> 8) & 255, place & 255
     piece = begins[:-1] + lead
     order, shared = sort_suffixes(data, piece, begins[1:], groups)
-    windows, repeated = Windows(data), np.zeros((len(texts), 256), bool)
-    farthest, nearest, piece, copies, place_in = lead[order], (lead - count + 1)[order], piece[order], copies[order], lead[order]
+    before_piece, repeated = hashes_before(data, begins, lead), np.zeros((len(texts), 256), bool)
+    farthest, nearest, copies, place_in = lead[order], (lead - count + 1)[order], copies[order], lead[order]
     for distance in range(int(nearest.min()), int(farthest.max()) + 1):
         rows = np.flatnonzero((nearest <= distance) & (distance <= farthest))
         if not len(rows):
             continue
         alike = np.cumsum(shared < LENGTH - distance)[rows].astype(np.uint64)
-        before = mix(windows.hashes(piece[rows] - distance, piece[rows]) + alike)
+        before = mix(before_piece[order[rows], distance] + alike)
         by = np.argsort(before)
         same = before[by][1:] == before[by][:-1]
         found = copies[rows] > 1
@@ -167,7 +182,7 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = batch.column("found")
         flat, sizes = found.flatten(), found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         starts, ends = flat.field("start").to_numpy(), flat.field("end").to_numpy()
-        ranges, at, raw = np.r_[0, np.cumsum(sizes)], 0, data.tobytes()
+        ranges, raw = np.r_[0, np.cumsum(sizes)], memoryview(data)
         for i, j in slices(offsets, 1 << 23):
             spans, kept = [], []
             for row in range(i, j):
