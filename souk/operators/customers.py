@@ -61,14 +61,15 @@ def customer_rfm_scores(fact: DataFrame, as_of: dt.date = dt.date(2019, 1, 1)) -
     )
 
 
-def _activity(fact: DataFrame) -> DataFrame:
-    """Distinct (customer, purchase month index) pairs, with the customer's first month.
+def _activity(fact: DataFrame, *attrs: str) -> DataFrame:
+    """Distinct (customer, purchase month index) pairs, with the customer's first month and
+    the ``attrs`` that every customer has one value of.
 
     A customer has at most one row per calendar month here, so the per-customer window
     that finds the first month works on small groups even for the largest buyer.
     """
     month_index = F.year(TS) * F.lit(12) + F.month(TS) - F.lit(1)
-    active = fact.where(F.col(TS).isNotNull()).select("customer_id", month_index.alias("ym")).distinct()
+    active = fact.where(F.col(TS).isNotNull()).select("customer_id", *attrs, month_index.alias("ym")).distinct()
     return active.withColumn("first_ym", F.min("ym").over(Window.partitionBy("customer_id")))
 
 
@@ -88,6 +89,15 @@ def cohort_retention_matrix(fact: DataFrame) -> DataFrame:
     return per.select(*_year_month("first_ym", "cohort_"), "month_offset", "customers")
 
 
+def customer_state_cohort_retention(fact: DataFrame) -> DataFrame:
+    """The retention matrix split by customer state, as stored; no state is a group of its own."""
+    act = _activity(fact, "customer_state")
+    per = act.groupBy("customer_state", "first_ym", (F.col("ym") - F.col("first_ym")).cast("int").alias("month_offset")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    return per.select("customer_state", *_year_month("first_ym", "cohort_"), "month_offset", "customers")
+
+
 def new_vs_returning_customers(fact: DataFrame) -> DataFrame:
     """Per purchase month: buyers in their first month versus earlier buyers returning."""
     act = _activity(fact)
@@ -149,6 +159,11 @@ SELECT CAST(first_ym // 12 AS INTEGER) AS cohort_year, CAST(first_ym % 12 + 1 AS
        CAST(ym - first_ym AS INTEGER) AS month_offset, count(*) AS customers
 FROM act1 GROUP BY first_ym, ym - first_ym""")
 
+CUSTOMER_STATE_COHORT_RETENTION_SQL = _with_fact(_ACTIVITY_SQL + """
+SELECT customer_state, CAST(first_ym // 12 AS INTEGER) AS cohort_year, CAST(first_ym % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(ym - first_ym AS INTEGER) AS month_offset, count(*) AS customers
+FROM act1 JOIN dim_customer USING (customer_id) GROUP BY customer_state, first_ym, ym - first_ym""")
+
 NEW_VS_RETURNING_CUSTOMERS_SQL = _with_fact(_ACTIVITY_SQL + """
 SELECT CAST(ym // 12 AS INTEGER) AS year, CAST(ym % 12 + 1 AS INTEGER) AS month,
        count(*) FILTER (WHERE ym = first_ym) AS new_customers,

@@ -9,12 +9,13 @@ also combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import exact_sum, round_half_up, round_money_sum
 from souk.operators.keys import number_rows
 from souk.operators.kpis import round_mean_sql
+from souk.operators.silver import SILVER_CTES_SQL
 from souk.operators.star import STAR_CTES_SQL
 
 TS = "order_purchase_timestamp"
@@ -378,3 +379,59 @@ SELECT seller_id, {_YM}, count(*) AS lines, count(DISTINCT order_id) AS orders,
        round((count(*) FILTER (WHERE delivery_delay_days > 0))::DOUBLE / count(*) * 100, 2) AS late_pct,
        {round_mean_sql("delivery_delay_days")} AS avg_delay_days
 FROM fact_sales GROUP BY 1, 2, 3""")
+
+
+def changes_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two states of the fact compared: per purchase month, the revenue of both and the lines
+    that only one has there or that differ in any column."""
+    def side(fact: DataFrame, name: str) -> DataFrame:
+        return fact.select("order_id", "order_item_id", *_month(), F.struct(*sorted(fact.columns)).alias("line"), F.lit(name).alias("side"))
+
+    at = lambda name: F.max(F.when(F.col("side") == name, F.col("line"))).alias(name)
+    both = side(before, "old").unionByName(side(after, "new"))
+    lines = both.groupBy("order_id", "order_item_id", "year", "month").agg(at("old"), at("new"))
+    return lines.groupBy("year", "month").agg(
+        exact_sum("old.total_sales").alias("revenue_before"),
+        exact_sum("new.total_sales").alias("revenue_after"),
+        F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("changed_lines"),
+    )
+
+
+def payment_reconciliation(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """For every order with a silver line or a payment: what was due, what was paid, and whether
+    they match. Copies of a payment count once; one unknown amount makes a sum unknown."""
+    def total(rows: DataFrame, amount: Column, name: str) -> DataFrame:
+        whole = F.when(F.count_if(amount.isNull()) == 0, F.sum(amount.cast("decimal(18,4)")))
+        return rows.groupBy("order_id").agg(F.round(whole, 2).cast("double").alias(name), F.lit(True).alias(f"has_{name}"))
+
+    due = total(items, F.col("price") + F.col("freight_value"), "due")
+    distinct = payments.where(F.col("order_id").isNotNull()).dropDuplicates(["payment_id"])
+    both = due.join(total(distinct, F.col("amount"), "paid"), "order_id", "full_outer")
+    result = (
+        F.when(F.col("has_due").isNull(), "no_lines")
+        .when(F.col("has_paid").isNull(), "unpaid")
+        .when(F.col("due").isNull() | F.col("paid").isNull(), "unclear")
+        .when(F.col("paid") == F.col("due"), "settled")
+        .when(F.col("paid") < F.col("due"), "underpaid")
+        .otherwise("overpaid")
+    )
+    paid = F.when(F.col("has_paid").isNull(), 0.0).otherwise(F.col("paid"))
+    return both.join(orders.select("order_id", "order_status"), "order_id", "left").select(
+        "order_id", "order_status", "due", paid.alias("paid"), result.alias("result")
+    )
+
+
+PAYMENT_RECONCILIATION_SQL = (
+    "WITH"
+    + SILVER_CTES_SQL
+    + """,
+due AS (SELECT order_id, CASE WHEN count(*) = count(price + freight_value)
+                              THEN CAST(round(sum(CAST(price + freight_value AS DECIMAL(18,4))), 2) AS DOUBLE) END AS due
+        FROM silver_order_items GROUP BY 1),
+paid AS (SELECT order_id, CASE WHEN count(*) = count(amount) THEN CAST(round(sum(CAST(amount AS DECIMAL(18,4))), 2) AS DOUBLE) END AS paid
+         FROM (SELECT DISTINCT * FROM payments) WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT order_id, o.order_status, due, CASE WHEN p.order_id IS NULL THEN 0.0 ELSE paid END AS paid,
+       CASE WHEN d.order_id IS NULL THEN 'no_lines' WHEN p.order_id IS NULL THEN 'unpaid' WHEN due IS NULL OR paid IS NULL THEN 'unclear'
+            WHEN paid = due THEN 'settled' WHEN paid < due THEN 'underpaid' ELSE 'overpaid' END AS result
+FROM due d FULL JOIN paid p USING (order_id) LEFT JOIN silver_orders o USING (order_id)"""
+)

@@ -521,6 +521,17 @@ def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.cohort_retention_matrix(sales(spark, source_dir))
 
 
+def customer_state_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers per state, first-purchase cohort and months since."""
+    return C.customer_state_cohort_retention(_by_state(spark, source_dir))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every order, whether what the buyer paid matches price plus freight."""
+    s = silver(spark, source_dir)
+    return R.payment_reconciliation(s.items, s.orders, read_source(spark, source_dir, "payments"))
+
+
 def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """New versus returning buyers per purchase month."""
     return C.new_vs_returning_customers(sales(spark, source_dir))
@@ -731,6 +742,12 @@ def revenue_by_version(spark: SparkSession, root: str, versions: list[int]) -> D
     return reduce(DataFrame.unionByName, parts)
 
 
+def fact_changes(spark: SparkSession, root: str, before: int, after: int | None = None) -> DataFrame:
+    """Revenue and changed fact lines per purchase month between two versions of the tables."""
+    path = f"{root.rstrip('/')}/fact_sales"
+    return R.changes_by_month(read_table(spark, path, version=before), read_table(spark, path, version=after))
+
+
 def dashboard_sales_cube(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Sales for every combination of month, state and category, totals included; stored."""
     path = f"{work_root(spark, root)}/sales_cube"

@@ -70,6 +70,8 @@ ORDER_STATUS_CHANGES = _schema(
     ("received_at", _TS),
 )
 
+PAYMENTS = _schema(("payment_id", _L), ("order_id", _S), ("payment_type", _S), ("instalments", _I), ("amount", _D))
+
 # Source file name -> declared schema.
 DECLARED = {
     "customers": CUSTOMERS,
@@ -77,6 +79,7 @@ DECLARED = {
     "shop_orders": ORDERS,
     "order_items": ORDER_ITEMS,
     "order_status_changes": ORDER_STATUS_CHANGES,
+    "payments": PAYMENTS,
 }
 
 # Source file name -> the table name used in quality and landing reports.

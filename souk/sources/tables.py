@@ -241,6 +241,11 @@ class Release:
             raise FileNotFoundError(f"no stored table {name} under {self.root}")
         return _load(self.spark, f"{self.root}/{name}", entry, hidden)
 
+    def read_folder(self, name: str, number: int) -> DataFrame:
+        """The rows that one write added to a table grown by :meth:`append`, counted from 0."""
+        entry = self.entry(name)
+        return _load(self.spark, f"{self.root}/{name}", entry | {"folders": [entry["folders"][number]]})
+
     def _write(self, name: str, df: DataFrame, fmt: str, partition_by: list[str]) -> list[str]:
         """Write ``df`` once into a new folder of the table; its folders, one for each partition."""
         folder = f"{_FOLDER}={uuid.uuid4().hex}"

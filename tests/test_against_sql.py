@@ -54,6 +54,8 @@ CASES = {
 }
 CASES["dashboard_sales_cube"] = (jobs.dashboard_sales_cube, cube.SALES_CUBE_SQL)
 CASES["frequently_bought_together"] = (jobs.frequently_bought_together, baskets.BOUGHT_TOGETHER_SQL)
+CASES["customer_state_cohort_retention"] = (jobs.customer_state_cohort_retention, customers.CUSTOMER_STATE_COHORT_RETENTION_SQL)
+CASES["payment_reconciliation"] = (jobs.payment_reconciliation, reports.PAYMENT_RECONCILIATION_SQL)
 for _name in [
     "revenue_by_category_month",
     "revenue_by_state",

@@ -59,6 +59,27 @@ def test_loads_in_any_order_give_the_tables_of_one_refresh(spark, scratch, loads
     assert latest_version(spark, scratch) == version
 
 
+def test_a_wrong_load_is_taken_back(spark, scratch, loads, whole):
+    wrong, root = f"{scratch}/wrong", f"{scratch}/tables"
+    for table in TABLES:
+        raw = spark.read.parquet(f"{loads[1]}/{table}.parquet")
+        if table == "order_items":  # made-up mistakes: prices that win and lose, and a line that never was
+            raw = raw.withColumn("price", F.when(F.hash("order_id") % 2 == 0, F.col("price") / 2).otherwise(F.col("price") * 2))
+            raw = raw.unionByName(raw.limit(1).withColumn("order_item_id", F.lit(99)))
+        raw.write.parquet(f"{wrong}/{table}.parquet")
+    refresh.full_refresh(spark, loads[0], root)
+    before = updates.incremental_refresh(spark, wrong, root)
+    updates.incremental_refresh(spark, loads[2], root)
+    assert updates.replace_load(spark, loads[1], root, number=1) is not None
+    for name in ("bronze_order_items", "silver_order_items", "data_quality_metrics", "revenue_trends", "delivery_delays"):
+        same(spark, root, whole, name)
+    same(spark, root, whole, "fact_sales", "customer_key", "product_key")
+    assert updates.replace_load(spark, loads[1], root, number=1) is None
+    version = latest_version(spark, root)
+    assert jobs.fact_changes(spark, root, version).agg(F.sum("changed_lines")).first()[0] == 0
+    assert jobs.fact_changes(spark, root, before).agg(F.sum("changed_lines")).first()[0] > 0
+
+
 def test_status_changes_reach_fact_and_kpis(spark, scratch, whole):
     changes = spark.read.parquet(f"{SF001}/order_status_changes.parquet")
     refresh.full_refresh(spark, SF001, scratch)
