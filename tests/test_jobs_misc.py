@@ -11,7 +11,7 @@ from tests.conftest import SF001, assert_same_rows
 
 def test_applying_the_same_changes_twice_changes_nothing(spark, scratch):
     path = f"{scratch}/orders"
-    upserts.store_upsert_target(jobs.clean_orders(spark, SF001), path)
+    upserts.store_orders(jobs.clean_orders(spark, SF001), path)
     changes = spark.read.parquet(f"{SF001}/order_status_changes.parquet")
     once = jobs.upsert_order_changes(spark, path, changes).collect()
     twice = jobs.upsert_order_changes(spark, path, changes).collect()
@@ -20,7 +20,7 @@ def test_applying_the_same_changes_twice_changes_nothing(spark, scratch):
 
 def test_an_older_change_never_overrides_a_newer_one(spark, scratch):
     path = f"{scratch}/orders"
-    upserts.store_upsert_target(jobs.clean_orders(spark, SF001), path)
+    upserts.store_orders(jobs.clean_orders(spark, SF001), path)
     changes = spark.read.parquet(f"{SF001}/order_status_changes.parquet").where("order_id IS NOT NULL")
     latest = changes.groupBy("order_id").agg(F.max(F.struct("status_at", "change_id")).alias("w"))
     newest = (
