@@ -33,13 +33,22 @@ def revenue_by_category_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def orders_and_buyers(fact: DataFrame, *by: Column) -> DataFrame:
+    """Revenue, distinct orders and distinct buyers per group.
+
+    An order has one buyer, so lines are summed to orders, orders to buyers and buyers to
+    groups; two distinct counts in one aggregation would copy every line.
+    """
+    revenue = F.sum("revenue").alias("revenue")
+    lines = fact.select("order_id", "customer_id", *by, F.col("total_sales").cast("decimal(18,4)").alias("revenue"))
+    keys = [c for c in lines.columns if c not in ("order_id", "customer_id", "revenue")]
+    buyers = lines.groupBy(*keys, "customer_id", "order_id").agg(revenue).groupBy(*keys, "customer_id").agg(revenue, F.count(F.lit(1)).alias("orders"))
+    return buyers.groupBy(*keys).agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("customers"))
+
+
 def revenue_by_state(fact: DataFrame) -> DataFrame:
     """Revenue, distinct orders and distinct buyers per customer state as stored."""
-    return fact.groupBy("customer_state").agg(
-        exact_sum("total_sales").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
+    return orders_and_buyers(fact, F.col("customer_state"))
 
 
 def category_share_of_revenue(fact: DataFrame) -> DataFrame:
@@ -198,9 +207,7 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
 
 def monthly_active_customers(fact: DataFrame) -> DataFrame:
     """Distinct buying customers and distinct orders per purchase month."""
-    return fact.groupBy(*_month()).agg(
-        F.count_distinct("customer_id").alias("customers"), F.count_distinct("order_id").alias("orders")
-    )
+    return orders_and_buyers(fact, *_month()).select("year", "month", "customers", "orders")
 
 
 def order_status_by_month(fact: DataFrame) -> DataFrame:
