@@ -18,7 +18,9 @@ from souk.operators import baskets as B
 from souk.operators import changes as H
 from souk.operators import cube
 from souk.operators import customers as C
+from souk.operators import distance as D
 from souk.operators import graph as G
+from souk.operators import history as V
 from souk.operators import kpis as K
 from souk.operators import learning as L
 from souk.operators import quality as Q
@@ -532,6 +534,29 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.payment_reconciliation(s.items, s.orders, read_source(spark, source_dir, "payments"))
 
 
+def fact_shipping_distance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store how far each sales line travelled, with its order's delivery time, and read it back."""
+    lines = sales(spark, source_dir, customer_attrs=["customer_zip_code_prefix"], order_attrs=["delivery_days"])
+    path = f"{work_root(spark, root)}/fact_shipping_distance"
+    overwrite_table(D.shipping_distance(lines, read_source(spark, source_dir, "sellers"), read_source(spark, source_dir, "zip_locations")), path)
+    return read_table(spark, path)
+
+
+def load_customer_history(spark: SparkSession, source_dir: str, root: str, valid_from: datetime | None = None) -> DataFrame:
+    """Add the customers of a load, as they are from ``valid_from`` on, to the stored history."""
+    path = f"{root.rstrip('/')}/customer_history"
+    release = Release(spark, root)
+    stored = release.read("customer_history") if has_table(spark, path) else None
+    release.append("customer_history", V.new_versions(silver(spark, source_dir).customers, stored, valid_from))
+    release.publish()
+    return read_table(spark, path)
+
+
+def sales_by_customer_history(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Revenue per state where buyers lived at purchase, and where they live now, from the history under ``root``."""
+    return V.sales_by_history(sales(spark, source_dir), read_table(spark, f"{root.rstrip('/')}/customer_history"))
+
+
 def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """New versus returning buyers per purchase month."""
     return C.new_vs_returning_customers(sales(spark, source_dir))

@@ -72,6 +72,10 @@ ORDER_STATUS_CHANGES = _schema(
 
 PAYMENTS = _schema(("payment_id", _L), ("order_id", _S), ("payment_type", _S), ("instalments", _I), ("amount", _D))
 
+SELLERS = _schema(("seller_id", _S), ("seller_zip_code_prefix", _S), ("seller_city", _S), ("seller_state", _S))
+
+ZIP_LOCATIONS = _schema(("zip_code_prefix", _S), ("latitude", _D), ("longitude", _D))
+
 # Source file name -> declared schema.
 DECLARED = {
     "customers": CUSTOMERS,
@@ -80,6 +84,8 @@ DECLARED = {
     "order_items": ORDER_ITEMS,
     "order_status_changes": ORDER_STATUS_CHANGES,
     "payments": PAYMENTS,
+    "sellers": SELLERS,
+    "zip_locations": ZIP_LOCATIONS,
 }
 
 # Source file name -> the table name used in quality and landing reports.

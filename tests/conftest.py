@@ -12,7 +12,7 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 SF001 = f"{DATA_DIR}/sf0.001"
 SF01 = f"{DATA_DIR}/sf0.01"
 ODD = f"{DATA_DIR}/odd"
-TABLES = ["customers", "products", "shop_orders", "order_items", "order_status_changes", "payments"]
+TABLES = ["customers", "products", "shop_orders", "order_items", "order_status_changes", "payments", "sellers", "zip_locations"]
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pytest
 
-from souk.operators import baskets, changes, cube, customers, graph, kpis, quality, reports, silver, star
+from souk.operators import baskets, changes, cube, customers, distance, graph, kpis, quality, reports, silver, star
 from souk.plans import jobs, refresh
 from souk.streaming import feeds
 from tests.conftest import ODD, SF01, assert_same_rows, duck
@@ -56,6 +56,7 @@ CASES["dashboard_sales_cube"] = (jobs.dashboard_sales_cube, cube.SALES_CUBE_SQL)
 CASES["frequently_bought_together"] = (jobs.frequently_bought_together, baskets.BOUGHT_TOGETHER_SQL)
 CASES["customer_state_cohort_retention"] = (jobs.customer_state_cohort_retention, customers.CUSTOMER_STATE_COHORT_RETENTION_SQL)
 CASES["payment_reconciliation"] = (jobs.payment_reconciliation, reports.PAYMENT_RECONCILIATION_SQL)
+CASES["fact_shipping_distance"] = (jobs.fact_shipping_distance, distance.SHIPPING_DISTANCE_SQL)
 for _name in [
     "revenue_by_category_month",
     "revenue_by_state",
