@@ -1,12 +1,13 @@
 """Find benchmark items copied into documents, exactly or with small edits.
 
-Items and documents are compared as words. An item-sized stretch of a document with at
-most ``MAX_EDITS`` of the item's words edited must share many short runs of words with it,
-at places that agree on where the stretch begins. Those stretches are embedded by the CGK
-random walk, under which a small edit distance becomes a small Hamming distance, and
-looked up by repeated bit sampling. Every hit is then verified by exact edit distance.
-Items of a few words are only looked up as they stand, since edits would turn them into
-ordinary text.
+Items and documents are compared as words. A window begins at every word of both, and walks
+through its text by the CGK random walk: windows that differ by few edits fall back into
+step, so a small edit distance becomes a small Hamming distance between what they write.
+Each repeat samples a few steps of that walk and looks the document's windows up in the
+buckets of the items' windows. A hit tells where in the document the item would begin; an
+item-sized stretch with hits for a fair share of the item's windows is then verified by
+exact edit distance. Items of a few words are only looked up as they stand, since edits
+would turn them into ordinary text.
 """
 
 from __future__ import annotations
@@ -23,26 +24,38 @@ from souk.llm.tokens import Words, mix, raw_texts, slices
 
 MAX_EDITS = 0.2
 MIN_WORDS = 8  # shorter items must match exactly
-SAMPLED = 2
-REPEATS = 48
+STEPS = 8  # of the walk, from which each repeat samples
+SAMPLED = 4
+REPEATS = 8
+HIT_SHARE = 0.04  # of the windows that edits leave, over all repeats; a tenth and more is usual
 BLOCK_BYTES = 4 << 20
-_END = np.uint64(0)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_FILTER_BITS = 20
 
 
-def embed(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, steps: int, repeat: int) -> np.ndarray:
-    """CGK embedding of the windows words[start : start + length], one row of ``steps`` each.
+def sampled_steps(repeat: int) -> np.ndarray:
+    """Which steps of the walk this repeat compares."""
+    return np.sort(np.argsort(mix(np.arange(1, STEPS + 1, dtype=np.uint64) + np.uint64((repeat + 1) << 32)))[:SAMPLED])
 
-    In each step a window writes its current word, and a coin drawn from the step and that
-    word tells whether it moves on to the next. Equal words draw equal coins, so two windows
-    fall back into step soon after an edit. Past its end a window writes a fixed symbol.
+
+def sampled_windows(words: np.ndarray, ends: np.ndarray, repeat: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket and first word of the windows that begin at each of ``words``.
+
+    In each step a window writes its current word, and a coin drawn from that word and the
+    step tells whether it moves on to the next; its bucket is made of the sampled steps.
+    ``ends`` tells where each word's text ends. Windows that run past it are left out, as are
+    those that moved on by under two words: one or two words tell no text from another.
     """
-    at, out = np.zeros(len(starts), np.int64), np.empty((len(starts), steps), np.uint64)
-    last = max(len(words) - 1, 0)
-    for step in range(steps):
-        word = np.where(at < lengths, words[np.minimum(starts + at, last)], _END)
-        out[:, step] = word
-        at += (mix(word ^ np.uint64((repeat << 20) + step + 1)) >> np.uint64(63)).astype(np.int64)
-    return out
+    begins, padded = np.arange(len(words)), np.r_[words, np.zeros(STEPS, np.uint64)]
+    coins = mix(padded ^ mix(np.full(1, repeat + 1, np.uint64))).astype(np.uint8)
+    at, bucket, sampled = begins.copy(), np.zeros(len(words), np.uint64), sampled_steps(repeat)
+    for step in range(sampled[-1] + 1):
+        if step in sampled:
+            bucket = (bucket ^ padded.take(at)) * _SPREAD
+        if step < sampled[-1]:
+            at += (coins.take(at) >> np.uint8(step)) & np.uint8(1)
+    whole = np.flatnonzero((at < ends) & (at >= begins + 2))
+    return bucket[whole], whole
 
 
 def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -62,24 +75,27 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int,
 
 
 class Items:
-    """The benchmark's words, their short runs and their sampled embeddings."""
+    """The benchmark's words, and its windows in the buckets of each repeat."""
 
     def __init__(self, ids: list[int], texts: list[str], max_edits: float, repeats: int):
         data, offsets = raw_texts(pa.array(texts, pa.string()))
         found = Words(data, offsets)
         keep = np.flatnonzero(found.counts >= MIN_WORDS)
         self.ids, self.firsts, self.lengths = [ids[i] for i in keep], found.firsts[keep], found.counts[keep]
-        self.words, self.edits, self.repeats = found.hashes, np.floor(self.lengths * max_edits).astype(int), repeats
-        # With e edits, n words leave a common run of at least (n - e) / (e + 1) words.
-        self.run = min((math.ceil((n - e) / (e + 1)) for n, e in zip(self.lengths, self.edits)), default=1)
-        # One edit breaks at most ``run`` of an item's runs; all others stay.
-        self.shared = np.maximum(1, self.lengths - self.run + 1 - self.run * self.edits)
-        hashes, starts = found.shingles(self.run)
-        row = np.searchsorted(self.firsts, starts, "right") - 1
-        inside = (row >= 0) & (starts + self.run <= self.firsts[row] + self.lengths[row]) if len(self.firsts) else np.zeros(len(starts), bool)
-        order = np.argsort(hashes[inside], kind="stable")
-        self.runs, self.run_items = hashes[inside][order], row[inside][order]
-        self.run_offsets = (starts[inside] - self.firsts[row[inside]])[order]
+        self.words, self.edits = found.hashes, np.floor(self.lengths * max_edits).astype(int)
+        self.least_hits = np.maximum(2, np.ceil(HIT_SHARE * repeats * (self.lengths - self.edits)).astype(int))
+        rows = np.full(len(texts), -1)
+        rows[keep] = np.arange(len(keep))
+        self.buckets = []  # for each repeat: sorted buckets, their items and places in them, and a filter
+        for repeat in range(repeats):
+            bucket, at = sampled_windows(found.hashes, found.firsts[found.docs + 1], repeat)
+            item = rows[found.docs[at]]
+            order = np.argsort(bucket, kind="stable")
+            order = order[item[order] >= 0]
+            bucket, item, at = bucket[order], item[order], at[order]
+            filled = np.zeros(1 << _FILTER_BITS, bool)
+            filled[bucket >> np.uint64(64 - _FILTER_BITS)] = True
+            self.buckets.append((bucket, item, at - self.firsts[item], filled))
         self.short = []  # number of words, sorted hashes and their items
         for n in range(1, MIN_WORDS):
             rows = np.flatnonzero(found.counts == n)
@@ -90,26 +106,19 @@ class Items:
                 self.short.append((n, own[order], len(self.ids) + order))
                 self.ids += [ids[i] for i in rows]
 
-    def sampled(self, length: int, repeat: int) -> np.ndarray:
-        """Which steps this repeat compares for items of ``length`` words."""
-        draws = mix(np.arange(1, SAMPLED + 1, dtype=np.uint64) + np.uint64((repeat << 32) + length))
-        return (draws % np.uint64(2 * length)).astype(int)
-
-    def hits(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Which windows agree with their item on all sampled steps of some repeat."""
-        hit = np.zeros(len(starts), bool)
-        for length in np.unique(self.lengths[items]):
-            rows = np.flatnonzero(self.lengths[items] == length)
-            for repeat in range(self.repeats):
-                rows = rows[~hit[rows]]
-                if not len(rows):
-                    break
-                at = self.sampled(int(length), repeat)
-                steps, own = int(at.max()) + 1, items[rows]
-                there = embed(words, starts[rows], np.minimum(length, ends[rows] - starts[rows]), steps, repeat)
-                here = embed(self.words, self.firsts[own], self.lengths[own], steps, repeat)
-                hit[rows] = (there[:, at] == here[:, at]).all(axis=1)
-        return hit
+    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, document and the word where the item would begin, for each pair of windows in one bucket."""
+        ends, found = words.firsts[words.docs + 1], [np.zeros((3, 0), int)]
+        for repeat, (buckets, items, places, filled) in enumerate(self.buckets):
+            bucket, at = sampled_windows(words.hashes, ends, repeat)
+            maybe = np.flatnonzero(filled.take((bucket >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)))
+            bucket, at = bucket[maybe], at[maybe]
+            low = np.searchsorted(buckets, bucket, "left")
+            counts = np.searchsorted(buckets, bucket, "right") - low
+            entry = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            at = np.repeat(at, counts)
+            found.append(np.stack([items[entry], words.docs[at], at - places[entry]]))
+        return tuple(np.concatenate(found, axis=1))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text", max_edits: float = MAX_EDITS, repeats: int = REPEATS) -> DataFrame:
@@ -154,48 +163,40 @@ def _searcher(index: Items, names: list[str]):
     return search
 
 
-def _agreeing(index: Items, items: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The shared runs that belong to a stretch with as many of them as the allowed edits leave.
+def _stretches(index: Items, items: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Item, document, and the first and last word where the item may begin, wherever enough hits agree.
 
-    ``starts`` tells where the item would begin in the text by each run alone. Edits move
-    that place by one word each, so the runs of one match differ by no more than the edits.
+    Edits move the place that a hit tells by one word each, so the hits of one match differ by
+    no more than the allowed edits. Places that follow each other that closely make one stretch.
     """
     if not len(starts):
-        return np.zeros(0, int)
+        return
     span = starts.max() - starts.min() + index.edits.max() + 1
     place = (docs * len(index.ids) + items) * span + starts - starts.min()
     order = np.argsort(place, kind="stable")
-    place, items = place[order], items[order]
+    place, items, docs, starts = place[order], items[order], docs[order], starts[order]
     first, end = np.arange(len(place)), np.searchsorted(place, place + index.edits[items], "right")
-    full = end - first >= index.shared[items]
+    full = end - first >= index.least_hits[items]
     inside = np.zeros(len(place) + 1, int)
     np.add.at(inside, first[full], 1)
     np.add.at(inside, end[full], -1)
-    return order[np.cumsum(inside[:-1]) > 0]
+    kept = np.flatnonzero(np.cumsum(inside[:-1]) > 0)
+    if len(kept):
+        begins = np.flatnonzero(np.r_[True, np.diff(place[kept]) > index.edits[items[kept[1:]]]])
+        for a, b in zip(kept[begins], kept[np.r_[begins[1:], len(kept)] - 1]):
+            yield int(items[a]), int(docs[a]), int(starts[a]), int(starts[b])
 
 
 def _matches(index: Items, words: Words) -> list[tuple[int, int, int, int, int]]:
     """(document row, item row, edits, first word, end word) of every verified match."""
-    hashes, at = words.shingles(index.run)
-    low, high = np.searchsorted(index.runs, hashes, "left"), np.searchsorted(index.runs, hashes, "right")
-    shared = np.flatnonzero(high > low)
-    counts = (high - low)[shared]
-    entry = np.repeat(low[shared], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    items, docs = index.run_items[entry], words.docs[np.repeat(at[shared], counts)]
-    starts = np.repeat(at[shared], counts) - index.run_offsets[entry]
-    enough = _agreeing(index, items, docs, starts)
-    items, docs, starts = items[enough], docs[enough], np.maximum(starts[enough], words.firsts[docs[enough]])
-    windows = np.unique(np.stack([starts, items, docs]), axis=1) if len(starts) else np.zeros((3, 0), int)
-    starts, items, docs = windows
-    hit = index.hits(words.hashes, starts, items, words.firsts[docs + 1]) if len(starts) else np.zeros(0, bool)
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for start, item, doc in zip(starts[hit], items[hit], docs[hit]):
+    for item, doc, low, high in _stretches(index, *index.hits(words)):
         length, allowed, first = index.lengths[item], index.edits[item], words.firsts[doc]
-        if best.get((doc, item), (1,))[0] == 0:
+        begin, end = max(first, low - 2 * allowed), min(words.firsts[doc + 1], high + length + 2 * allowed)
+        own, text = index.words[index.firsts[item] : index.firsts[item] + length], words.hashes[begin:end]
+        if np.isin(own, text).sum() < length - allowed:  # each word not there costs an edit
             continue
-        begin, end = max(first, start - 2 * allowed), min(words.firsts[doc + 1], start + length + 2 * allowed)
-        own = index.words[index.firsts[item] : index.firsts[item] + length]
-        edits, a, b = edit_distance_within(own, words.hashes[begin:end])
+        edits, a, b = edit_distance_within(own, text)
         match = (edits, int(begin + a - first), int(begin + b - first))
         if edits <= allowed and match < best.get((doc, item), (length,)):
             best[doc, item] = match
