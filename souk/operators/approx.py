@@ -102,12 +102,14 @@ def approx_heavy_hitters(
 
 
 def sampled_revenue_by_month(fact: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """Monthly revenue and line count estimated from a Bernoulli sample of fact lines.
+    """Monthly revenue and line count estimated from a random sample of orders.
 
-    Each line is kept with probability ``fraction``; sums of the sample divided by the
-    fraction are unbiased estimates of the full sums.
+    An order's lines are kept together, with probability ``fraction``; sums of the sample
+    divided by the fraction are unbiased estimates of the full sums. The hash of the order key
+    decides, so the filter moves below the fact's joins and deduplication, to the scans of
+    orders and lines: only the sample is shuffled. Reruns draw the same orders.
     """
-    sample = fact.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = fact.where(F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(1_000_000)) < round(fraction * 1_000_000))
     per = sample.groupBy(F.year(TS).alias("year"), F.month(TS).alias("month")).agg(
         F.count(F.lit(1)).alias("sampled_lines"),
         F.sum(F.col("total_sales").cast("decimal(18,4)")).alias("_rev"),

@@ -635,7 +635,7 @@ def approx_heavy_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sampled_fact_by_month(spark: SparkSession, source_dir: str, fraction: float = 0.1) -> DataFrame:
-    """Monthly revenue estimated from a 10% Bernoulli sample of fact lines."""
+    """Monthly revenue estimated from a tenth of the orders."""
     return A.sampled_revenue_by_month(sales(spark, source_dir), fraction)
 
 
