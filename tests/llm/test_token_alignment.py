@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from souk.llm import token_alignment
 from souk.llm.token_alignment import align_tokens, shared_ends, vocabulary_file
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -88,3 +89,12 @@ def test_repeated_rows_stay_and_no_rows_give_none(spark):
     rows = align_tokens(docs, ranked, model, digest=True).collect()
     assert sorted((r.doc_id or 0, r.count_sum, len(r.groups)) for r in rows) == [(0, 4, 64), (0, 4, 64), (1, 0, 0)]
     assert align_tokens(docs.limit(0), ranked, model).count() == 0
+
+
+def test_no_stored_row_holds_more_than_one_document(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(token_alignment, "stored", lambda df, label: kept.append(df) or df)
+    ranked, model = vocabulary_file("byte_bpe_50k.tiktoken"), vocabulary_file("piece_bpe_32k.model")
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("words of"), "id").alias("text"))
+    align_tokens(docs, ranked, model)
+    assert kept[0].count() == 300
