@@ -1,6 +1,6 @@
 """Co-purchase components against a brute-force union-find over the same links."""
 
-from souk.operators.graph import copurchase_components
+from souk.operators.graph import copurchase_components, product_links
 from souk.plans import jobs
 from souk.plans.inputs import sales
 from tests.conftest import SF001
@@ -51,3 +51,10 @@ def test_long_chain_converges(spark):
     fact = spark.createDataFrame(rows, "order_id string, product_id string")
     got = {r.product_id: r.component_id for r in copurchase_components(fact).collect()}
     assert set(got.values()) == {"p000"} and len(got) == 300
+
+
+def test_links_do_not_grow_with_repeated_orders(spark):
+    # Made-up orders: 50 with the same three products and 50 with a single one.
+    rows = [(f"o{i}", p) for i in range(50) for p in ("p1", "p2", "p3")] + [(f"s{i}", "p1") for i in range(50)]
+    links = product_links(spark.createDataFrame(rows, "order_id string, product_id string")).collect()
+    assert sorted(map(tuple, links)) == [("p2", "p1"), ("p3", "p1")]
