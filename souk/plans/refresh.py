@@ -127,7 +127,7 @@ def build_silver(release: Release, name: str) -> None:
     release.overwrite(survivors_of(name), survive(release.read(src)), **by)
     if name == "silver_orders":
         by["hidden"] = order_columns()
-    release.overwrite(name, clean(release.read(survivors_of(name))), widen=name in WIDENED, **by)
+    release.overwrite(name, clean(release.read(survivors_of(name))), widen=name in WIDENED, laid_out=month is not None, **by)
 
 
 def build_quality(release: Release) -> None:

@@ -273,3 +273,18 @@ def test_refresh_from_csv_equals_parquet(spark, scratch):
     for name in ("silver_orders", "fact_sales", "revenue_trends"):
         a, b = (read_table(spark, f"{scratch}/{root}/{name}") for root in "ab")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_silver_rows_stay_in_the_months_of_their_survivors(spark, scratch, monkeypatch):
+    plans, write = {}, Release._write
+
+    def watched(self, name, df, *rest):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, name, df, *rest)
+
+    monkeypatch.setattr(Release, "_write", watched)
+    tables = ["bronze_orders", "silver_orders"]
+    refresh.full_refresh(spark, SF001, scratch, tables=tables)
+    assert "Rebalance" in plans["survivors_orders"] and "Rebalance" not in plans["silver_orders"]
+    months = lambda name: {f.split("/")[1] for f in Release(spark, scratch).entry(name)["folders"]}
+    assert months("silver_orders") == months("survivors_orders")
