@@ -104,6 +104,13 @@ def test_widening_keeps_old_columns_first(spark, scratch):
         overwrite_table(spark.createDataFrame([("x", "b")], "id string, v string"), path, widen=True)
 
 
+def test_stored_ids_take_little_more_than_their_bits(spark, scratch):
+    ids = spark.range(20000).select(F.md5(F.col("id").cast("string")).alias("id")).coalesce(1)
+    overwrite_table(ids, f"{scratch}/ids")
+    size = sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(f"{scratch}/ids") for f in names if f.endswith(".parquet"))
+    assert size < 24 * 20000  # 16 bytes of content in 32 characters each
+
+
 def test_self_reading_overwrite_keeps_the_table(spark, scratch):
     path = f"{scratch}/t"
     overwrite_table(spark.range(10).withColumn("v", F.col("id") * 2), path)
