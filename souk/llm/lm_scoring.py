@@ -6,9 +6,9 @@ estimate, and a failure arc to the root, where any word follows with its smoothe
 the corpus. Reading a text left to right, each word takes the arc of the current state, or
 pays for the failure arc first.
 
-States and arcs grow with the corpus, so the automaton is a table. Those above a fixed share
-of all tokens number at most 1 / share: they travel to the tasks, which read the texts with
-them. What a task can't weigh itself is summed up per text and joined to the table. A bitmap
+States and arcs grow with the corpus, so the automaton is a table. States above a fixed share
+of all tokens, and a fixed number of the most frequent arcs, travel to the tasks, which read
+the texts with them. What a task can't weigh itself is summed up per text and joined to the table. A bitmap
 of fixed size spares most pairs that have no arc this way; the more arcs, the fewer.
 """
 
@@ -19,19 +19,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.llm.components import stored
 from souk.llm.tokens import Words, raw_texts, slices
 
 WORD_SHARE = 1e-6  # at most 1,000,000 states travel to the tasks
-PAIR_SHARE = 1e-6  # at most 1,000,000 arcs
+PAIR_SHARE = 1e-6  # the 1,000,000 most frequent arcs
 KNOWN_BITS = 28  # a bitmap of 32 MB tells most pairs without an arc
 MIN_PAIRS = 2  # a pair seen once tells little about the next text
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
-_COUNTED_AT_ONCE = 1 << 22
+_COUNTED_AT_ONCE = 1 << 21
 
 
 def token_rows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,11 +147,20 @@ def known_keys(keys: DataFrame) -> np.ndarray:
     return bits
 
 
+def least_count(arcs: DataFrame, share: float) -> float:
+    """The smallest ``n`` that at most 1 / ``share`` arcs reach; few counts differ, so they are added up in one task."""
+    reach = F.sum("arcs").over(Window.orderBy(F.desc("n")))
+    found = arcs.groupBy("n").agg(F.count("*").alias("arcs")).select("n", reach.alias("reach")).where(F.col("reach") * share <= 1)
+    least = found.agg(F.min("n")).first()[0]
+    return np.inf if least is None else least
+
+
 def train(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> tuple[Automaton, DataFrame, int]:
     """The part of the automaton that tasks hold, all of it as a table, and the number of tokens.
 
-    ``texts`` has one column, text; all of it is counted. The two shares decide only where the
-    work is done, not the scores.
+    ``texts`` has one column, text; all of it is counted. Tasks hold the words that make up
+    ``word_share`` of all tokens or more, and the 1 / ``pair_share`` most frequent arcs. The
+    shares decide only where the work is done, not the scores.
     """
     counts = texts.mapInArrow(lambda b: _counted(b, False), "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
     counts = stored(counts, "counts")
@@ -159,13 +168,13 @@ def train(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float =
     pairs = texts.mapInArrow(lambda b: _counted(b, True), "history bigint, token bigint, n bigint").groupBy("history", "token").agg(F.sum("n").alias("n"))
     weights = stored(weigh(counts, pairs.where(F.col("n") >= MIN_PAIRS), total, distinct), "automaton")
 
-    def often(is_word: bool, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        held = weights.where((F.col("is_word") == is_word) & (F.col("n") >= total * share)).select("key", "n", "weight").toPandas()
-        keys = held["key"].to_numpy(np.int64).view(np.uint64)
+    def often(is_word: bool, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        held = weights.where((F.col("is_word") == is_word) & (F.col("n") >= least)).select("key", "n", "weight").toArrow()
+        keys = held["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        return keys[order], np.log10(held["n"].to_numpy(float)[order] + 1), held["weight"].to_numpy(float)[order]
+        return keys[order], np.log10(held["n"].to_numpy()[order] + 1.0), held["weight"].to_numpy()[order]
 
-    (words, shares, weight), (arcs, _, gains) = often(True, word_share), often(False, pair_share)
+    (words, shares, weight), (arcs, _, gains) = often(True, total * word_share), often(False, least_count(weights.where("not is_word"), pair_share))
     return Automaton(words, shares, weight - shares, arcs, gains, known_keys(weights.where("not is_word")), float(np.log10(total + distinct + 1))), weights, total
 
 

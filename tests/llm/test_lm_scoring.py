@@ -58,3 +58,10 @@ def test_odd_rows(spark):
     assert total == 10 and sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 3), (0, 3), (1, 1), (2, 1), (2, 2)]
     model, counts, total = train(docs.limit(0).select("text"))
     assert total == 0 and score(docs, model, counts).count() == 5
+
+
+def test_tasks_hold_the_most_frequent_arcs_however_rare(spark):
+    texts = ["a b"] * 5 + ["c d"] * 4 + ["e f"] * 2 + [f"w{i}" for i in range(500)]
+    model, weights, _ = train(spark.createDataFrame([(t,) for t in texts], "text string"), pair_share=1 / 6)
+    held = weights.where("not is_word").orderBy("n", ascending=False).limit(6)
+    assert sorted(model.arcs) == sorted(np.uint64(r.key & (2**64 - 1)) for r in held.collect())
