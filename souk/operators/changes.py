@@ -8,6 +8,7 @@ changes are ordered by ``status_at`` and then ``change_id``, never by arrival.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,14 +136,15 @@ def _newer(at: str, cid: str, old_at: str, old_id: str):
     return F.col(old_at).isNull() | (F.col(at) > F.col(old_at)) | ((F.col(at) == F.col(old_at)) & (F.col(cid) > F.col(old_id)))
 
 
-def merge_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_changes(target: DataFrame, changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Upsert a batch of changes into orders shaped by :func:`with_tracking`.
 
     The latest change per order sets the upper-cased status and ``last_change_id``;
     the latest change carrying a delivery date sets that date, and ``delivery_days``
     is recomputed. A change older than the one already applied never wins, and
     applying a batch twice changes nothing. Orders unknown to the target are added
-    with only these columns set. Returns the target columns plus bookkeeping.
+    with only these columns set. Returns the target columns plus bookkeeping, then the
+    ``keep`` columns of the target as they were.
     """
     batch = latest_per_order(changes).select(
         "order_id",
@@ -170,11 +172,12 @@ def merge_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(status_wins, F.col("_w_at")).otherwise(F.col("last_change_at")).alias("last_change_at"),
         F.when(date_wins, F.col("_d_at")).otherwise(F.col("delivery_change_at")).alias("delivery_change_at"),
         F.when(date_wins, F.col("_d_id")).otherwise(F.col("delivery_change_id")).alias("delivery_change_id"),
+        *keep,
     )
     merged = merged.withColumn(
         "delivery_days", days_between("order_delivered_customer_date", "order_purchase_timestamp")
     )
-    return merged.select(*ORDER_COLUMNS, *TRACKING_COLUMNS)
+    return merged.select(*ORDER_COLUMNS, *TRACKING_COLUMNS, *keep)
 
 
 # Expected-result SQL (DuckDB) over the raw change feed.
