@@ -126,7 +126,7 @@ def build_silver(release: Release, name: str) -> None:
     src, survive, clean = SILVER_STEPS[name]
     month = partition_month(name)
     by = {"partition_by": [MONTH], "hidden": {MONTH: month}} if month is not None else {}
-    release.overwrite(survivors_of(name), survive(release.read(src), keep_first_in_place), in_place=True, **by)
+    release.overwrite(survivors_of(name), survive(release.read(src), keep_first_in_place), **by)
     if name == "silver_orders":
         by["hidden"] = order_columns()
     release.overwrite(name, clean(release.read(survivors_of(name))), widen=name in WIDENED, in_place=True, **by)
